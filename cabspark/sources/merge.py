@@ -25,6 +25,16 @@ def _read_existing(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def bucket_of(columns: list[str], buckets: int = 64):
+    """The bucket number of a row: a hash of ``columns`` modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
+
+
+def touched_buckets(rows: DataFrame) -> list[int]:
+    """Bucket numbers present in ``rows`` (at most the bucket count)."""
+    return [r[0] for r in rows.select(BUCKET_COLUMN).distinct().collect()]
+
+
 def merge_latest(
     spark: SparkSession,
     path: str,
@@ -32,19 +42,21 @@ def merge_latest(
     key: list[str],
     version: str,
     buckets: int = 64,
+    bucket_by: list[str] | None = None,
 ) -> DataFrame:
     """Upsert ``incoming`` into the table at ``path``; per key the greatest ``version`` wins.
 
+    ``bucket_by`` (a prefix of the key, by default the key) decides the
+    bucket, so rows that later need to be read together can share one.
     Returns the whole stored table (without the bucket column).
     """
     from cabspark.operators.trips import latest_versions
 
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+    bucket = bucket_of(bucket_by or key, buckets)
     batch = incoming.withColumn(BUCKET_COLUMN, bucket)
     existing = _read_existing(spark, path)
     if existing is not None:
-        # Bounded by the bucket count, so collecting it is safe.
-        touched = [r[0] for r in batch.select(BUCKET_COLUMN).distinct().collect()]
+        touched = touched_buckets(batch)
         current = existing.where(F.col(BUCKET_COLUMN).isin(touched)).select(batch.columns)
         batch = current.unionByName(batch)
     merged = latest_versions(batch, key, version)
@@ -57,3 +69,13 @@ def merge_latest(
         .parquet(path)
     )
     return spark.read.parquet(path).drop(BUCKET_COLUMN)
+
+
+def overwrite_buckets(df: DataFrame, path: str) -> None:
+    """Replace only the buckets present in ``df`` (which carries the bucket column)."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET_COLUMN)
+        .parquet(path)
+    )
