@@ -74,12 +74,13 @@ def conform_yellow(raw: DataFrame, layout_year: int) -> DataFrame:
     return raw.select([F.col(old).alias(new) for old, new in zip(source, target)])
 
 
-def normalize_yellow(raw: DataFrame, id_prefix: str = "yellow-2015-", precision: int = 3) -> DataFrame:
+def normalize_yellow(raw: DataFrame, id_prefix: str | None = "yellow-2015-", precision: int = 3) -> DataFrame:
     """Parse raw yellow-cab rows in the 2015 naming into the trip table.
 
     Yellow feeds carry no trip or taxi id. ``trip_id`` is generated: the
     prefix plus a per-row id that is unique within one evaluation (write
-    the table out before joining on it).
+    the table out before joining on it). With ``id_prefix=None`` it is left
+    NULL, as streams cannot number rows.
     """
     pick_lat = text_to_double("pickup_latitude")
     pick_lon = text_to_double("pickup_longitude")
@@ -90,7 +91,11 @@ def normalize_yellow(raw: DataFrame, id_prefix: str = "yellow-2015-", precision:
         return text_to_decimal(name, MONEY.precision, MONEY.scale)
 
     return raw.select(
-        F.concat(F.lit(id_prefix), F.monotonically_increasing_id().cast("string")).alias("trip_id"),
+        (
+            F.concat(F.lit(id_prefix), F.monotonically_increasing_id().cast("string"))
+            if id_prefix is not None
+            else F.lit(None).cast("string")
+        ).alias("trip_id"),
         F.lit(None).cast("string").alias("taxi_id"),
         parse_timestamp("tpep_pickup_datetime", TIMESTAMP_ISO).alias("pickup_datetime"),
         parse_timestamp("tpep_dropoff_datetime", TIMESTAMP_ISO).alias("dropoff_datetime"),
