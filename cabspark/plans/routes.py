@@ -56,8 +56,8 @@ FROM p
 TRAVEL_TIMES_WIDE_SQL = f"""
 WITH v AS ({VALID_ORDERED_SQL}), m AS ({ROUTE_METRICS_SQL}),
 b AS (
-  SELECT trip_id, mode, arg_max(distance_m, requested_at) AS d, arg_max(duration_s, requested_at) AS t,
-    arg_max(duration_in_traffic_s, requested_at) AS tt
+  SELECT trip_id, mode, arg_max_null(distance_m, requested_at) AS d, arg_max_null(duration_s, requested_at) AS t,
+    arg_max_null(duration_in_traffic_s, requested_at) AS tt
   FROM m WHERE ok GROUP BY trip_id, mode
 ), w AS (
   SELECT trip_id,
@@ -99,8 +99,8 @@ SELECT r.* FROM r JOIN p USING (trip_id)
 RETRY_CANDIDATES_SQL = f"""
 WITH m AS ({ROUTE_METRICS_SQL})
 SELECT trip_id, mode, count(*) AS attempts, max(requested_at) AS last_requested_at,
-  arg_max(error, requested_at) AS last_error
-FROM m GROUP BY trip_id, mode HAVING NOT arg_max(ok, requested_at)
+  arg_max_null(error, requested_at) AS last_error
+FROM m GROUP BY trip_id, mode HAVING NOT arg_max_null(ok, requested_at)
 """
 
 # One current row per (trip, mode).
@@ -109,9 +109,9 @@ WITH m AS ({ROUTE_METRICS_SQL})
 SELECT trip_id, mode, count(*) AS attempts, min(requested_at) AS first_requested_at,
   max(requested_at) AS last_requested_at,
   CASE WHEN bool_or(ok) THEN 'ok' ELSE 'failed' END AS status,
-  arg_max(distance_m, requested_at) FILTER (WHERE ok) AS distance_m,
-  arg_max(duration_s, requested_at) FILTER (WHERE ok) AS duration_s,
-  arg_max(duration_in_traffic_s, requested_at) FILTER (WHERE ok) AS duration_in_traffic_s
+  arg_max_null(distance_m, requested_at) FILTER (WHERE ok) AS distance_m,
+  arg_max_null(duration_s, requested_at) FILTER (WHERE ok) AS duration_s,
+  arg_max_null(duration_in_traffic_s, requested_at) FILTER (WHERE ok) AS duration_in_traffic_s
 FROM m GROUP BY trip_id, mode
 """
 

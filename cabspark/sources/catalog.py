@@ -72,7 +72,8 @@ def clone_table(spark: SparkSession, source: str, target: str) -> DataFrame:
     The target is created with the source schema when absent; its rows are
     then replaced by exactly the source rows.
     """
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {target} LIKE {source} USING parquet")
+    location = table_location(spark, target)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {target} LIKE {source} USING parquet LOCATION '{location}'")
     spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT * FROM {source}")
     return spark.table(target)
 
