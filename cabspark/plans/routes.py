@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabspark.operators import modes, routes, sampling
+from cabspark.operators.lineage import cut_lineage
 from cabspark.plans.sampling import (
     COMBINE_FLEETS_SQL,
     VALID_ORDERED_SQL,
@@ -222,10 +223,13 @@ def run_enrichment_day(
     define_table(spark, log_table, routes.ATTEMPT_LOG_DDL)
     ordered = ordered_valid_trips(spark, data_dir)
     batch = routes.next_batch(routes.pending_trips(ordered, spark.table(log_table)), quota, len(TRAVEL_MODES))
-    requests = routes.route_requests(batch, as_of)
-    attempts = routes.call_provider(requests, provider)
+    # Pin the batch (at most quota / modes trips) and the answers before
+    # appending, so the provider is asked once per request and the log
+    # append cannot change which trips the batch holds.
+    requests = cut_lineage(routes.route_requests(batch, as_of))
+    attempts = cut_lineage(routes.call_provider(requests, provider))
     attempts.write.mode("append").insertInto(log_table)
-    sent = spark.table(log_table).join(batch.select("trip_id"), "trip_id", "left_semi").count()
+    sent = attempts.count()
     return {"requests_sent": sent, "quota_left": max(0, quota - sent)}
 
 
