@@ -21,9 +21,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters counted as white space at the ends of a field.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def trim_white(c: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -45,7 +49,7 @@ def currency_amount(c: Column | str, precision: int = 14, scale: int = 2) -> Col
 
     Thousands separators are not removed, so ``$1,250.00`` gives NULL.
     """
-    return F.regexp_replace(_col(c), r"\$", "").try_cast(DecimalType(precision, scale))
+    return F.translate(_col(c), "$", "").try_cast(DecimalType(precision, scale))
 
 
 def is_number(c: Column | str, target: DataType | str = DecimalType(38, 6)) -> Column:

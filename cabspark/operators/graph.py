@@ -55,6 +55,10 @@ def degree_ratio(routes: DataFrame) -> DataFrame:
     return joined.withColumn("degree_ratio", F.col("in_degree").cast("double") / F.col("out_degree").cast("double"))
 
 
+def _partitions(df: DataFrame, partitions: int | None) -> int:
+    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def pagerank(
     routes: DataFrame,
     reset: float = 0.15,
@@ -62,6 +66,7 @@ def pagerank(
     initial: float = 1.0,
     normalize: bool = True,
     checkpoint_every: int = 5,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Fixed-round weighted PageRank.
 
@@ -69,13 +74,23 @@ def pagerank(
     over its incoming edges; rank of vertices without departures is not
     passed on. With ``normalize`` the result is scaled to sum to the vertex
     count.
+
+    Edges are hash-partitioned on ``src`` and ranks on ``id`` with the same
+    partition count, so the per-round join moves no data; the only shuffle
+    per round is the (map-side combined) sum of contributions by ``dst``,
+    whose output is already partitioned like the vertex table it joins.
     """
+    n = _partitions(routes, partitions)
+    routes = routes.persist()
     out_weight = routes.groupBy("src").agg(F.sum("trips").alias("_out"))
     edges = routes.join(out_weight, "src").select(
         "src", "dst", (F.col("trips") / F.col("_out")).alias("_share")
     )
-    edges = cut_lineage(edges)
-    verts = cut_lineage(vertices(routes))
+    # Loop inputs are cached, not checkpointed: a cache keeps the hash
+    # partitioning (a checkpoint forgets it), and they are cheap to rebuild
+    # from their short lineage if an executor is lost.
+    edges = edges.repartition(n, "src").persist()
+    verts = vertices(routes).repartition(n, "id").persist()
     ranks = verts.select("id", F.lit(float(initial)).alias("rank"))
     for i in range(1, rounds + 1):
         sent = (
@@ -90,28 +105,41 @@ def pagerank(
             ranks = cut_lineage(ranks)
     if normalize:
         totals = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("s"))
-        n = totals.select("n").scalar()
-        s = totals.select("s").scalar()
-        ranks = ranks.select("id", (F.col("rank") * n / s).alias("rank"))
+        count = totals.select("n").scalar()
+        total = totals.select("s").scalar()
+        ranks = ranks.select("id", (F.col("rank") * count / total).alias("rank"))
+    edges.unpersist()
+    verts.unpersist()
+    routes.unpersist()
     return ranks.withColumnRenamed("rank", "pagerank")
 
 
-def label_propagation(routes: DataFrame, rounds: int = 5, checkpoint_every: int = 5) -> DataFrame:
+def label_propagation(
+    routes: DataFrame, rounds: int = 5, checkpoint_every: int = 5, partitions: int | None = None
+) -> DataFrame:
     """Community labels by synchronous label propagation.
 
     Every vertex starts with its own id. Each trip u->v gives v a vote for
     u's label and u a vote for v's label (a self-loop votes twice for the
     vertex's own label). A vertex takes the label with most votes, ties to
     the smallest label.
+
+    Neighbour lists are partitioned on the neighbour and labels on the
+    vertex id, so looking up labels moves no data; votes are then gathered
+    per voting vertex with one shuffle (a vertex's votes are bounded by its
+    number of distinct neighbours, as trips are already collapsed to edges).
     """
+    n = _partitions(routes, partitions)
+    routes = routes.persist()
     both = routes.select(F.col("dst").alias("v"), F.col("src").alias("n"), "trips").unionByName(
         routes.select(F.col("src").alias("v"), F.col("dst").alias("n"), "trips")
     )
-    neighbours = cut_lineage(both.groupBy("v", "n").agg(F.sum("trips").alias("w")))
-    labels = vertices(routes).select("id", F.col("id").alias("label"))
+    neighbours = both.groupBy("v", "n").agg(F.sum("trips").alias("w")).repartition(n, "n").persist()
+    labels = vertices(routes).select("id", F.col("id").alias("label")).repartition(n, "id")
     for i in range(1, rounds + 1):
         votes = (
             neighbours.join(labels, neighbours.n == labels.id)
+            .repartition(n, "v")
             .groupBy("v", "label")
             .agg(F.sum("w").alias("votes"))
         )
@@ -120,6 +148,8 @@ def label_propagation(routes: DataFrame, rounds: int = 5, checkpoint_every: int
         labels = votes.groupBy(F.col("v").alias("id")).agg(best.getField("label").alias("label"))
         if i % checkpoint_every == 0 or i == rounds:
             labels = cut_lineage(labels)
+    neighbours.unpersist()
+    routes.unpersist()
     return labels
 
 

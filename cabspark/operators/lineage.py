@@ -1,22 +1,23 @@
-"""Cutting long lineages of iterative jobs."""
+"""Cutting long lineages of iterative and rewrite jobs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cabspark.session import checkpoint_root
+from cabspark.session import work_path
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to reliable storage and return a DataFrame reading it.
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Writes to the shared ``spark.checkpoint.dir`` (a lost executor's part is
-    re-read, never recomputed through earlier rounds). The rows are cached
-    while the checkpoint is written so they are computed only once.
+    The folder is the one the cluster names in ``spark.checkpoint.dir``, so a
+    lost executor's part is re-read from shared storage, never recomputed
+    through earlier rounds. Parquet staging is columnar and compressed, which
+    is much cheaper than ``Dataset.checkpoint``'s serialised rows. The
+    partition layout is not kept: callers that need a row's partition or
+    place store them as columns first.
     """
-    checkpoint_root(df.sparkSession)
-    df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    spark = df.sparkSession
+    path = work_path(spark, "staged", label, unique=True)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -119,30 +119,29 @@ def sequential_ids(df: DataFrame, order: list, name: str = "seq", start: int = 1
     """Number rows ``start, start+1, ...`` without gaps in the order of ``order``.
 
     ``order`` must be a total order (end with a unique key). Rows are range
-    partitioned on the order (sampled bounds keep partitions even), sorted
-    within partitions and checkpointed, which fixes each row's partition and
-    place. A row's number is the count of rows in earlier partitions plus
-    its place in its own; the per-partition counts are one small table, so
-    no step ever sends all rows to one task.
+    partitioned on the order (sampled bounds keep partitions even) and
+    sorted within partitions; each row's partition number and place in it
+    are stored with the row in a staged table. A row's number is the count
+    of rows in earlier partitions plus its place in its own; the
+    per-partition counts form one small table, so no step ever sends all
+    rows to one task.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    placed = cut_lineage(ranged).select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mono"),
-    )
+    part = F.spark_partition_id()
+    # Row ids are consecutive within a partition and start at part << 33.
+    place = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
+    placed = cut_lineage(ranged.select("*", part.alias("_part"), place.alias("_place")), "sequential_ids")
     counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # At most one row per partition: a bounded table, safe to broadcast.
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    place = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     numbered = placed.join(F.broadcast(offsets), "_part").withColumn(
-        name, F.col("_offset") + place + F.lit(start)
+        name, F.col("_offset") + F.col("_place") + F.lit(start)
     )
-    return numbered.drop("_part", "_mono", "_offset")
+    return numbered.drop("_part", "_place", "_offset")
 
 
 def valid_trips(combined: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType,
 
 from cabspark.operators import costs, stats
 from cabspark.operators.trips import yellow_history
-from cabspark.plans.common import chicago_trips, saved_yellow_trips
+from cabspark.plans.common import chicago_trips, yellow_trips
 from cabspark.schema import CHARGE_COLUMNS, PER_MILE_COLUMNS
 from cabspark.session import work_path
 from cabspark.sources.feeds import read_feed
@@ -168,12 +168,12 @@ FROM m
 
 def per_mile_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive-latitude NYC trips with every charge per mile."""
-    return costs.per_mile_costs(saved_yellow_trips(spark, data_dir))
+    return costs.per_mile_costs(yellow_trips(spark, data_dir))
 
 
 def per_mile_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the NYC per-mile extract as gzip CSV (never over an existing folder) and read it back."""
-    extract = costs.per_mile_extract(costs.per_mile_costs(saved_yellow_trips(spark, data_dir)))
+    extract = costs.per_mile_extract(costs.per_mile_costs(yellow_trips(spark, data_dir)))
     path = work_path(spark, "exports", "per_mile_extract", unique=True)
     write_gzip_csv(extract, path)
     return read_csv_export(spark, path, EXTRACT_SCHEMA)
@@ -189,35 +189,35 @@ def chicago_per_mile_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_od_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """NYC demand and fare per mile by hour, weekday, day of month and rounded ends."""
-    return costs.hourly_od_profile(saved_yellow_trips(spark, data_dir))
+    return costs.hourly_od_profile(yellow_trips(spark, data_dir))
 
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """NYC trips and fare per mile by weekday and hour."""
-    return costs.hourly_demand(saved_yellow_trips(spark, data_dir))
+    return costs.hourly_demand(yellow_trips(spark, data_dir))
 
 
 def cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, standard deviation, min and max of each per-mile charge."""
-    per_mile = costs.per_mile_costs(saved_yellow_trips(spark, data_dir))
+    per_mile = costs.per_mile_costs(yellow_trips(spark, data_dir))
     return stats.describe_columns(per_mile, PER_MILE_COLUMNS)
 
 
 def charge_medians(spark: SparkSession, data_dir: str, relative_error: float = 0.25) -> DataFrame:
     """Approximate median fare and tip of complete, paid NYC trips."""
-    paid = stats.complete_paid(costs.per_mile_costs(saved_yellow_trips(spark, data_dir)))
+    paid = stats.complete_paid(costs.per_mile_costs(yellow_trips(spark, data_dir)))
     return stats.approx_medians(paid, {"fare_median": "fare_amount", "tip_median": "tip_amount"}, relative_error)
 
 
 def charge_medians_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact lower median of every charge over complete, paid NYC trips."""
-    paid = stats.complete_paid(costs.per_mile_costs(saved_yellow_trips(spark, data_dir)))
+    paid = stats.complete_paid(costs.per_mile_costs(yellow_trips(spark, data_dir)))
     return stats.lower_medians(paid, CHARGE_COLUMNS)
 
 
 def per_mile_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of every per-mile charge of NYC trips."""
-    per_mile = costs.per_mile_costs(saved_yellow_trips(spark, data_dir))
+    per_mile = costs.per_mile_costs(yellow_trips(spark, data_dir))
     return stats.quantile_table(per_mile, PER_MILE_COLUMNS)
 
 
@@ -229,6 +229,6 @@ def yearly_per_mile_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight line of fare against miles over trips with positive fare per mile."""
-    per_mile = costs.per_mile_costs(saved_yellow_trips(spark, data_dir))
+    per_mile = costs.per_mile_costs(yellow_trips(spark, data_dir))
     kept = per_mile.where(F.col("fare_amount_per_mile") > 0)
     return stats.linear_fit(kept, "trip_distance", "fare_amount")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabspark.operators import costs, graph
-from cabspark.plans.common import chicago_trips, saved_yellow_trips
+from cabspark.plans.common import chicago_trips, yellow_trips
 
 # NYC network trips: positive latitudes and both 3-decimal cells known (DuckDB SQL).
 NYC_NETWORK_SQL = r"""
@@ -100,7 +100,7 @@ CHICAGO_COMMUNITY_SIZES_SQL = (
 
 def nyc_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted NYC edges from the per-mile cost rows (zero-mile and negative-fare trips included)."""
-    per_mile = costs.per_mile_costs(saved_yellow_trips(spark, data_dir))
+    per_mile = costs.per_mile_costs(yellow_trips(spark, data_dir))
     return graph.route_counts(graph.network_trips(per_mile))
 
 

@@ -19,6 +19,7 @@ from cabspark.plans.common import (
     chicago_trips,
     saved_chicago_trips,
     saved_yellow_trips,
+    yellow_trips,
 )
 from cabspark.schema import TRIP_COLUMNS
 from cabspark.session import work_path
@@ -144,10 +145,7 @@ def yellow_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_trip_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """NYC yellow and Chicago trip tables stacked by column name."""
-    return union_trip_tables(
-        saved_yellow_trips(spark, data_dir),
-        saved_chicago_trips(spark, data_dir),
-    )
+    return union_trip_tables(yellow_trips(spark, data_dir), chicago_trips(spark, data_dir))
 
 
 def chicago_trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,16 +177,13 @@ def cleaning_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per city before and after each cleaning filter, in one pass."""
     from cabspark.operators.costs import cleaning_stage_counts
 
-    both = union_trip_tables(
-        saved_yellow_trips(spark, data_dir),
-        chicago_trips(spark, data_dir),
-    )
+    both = union_trip_tables(yellow_trips(spark, data_dir), chicago_trips(spark, data_dir))
     return cleaning_stage_counts(both)
 
 
 def first_trips(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` yellow-cab trips in pickup order, for a quick look."""
-    trips = saved_yellow_trips(spark, data_dir)
+    trips = yellow_trips(spark, data_dir)
     order = [
         F.col(c).asc_nulls_last()
         for c in ("pickup_datetime", "dropoff_datetime", "src", "dst", "trip_distance", "total_amount")

@@ -16,9 +16,20 @@ def feed_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet feed table from ``data_dir``."""
-    return spark.read.parquet(feed_path(data_dir, name))
+def read_feed(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one Parquet feed table from ``data_dir``.
+
+    With ``spread``, a table whose files give fewer scan splits than the
+    cluster has cores (a single large row group, like an unsplittable gzip
+    CSV) is spread round-robin over the default parallelism, so parsing
+    does not run in one task. Inputs that already split well are untouched.
+    """
+    df = spark.read.parquet(feed_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_text_csv(

@@ -50,6 +50,7 @@ def merge_latest(
     bucket, so rows that later need to be read together can share one.
     Returns the whole stored table (without the bucket column).
     """
+    from cabspark.operators.lineage import cut_lineage
     from cabspark.operators.trips import latest_versions
 
     bucket = bucket_of(bucket_by or key, buckets)
@@ -59,15 +60,14 @@ def merge_latest(
         touched = touched_buckets(batch)
         current = existing.where(F.col(BUCKET_COLUMN).isin(touched)).select(batch.columns)
         batch = current.unionByName(batch)
-    merged = latest_versions(batch, key, version)
+    # Send each bucket to one task: versions are then resolved without a
+    # second shuffle and each bucket is written as one set of files.
+    tasks = min(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    routed = batch.repartition(tasks, BUCKET_COLUMN)
+    merged = latest_versions(routed, [BUCKET_COLUMN, *key], version)
     # Cut the lineage to the files about to be replaced before overwriting them.
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(path)
-    )
+    merged = cut_lineage(merged)
+    overwrite_buckets(merged, path)
     return spark.read.parquet(path).drop(BUCKET_COLUMN)
 
 

@@ -25,9 +25,9 @@ def test_daily_mileage_matches_sql(spark, folder, request):
 
 
 def test_upsert_matches_sql_and_is_idempotent(spark, odd):
-    first = check_against_sql(spark, trips.chicago_trip_upsert, trips.CHICAGO_TRIP_UPSERT_SQL, odd)
+    first = spark_rows(check_against_sql(spark, trips.chicago_trip_upsert, trips.CHICAGO_TRIP_UPSERT_SQL, odd))
     again = trips.chicago_trip_upsert(spark, odd)
-    assert_same_rows(spark_rows(again), spark_rows(first))
+    assert_same_rows(spark_rows(again), first)
     assert again.groupBy("trip_id").count().where("count > 1").count() == 0
 
 
