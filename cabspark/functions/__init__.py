@@ -12,7 +12,7 @@ from cabspark.functions.calendar import (
     shift_weeks,
     weekday_name,
 )
-from cabspark.functions.geo import cell_key, haversine_miles, snap
+from cabspark.functions.geo import cell_key, format_point, haversine_miles, snap, split_point
 from cabspark.functions.parsing import (
     TIMESTAMP_12H,
     TIMESTAMP_ISO,
@@ -34,6 +34,7 @@ __all__ = [
     "cell_key",
     "currency_amount",
     "elapsed_hours",
+    "format_point",
     "haversine_miles",
     "is_number",
     "legacy_speed_index",
@@ -42,6 +43,7 @@ __all__ = [
     "shift_near",
     "shift_weeks",
     "snap",
+    "split_point",
     "text_to_decimal",
     "text_to_double",
     "trim_white",

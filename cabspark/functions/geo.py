@@ -45,3 +45,17 @@ def haversine_miles(lat1, lon1, lat2, lon2) -> Column:
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(dlmb / 2), 2)
     a = F.least(F.lit(1.0), F.greatest(F.lit(0.0), a))
     return 2 * EARTH_RADIUS_MILES * F.asin(F.sqrt(a))
+
+
+def format_point(lat: Column | str, lon: Column | str) -> Column:
+    """A point as ``"lat,lon"`` text, the form routing services take; NULL if either is missing."""
+    return F.concat(_col(lat).cast("string"), F.lit(","), _col(lon).cast("string"))
+
+
+def split_point(point: Column | str) -> tuple[Column, Column]:
+    """Latitude and longitude back from ``"lat,lon"`` text (NULL when not numeric)."""
+    p = _col(point)
+    return (
+        F.split_part(p, F.lit(","), F.lit(1)).try_cast("double"),
+        F.split_part(p, F.lit(","), F.lit(2)).try_cast("double"),
+    )

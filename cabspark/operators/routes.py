@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabspark.functions import shift_near, shift_weeks
+from cabspark.functions import format_point, shift_near, shift_weeks
 from cabspark.schema import TRAVEL_MODES
 
 AS_OF = "2017-03-01 00:00:00"
@@ -187,12 +187,18 @@ def call_provider(
 ) -> DataFrame:
     """Send each request to ``provider`` and return one attempt-log row per request.
 
-    ``provider`` takes a request as a dict and returns the answer as JSON
+    ``provider`` takes a request as a dict (with ``origin`` and
+    ``destination`` as ``"lat,lon"`` text) and returns the answer as JSON
     text; an exception is recorded in ``error`` and never stops the run.
     Requests are spread over ``partitions`` tasks, which bounds how many
     calls run at once. A retried task may call the provider again.
     """
     now = clock or (lambda: pd.Timestamp.now(tz="UTC").tz_localize(None))
+    requests = requests.select(
+        "*",
+        format_point("origin_latitude", "origin_longitude").alias("origin"),
+        format_point("destination_latitude", "destination_longitude").alias("destination"),
+    )
 
     def lookups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -7,6 +7,8 @@ swap it in.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -44,6 +46,21 @@ def define_table(spark: SparkSession, name: str, schema_ddl: str, partitioned_by
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING parquet{parts}")
 
 
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Drop a table from the catalog when it exists."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+@contextmanager
+def cached(df: DataFrame):
+    """Keep ``df`` in executor memory (spilling to disk) while the block runs."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def replace_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Replace table ``name`` with ``df``, even when ``df`` reads ``name``.
 

@@ -25,10 +25,14 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, spread: bool = True
     does not run in one task. Inputs that already split well are untouched.
     """
     df = spark.read.parquet(feed_path(data_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+    return spread_small_scans(df) if spread else df
+
+
+def spread_small_scans(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than cores round-robin over the default parallelism."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
     return df
 
 
@@ -37,13 +41,15 @@ def read_text_csv(
     path: str,
     columns: list[str] | None = None,
     compression: str | None = None,
+    spread: bool = True,
 ) -> DataFrame:
     """Read header CSV (a file, folder or glob) with every field as text.
 
     Each part must carry its own header. With ``columns`` the fields are
     bound by header name, not position, and must all be present. Gzip files
-    are read as-is (the extension tells Spark); they cannot be split, so a
-    large one should be converted to Parquet once after reading.
+    are read as-is (the extension tells Spark); they cannot be split, so with
+    ``spread`` a read that yields fewer splits than cores is spread over
+    the cluster before any parsing.
     """
     reader = (
         spark.read.option("header", True)
@@ -59,7 +65,7 @@ def read_text_csv(
         if missing:
             raise ValueError(f"CSV at {path} lacks columns {missing}")
         df = df.select(columns)
-    return df
+    return spread_small_scans(df) if spread else df
 
 
 def text_schema(columns: list[str]) -> StructType:

@@ -43,12 +43,16 @@ def merge_latest(
     version: str,
     buckets: int = 64,
     bucket_by: list[str] | None = None,
+    slots: int = 1,
 ) -> DataFrame:
     """Upsert ``incoming`` into the table at ``path``; per key the greatest ``version`` wins.
 
     ``bucket_by`` (a prefix of the key, by default the key) decides the
     bucket, so rows that later need to be read together can share one.
-    Returns the whole stored table (without the bucket column).
+    ``buckets`` is the rewrite unit and must stay fixed for a table;
+    ``slots`` splits each bucket over that many tasks (and files), so size
+    ``buckets * slots`` to the table (about 1 GB per slot). Returns the whole
+    stored table (without the bucket column).
     """
     from cabspark.operators.lineage import cut_lineage
     from cabspark.operators.trips import latest_versions
@@ -60,11 +64,11 @@ def merge_latest(
         touched = touched_buckets(batch)
         current = existing.where(F.col(BUCKET_COLUMN).isin(touched)).select(batch.columns)
         batch = current.unionByName(batch)
-    # Send each bucket to one task: versions are then resolved without a
-    # second shuffle and each bucket is written as one set of files.
-    tasks = min(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    routed = batch.repartition(tasks, BUCKET_COLUMN)
-    merged = latest_versions(routed, [BUCKET_COLUMN, *key], version)
+    # Send each (bucket, slot) to one task: versions of a key meet in one
+    # task without a second shuffle, and a bucket is written as `slots` files.
+    slot = F.pmod(F.xxhash64(F.lit(17), *[F.col(k) for k in key]), F.lit(slots)).cast("int")
+    routed = batch.withColumn("_slot", slot).repartition(buckets * slots, BUCKET_COLUMN, "_slot")
+    merged = latest_versions(routed, [BUCKET_COLUMN, "_slot", *key], version).drop("_slot")
     # Cut the lineage to the files about to be replaced before overwriting them.
     merged = cut_lineage(merged)
     overwrite_buckets(merged, path)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from cabspark.functions import (
     TIMESTAMP_12H,
     cell_key,
+    format_point,
+    split_point,
     currency_amount,
     elapsed_hours,
     haversine_miles,
@@ -100,3 +102,11 @@ def test_response_metrics_fall_back_to_null(spark):
     assert got[1].distance_m is None and not got[1].ok
     assert got[2].distance_m is None and got[3].error == "timeout"
     assert (got[4].distance_m, got[4].duration_s, got[4].duration_in_traffic_s, got[4].ok) == (10, 20, None, True)
+
+
+def test_point_text_round_trip(spark):
+    df = spark.createDataFrame([(40.75, -73.99), (None, 1.0)], "lat double, lon double")
+    text = df.select(format_point("lat", "lon").alias("p"))
+    back = text.select(*split_point("p")).collect()
+    assert text.first().p == "40.75,-73.99" and tuple(back[0]) == (40.75, -73.99)
+    assert text.collect()[1].p is None and tuple(back[1]) == (None, None)
