@@ -9,6 +9,8 @@ grow with the round count.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,8 +57,16 @@ def degree_ratio(routes: DataFrame) -> DataFrame:
     return joined.withColumn("degree_ratio", F.col("in_degree").cast("double") / F.col("out_degree").cast("double"))
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _partitions(routes: DataFrame, partitions: int | None, edges_per_partition: int = 2_000_000) -> int:
+    """Partitions for the loop: one per ~2M edges, at least one per core.
+
+    Counting the (cached) edge table is one cheap job; a fixed count keeps
+    edges and per-vertex state co-partitioned across rounds.
+    """
+    if partitions:
+        return partitions
+    cores = routes.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(routes.count() / edges_per_partition))
 
 
 def pagerank(
@@ -80,8 +90,8 @@ def pagerank(
     per round is the (map-side combined) sum of contributions by ``dst``,
     whose output is already partitioned like the vertex table it joins.
     """
-    n = _partitions(routes, partitions)
     routes = routes.persist()
+    n = _partitions(routes, partitions)
     out_weight = routes.groupBy("src").agg(F.sum("trips").alias("_out"))
     edges = routes.join(out_weight, "src").select(
         "src", "dst", (F.col("trips") / F.col("_out")).alias("_share")
@@ -129,8 +139,8 @@ def label_propagation(
     per voting vertex with one shuffle (a vertex's votes are bounded by its
     number of distinct neighbours, as trips are already collapsed to edges).
     """
-    n = _partitions(routes, partitions)
     routes = routes.persist()
+    n = _partitions(routes, partitions)
     both = routes.select(F.col("dst").alias("v"), F.col("src").alias("n"), "trips").unionByName(
         routes.select(F.col("src").alias("v"), F.col("dst").alias("n"), "trips")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,7 +129,10 @@ def sequential_ids(df: DataFrame, order: list, name: str = "seq", start: int = 1
     rows to one task.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not partitions:
+        # About 4M rows per range; one cheap count sizes the ranges.
+        partitions = max(1, math.ceil(df.count() / 4_000_000))
+    n = partitions
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     part = F.spark_partition_id()
