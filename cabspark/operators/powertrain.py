@@ -27,7 +27,9 @@ def _hundredths(part: F.Column, total: F.Column) -> F.Column:
     """``round(100 * part / total, 2) * 100`` half away from zero, in exact integer arithmetic."""
     numerator = (F.lit(20000) * part + total).cast("decimal(38,0)")
     denominator = (F.lit(2) * total).cast("decimal(38,0)")
-    return F.floor(numerator / denominator).cast("bigint")
+    # Exact integer division: subtract the remainder so the quotient is whole
+    # (a plain decimal quotient is rounded to 6 places before any floor).
+    return ((numerator - F.pmod(numerator, denominator)) / denominator).cast("bigint")
 
 
 def with_percent(counts: DataFrame, part: str, total: F.Column, label: bool = True) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from cabspark.operators import mileage, routes
 from cabspark.operators.trips import normalize_chicago
-from cabspark.schema import CHICAGO_RAW_SCHEMA, TRIP_COLUMNS
+from cabspark.schema import CHICAGO_RAW_SCHEMA
 from cabspark.sources.merge import merge_latest
 
 BATCH_COLUMN = "stream_batch"
@@ -176,5 +176,3 @@ def read_store(spark: SparkSession, store: str, columns: list[str] | None = None
     df = spark.read.parquet(store).drop(BUCKET_COLUMN, BATCH_COLUMN)
     return df.select(columns) if columns else df
 
-
-TRIP_TABLE_COLUMNS = TRIP_COLUMNS

@@ -52,3 +52,17 @@ def test_share_labels_hand_worked(spark):
     out = {r.vehicle_type: (r.percent, r.percent_label) for r in powertrain.category_shares(counts).collect()}
     assert out["HYB"] == (64.23, "64.23%") and out["LV1"] == (0.01, "0.01%") and out[""] == (32.21, "32.21%")
     assert out["WAV"] == (3.51, "3.51%") and out["DSE"] == (0.03, "0.03%")
+
+
+def test_share_rounding_is_exact_for_large_totals(spark):
+    from cabspark.operators import powertrain
+
+    # 6,423,999,999 of 10^10 records is 64.23999999%: rounds to 64.24, never up past it.
+    counts = spark.createDataFrame(
+        [("A", 6_423_999_999), ("B", 10_000_000_000 - 6_423_999_999)], "vehicle_type string, records bigint"
+    )
+    out = {r.vehicle_type: r.percent_label for r in powertrain.category_shares(counts).collect()}
+    assert out == {"A": "64.24%", "B": "35.76%"}
+    edge = spark.createDataFrame([("A", 642_349_999), ("B", 357_650_001)], "vehicle_type string, records bigint")
+    out = {r.vehicle_type: r.percent_label for r in powertrain.category_shares(edge).collect()}
+    assert out == {"A": "64.23%", "B": "35.77%"}
