@@ -1,16 +1,18 @@
 """Streaming jobs: restarts and arrival order do not change the final tables."""
 
+from pyspark.sql import functions as F
+
+from cabspark.plans.mileage import DAILY_MILEAGE_SQL
+from cabspark.plans.routes import ROUTE_ATTEMPT_MERGE_SQL
+from cabspark.plans.streams import STREAM_HOURLY_DEMAND_SQL, stream_hourly_demand, stream_route_attempts
 from cabspark.plans.trips import CHICAGO_TRIP_TABLE_SQL, CHICAGO_TRIP_UPSERT_SQL
-from cabspark.plans.streams import STREAM_HOURLY_DEMAND_SQL, stream_hourly_demand
 from cabspark.schema import TRIP_COLUMNS
 from cabspark.streaming import jobs
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
 
 
 def _land(spark, data_dir, landing, parts):
-    raw = spark.read.parquet(f"{data_dir}/chicago_trips.parquet").where(
-        __import__("pyspark.sql.functions", fromlist=["col"]).col("source_file").isin(parts)
-    )
+    raw = spark.read.parquet(f"{data_dir}/chicago_trips.parquet").where(F.col("source_file").isin(parts))
     (
         raw.write.mode("append").partitionBy("source_file").option("header", True)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(landing)
@@ -46,3 +48,21 @@ def test_upsert_with_newest_part_first(spark, odd, scratch):
 def test_hourly_demand_stream_matches_sql(spark, odd):
     got = stream_hourly_demand(spark, odd)
     assert_same_rows(spark_rows(got), duck_rows(STREAM_HOURLY_DEMAND_SQL, odd, got.columns))
+
+
+def test_daily_mileage_stream_counts_late_parts(spark, odd, scratch):
+    parts = _parts(spark, odd)
+    landing, store, ckpt = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt"
+    # The newest parts arrive first; the oldest (earlier trips) arrive after a restart.
+    _land(spark, odd, landing, parts[len(parts) // 2:])
+    jobs.daily_mileage_stream(spark, jobs.chicago_parts(spark, landing, 1), store, ckpt, state_partitions=4, buckets=8).awaitTermination()
+    _land(spark, odd, landing, parts[: len(parts) // 2])
+    jobs.daily_mileage_stream(spark, jobs.chicago_parts(spark, landing, 1), store, ckpt, state_partitions=4, buckets=8).awaitTermination()
+    cols = ["taxi_id", "year", "day_of_year", "daily_trips", "avg_speed_mph", "legacy_speed_index", "day_distance"]
+    got = jobs.read_store(spark, store, cols)
+    assert_same_rows(spark_rows(got), duck_rows(DAILY_MILEAGE_SQL, odd, cols))
+
+
+def test_route_attempt_stream_matches_batch_merge(spark, odd):
+    got = stream_route_attempts(spark, odd)
+    assert_same_rows(spark_rows(got), duck_rows(ROUTE_ATTEMPT_MERGE_SQL, odd, got.columns))
