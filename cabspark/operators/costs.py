@@ -107,3 +107,36 @@ def yearly_per_mile_costs(history: DataFrame) -> DataFrame:
         F.avg(safe_ratio("tip_amount", "trip_distance")).alias("mean_tip_per_mile"),
         F.avg(safe_ratio("total_amount", "trip_distance")).alias("mean_total_per_mile"),
     )
+
+
+def company_per_mile_costs(trips: DataFrame, company: str = "company") -> DataFrame:
+    """Per operator: trips and mean fare, tip and total per mile.
+
+    Company names are grouped after trimming white space and upper-casing
+    (feeds spell one operator several ways); a missing name is ``""``.
+    Means are over positive-latitude trips with a positive distance.
+    """
+    from cabspark.functions import trim_white
+
+    name = F.coalesce(F.upper(trim_white(F.col(company))), F.lit(""))
+    kept = positive_latitudes(trips).where(F.col("trip_distance") > 0)
+    return kept.groupBy(name.alias("company")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg(safe_ratio("fare_amount", "trip_distance")).alias("mean_fare_per_mile"),
+        F.avg(safe_ratio("tip_amount", "trip_distance")).alias("mean_tip_per_mile"),
+        F.avg(safe_ratio("total_amount", "trip_distance")).alias("mean_total_per_mile"),
+    )
+
+
+def tips_by_payment(trips_with_payment: DataFrame) -> DataFrame:
+    """Per payment type: trips, mean tip per mile and the share of trips with a tip.
+
+    Cash tips are usually not recorded, so this shows how far tip figures
+    depend on the payment mix. Trips need a positive distance and a fare.
+    """
+    kept = trips_with_payment.where((F.col("trip_distance") > 0) & F.col("fare_amount").isNotNull())
+    return kept.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg(safe_ratio("tip_amount", "trip_distance")).alias("mean_tip_per_mile"),
+        (F.count_if(F.col("tip_amount") > 0) / F.count(F.lit(1))).alias("tipped_share"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType, TimestampNTZType
 
+from cabspark.functions import text_to_decimal
 from cabspark.operators import costs, stats
 from cabspark.operators.trips import yellow_history
 from cabspark.plans.common import chicago_trips, yellow_trips
@@ -232,3 +233,55 @@ def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     per_mile = costs.per_mile_costs(yellow_trips(spark, data_dir))
     kept = per_mile.where(F.col("fare_amount_per_mile") > 0)
     return stats.linear_fit(kept, "trip_distance", "fare_amount")
+
+
+# Per Chicago operator (normalised name): trips and mean charges per mile.
+COMPANY_PER_MILE_COSTS_SQL = r"""
+WITH t AS (
+  SELECT coalesce(upper(regexp_replace(company, '^\s+|\s+$', '', 'g')), '') AS company,
+    TRY_CAST(pickup_centroid_latitude AS DOUBLE) AS plat, TRY_CAST(dropoff_centroid_latitude AS DOUBLE) AS dlat,
+    CAST(TRY_CAST(trip_miles AS DECIMAL(14,3)) AS DOUBLE) AS miles,
+    CAST(TRY_CAST(replace(fare, '$', '') AS DECIMAL(14,2)) AS DOUBLE) AS fare,
+    CAST(TRY_CAST(replace(tips, '$', '') AS DECIMAL(14,2)) AS DOUBLE) AS tip,
+    CAST(TRY_CAST(replace(trip_total, '$', '') AS DECIMAL(14,2)) AS DOUBLE) AS total
+  FROM chicago_trips
+)
+SELECT company, count(*) AS trips, avg(fare / miles) AS mean_fare_per_mile, avg(tip / miles) AS mean_tip_per_mile,
+  avg(total / miles) AS mean_total_per_mile
+FROM t WHERE plat > 0 AND dlat > 0 AND miles > 0 GROUP BY company
+"""
+
+# Per 2015 yellow-cab payment code: trips, tip per mile and share of tipped trips.
+TIPS_BY_PAYMENT_SQL = r"""
+WITH t AS (
+  SELECT payment_type,
+    CAST(TRY_CAST(trip_distance AS DECIMAL(14,3)) AS DOUBLE) AS miles,
+    TRY_CAST(fare_amount AS DECIMAL(14,2)) AS fare,
+    CAST(TRY_CAST(tip_amount AS DECIMAL(14,2)) AS DOUBLE) AS tip
+  FROM yellow_2015
+)
+SELECT payment_type, count(*) AS trips, avg(tip / miles) AS mean_tip_per_mile,
+  CAST(count(*) FILTER (WHERE tip > 0) AS DOUBLE) / count(*) AS tipped_share
+FROM t WHERE miles > 0 AND fare IS NOT NULL GROUP BY payment_type
+"""
+
+
+def company_per_mile_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chicago fare, tip and total per mile for each operator."""
+    return costs.company_per_mile_costs(chicago_trips(spark, data_dir))
+
+
+def tips_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NYC tip per mile and tipped share by payment type (cash tips go unrecorded).
+
+    The trip table does not keep the payment code, so the few fields needed
+    are parsed from the feed as the trip table parses them.
+    """
+    raw = read_feed(spark, data_dir, "yellow_2015")
+    typed = raw.select(
+        "payment_type",
+        text_to_decimal("trip_distance", 14, 3).alias("trip_distance"),
+        text_to_decimal("fare_amount", 14, 2).alias("fare_amount"),
+        text_to_decimal("tip_amount", 14, 2).alias("tip_amount"),
+    )
+    return costs.tips_by_payment(typed)
