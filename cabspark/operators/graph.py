@@ -87,8 +87,10 @@ def pagerank(
 
     Edges are hash-partitioned on ``src`` and ranks on ``id`` with the same
     partition count, so the per-round join moves no data; the only shuffle
-    per round is the (map-side combined) sum of contributions by ``dst``,
-    whose output is already partitioned like the vertex table it joins.
+    per round routes contributions to their vertex, into the same partition
+    count as the edges, whatever the session's shuffle setting. A vertex
+    receives one row per distinct in-edge (trips are already collapsed), so
+    even a hub's share of a round is bounded by its distinct neighbours.
     """
     routes = routes.persist()
     n = _partitions(routes, partitions)
@@ -102,14 +104,18 @@ def pagerank(
     edges = edges.repartition(n, "src").persist()
     verts = vertices(routes).repartition(n, "id").persist()
     ranks = verts.select("id", F.lit(float(initial)).alias("rank"))
+    # Every vertex receives at least a zero contribution, so one aggregation
+    # by vertex yields all ranks (no join back to the vertex table).
+    zero = verts.select("id", F.lit(0.0).alias("_in"))
     for i in range(1, rounds + 1):
-        sent = (
-            edges.join(ranks, edges.src == ranks.id)
-            .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("_share")).alias("_in"))
+        sent = edges.join(ranks, edges.src == ranks.id).select(
+            F.col("dst").alias("id"), (F.col("rank") * F.col("_share")).alias("_in")
         )
-        ranks = verts.join(sent, verts.id == sent.dst, "left").select(
-            "id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("_in", F.lit(0.0))).alias("rank")
+        ranks = (
+            sent.unionByName(zero)
+            .repartition(n, "id")
+            .groupBy("id")
+            .agg((F.lit(reset) + F.lit(1.0 - reset) * F.sum("_in")).alias("rank"))
         )
         if i % checkpoint_every == 0 or i == rounds:
             ranks = cut_lineage(ranks)
