@@ -58,14 +58,17 @@ def merge_latest(
     from cabspark.operators.trips import latest_versions
 
     bucket = bucket_of(bucket_by or key, buckets)
-    batch = incoming.withColumn(BUCKET_COLUMN, bucket)
+    # Resolve the batch's own copies first: this aggregation combines copies
+    # map-side, so a key repeated across a large share of the batch never
+    # reaches one task as raw rows.
+    batch = latest_versions(incoming, key, version).withColumn(BUCKET_COLUMN, bucket)
     existing = _read_existing(spark, path)
     if existing is not None:
         touched = touched_buckets(batch)
         current = existing.where(F.col(BUCKET_COLUMN).isin(touched)).select(batch.columns)
         batch = current.unionByName(batch)
-    # Send each (bucket, slot) to one task: versions of a key meet in one
-    # task without a second shuffle, and a bucket is written as `slots` files.
+    # Send each (bucket, slot) to one task: the (at most two) versions of a
+    # key meet in one task, and a bucket is written as `slots` files.
     slot = F.pmod(F.xxhash64(F.lit(17), *[F.col(k) for k in key]), F.lit(slots)).cast("int")
     routed = batch.withColumn("_slot", slot).repartition(buckets * slots, BUCKET_COLUMN, "_slot")
     merged = latest_versions(routed, [BUCKET_COLUMN, "_slot", *key], version).drop("_slot")
