@@ -26,6 +26,13 @@ RESPONSE_SCHEMA = (
     "duration_in_traffic: struct<value: bigint>>>>>>"
 )
 ATTEMPT_LOG_DDL = "trip_id BIGINT, mode STRING, requested_at TIMESTAMP_NTZ, response STRING, error STRING"
+RESULTS_DDL = (
+    "trip_id BIGINT, origin_latitude DOUBLE, origin_longitude DOUBLE, destination_latitude DOUBLE, "
+    "destination_longitude DOUBLE, driving_distance BIGINT, driving_duration BIGINT, "
+    "driving_duration_in_traffic BIGINT, transit_distance BIGINT, transit_duration BIGINT, "
+    "cycling_distance BIGINT, cycling_duration BIGINT, walking_distance BIGINT, walking_duration BIGINT, "
+    "projected_time TIMESTAMP_NTZ, projected_transit_time TIMESTAMP_NTZ"
+)
 REQUEST_COLUMNS = [
     "trip_id", "mode", "origin_latitude", "origin_longitude",
     "destination_latitude", "destination_longitude", "departure_time",

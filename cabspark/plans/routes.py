@@ -212,15 +212,19 @@ def run_enrichment_day(
     log_table: str = ATTEMPT_LOG_TABLE,
     quota: int = 2500,
     as_of: str = routes.AS_OF,
+    results_table: str = RESULTS_TABLE,
 ) -> dict[str, int]:
     """The daily enrichment job against a lookup ``provider``.
 
-    Creates the attempt log when absent, picks the next pending trips (none
-    already in the log), sends four requests per trip within ``quota``,
-    appends every attempt (answer or error) and reports the requests sent
-    and the quota left. A re-run after a stop resumes with unlogged trips.
+    Creates the typed attempt log and results tables when absent, picks the
+    next pending trips (none already in the log), sends four requests per
+    trip within ``quota``, appends every attempt (answer or error) and
+    reports the requests sent and the quota left. A re-run after a stop
+    resumes with unlogged trips. The results table is rebuilt from the log
+    with ``travel_times_wide``.
     """
     define_table(spark, log_table, routes.ATTEMPT_LOG_DDL)
+    define_table(spark, results_table, routes.RESULTS_DDL)
     ordered = ordered_valid_trips(spark, data_dir)
     batch = routes.next_batch(routes.pending_trips(ordered, spark.table(log_table)), quota, len(TRAVEL_MODES))
     # Pin the batch (at most quota / modes trips) and the answers before

@@ -59,9 +59,10 @@ def test_daily_enrichment_resumes_without_repeats(spark, odd):
 
     table = "test_attempt_log"
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    first = routes.run_enrichment_day(spark, odd, provider, log_table=table, quota=40)
+    first = routes.run_enrichment_day(spark, odd, provider, log_table=table, quota=40, results_table="test_results")
+    assert spark.table("test_results").columns[:2] == ["trip_id", "origin_latitude"]
     assert first == {"requests_sent": 40, "quota_left": 0}
-    second = routes.run_enrichment_day(spark, odd, provider, log_table=table, quota=40)
+    second = routes.run_enrichment_day(spark, odd, provider, log_table=table, quota=40, results_table="test_results")
     log = spark.table(table)
     assert log.count() == 80 and second["requests_sent"] == 40
     assert log.groupBy("trip_id", "mode").count().where("count > 1").count() == 0

@@ -66,3 +66,14 @@ def test_share_rounding_is_exact_for_large_totals(spark):
     edge = spark.createDataFrame([("A", 642_349_999), ("B", 357_650_001)], "vehicle_type string, records bigint")
     out = {r.vehicle_type: r.percent_label for r in powertrain.category_shares(edge).collect()}
     assert out == {"A": "64.23%", "B": "35.77%"}
+
+
+def test_extract_writer_refuses_an_existing_folder(spark, scratch):
+    from pyspark.errors import AnalysisException
+
+    from cabspark.sources.files import write_gzip_csv
+
+    df = spark.range(3)
+    write_gzip_csv(df, f"{scratch}/extract")
+    with pytest.raises(AnalysisException):
+        write_gzip_csv(df, f"{scratch}/extract")
