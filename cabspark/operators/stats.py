@@ -56,10 +56,14 @@ def lower_medians(df: DataFrame, columns: list[str], label: str = "charge") -> D
 
     Uses the discrete percentile, whose partial aggregates are per-value
     counts, so memory follows the number of distinct values (cents amounts
-    here), not the row count.
+    here), not the row count. The percentile is computed as a double; it is
+    cast back to each column's own type, which is exact for money amounts.
     """
+    types = dict(df.dtypes)
     aggs = [F.count(F.lit(1)).alias("rows")]
-    aggs += [F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {c})").alias(c) for c in columns]
+    aggs += [
+        F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {c})").cast(types[c]).alias(c) for c in columns
+    ]
     row = df.agg(*aggs)
     out = F.array(*[F.struct(F.lit(c).alias(label), F.col(c).alias("median")) for c in columns])
     return row.select("rows", F.explode(out).alias("m")).select(f"m.{label}", "rows", "m.median")
