@@ -167,6 +167,31 @@ FROM m
 """
 
 
+def _layout_rows(table: str, year: int, lat: str, dlat: str, miles: str, fare: str, tip: str, total: str) -> str:
+    return (
+        f"SELECT {year} AS source_layout, TRY_CAST({lat} AS DOUBLE) AS plat, TRY_CAST({dlat} AS DOUBLE) AS dlat, "
+        f"CAST(TRY_CAST({miles} AS DECIMAL(14,3)) AS DOUBLE) AS miles, "
+        f"CAST(TRY_CAST({fare} AS DECIMAL(14,2)) AS DOUBLE) AS fare, "
+        f"CAST(TRY_CAST({tip} AS DECIMAL(14,2)) AS DOUBLE) AS tip, "
+        f"CAST(TRY_CAST({total} AS DECIMAL(14,2)) AS DOUBLE) AS total FROM {table}"
+    )
+
+
+# Fare, tip and total per mile for each yellow-cab layout year.
+YEARLY_PER_MILE_COSTS_SQL = f"""
+WITH t AS (
+  {_layout_rows("yellow_2013", 2013, "Start_Lat", "End_Lat", "Trip_Distance", "Fare_Amt", "Tip_Amt", "Total_Amt")}
+  UNION ALL
+  {_layout_rows("yellow_2014", 2014, "pickup_latitude", "dropoff_latitude", "trip_distance", "fare_amount", "tip_amount", "total_amount")}
+  UNION ALL
+  {_layout_rows("yellow_2015", 2015, "pickup_latitude", "dropoff_latitude", "trip_distance", "fare_amount", "tip_amount", "total_amount")}
+)
+SELECT source_layout, count(*) AS trips, avg(fare / miles) AS mean_fare_per_mile,
+  avg(tip / miles) AS mean_tip_per_mile, avg(total / miles) AS mean_total_per_mile
+FROM t WHERE plat > 0 AND dlat > 0 AND miles > 0 GROUP BY source_layout
+"""
+
+
 def per_mile_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive-latitude NYC trips with every charge per mile."""
     return costs.per_mile_costs(yellow_trips(spark, data_dir))

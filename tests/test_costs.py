@@ -18,6 +18,7 @@ EXACT = [
     (costs.charge_medians_exact, costs.CHARGE_MEDIANS_EXACT_SQL),
     (costs.fare_regression, costs.FARE_REGRESSION_SQL),
     (costs.company_per_mile_costs, costs.COMPANY_PER_MILE_COSTS_SQL),
+    (costs.yearly_per_mile_costs, costs.YEARLY_PER_MILE_COSTS_SQL),
     (costs.tips_by_payment, costs.TIPS_BY_PAYMENT_SQL),
 ]
 
