@@ -110,38 +110,47 @@ def chicago_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct NYC cells that start or end a network trip: the vertices."""
     return graph.vertices(nyc_routes(spark, data_dir))
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NYC trips per origin and destination cell, most travelled first."""
     return graph.top_routes(nyc_routes(spark, data_dir))
 
 
 def top_k_routes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most travelled NYC cell pairs."""
     return graph.top_routes(nyc_routes(spark, data_dir)).limit(k)
 
 
 def chicago_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chicago trips per origin and destination area cell, most travelled first."""
     return graph.top_routes(chicago_routes(spark, data_dir))
 
 
 def in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips arriving at each NYC cell, largest first."""
     return graph.in_degrees(nyc_routes(spark, data_dir)).orderBy("in_degree", "id", ascending=[False, True])
 
 
 def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips departing from each NYC cell, largest first."""
     return graph.out_degrees(nyc_routes(spark, data_dir)).orderBy("out_degree", "id", ascending=[False, True])
 
 
 def degree_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals over departures per NYC cell: high marks destinations, low marks origins."""
     return graph.degree_ratio(nyc_routes(spark, data_dir))
 
 
 def top_destination_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten NYC cells receiving the most trips relative to those they send."""
     return graph.top_k(degree_ratio(spark, data_dir), "degree_ratio", 10, ascending=False)
 
 
 def top_origin_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten NYC cells sending the most trips relative to those they receive."""
     return graph.top_k(degree_ratio(spark, data_dir), "degree_ratio", 10, ascending=True)
 
 
@@ -151,10 +160,12 @@ def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_pagerank_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten NYC cells with the highest PageRank."""
     return graph.top_k(pagerank(spark, data_dir), "pagerank", 10)
 
 
 def chicago_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chicago area cells ranked by 10 rounds of PageRank (reset 0.15)."""
     return graph.pagerank(chicago_routes(spark, data_dir))
 
 
@@ -164,8 +175,10 @@ def label_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def community_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NYC cells per label-propagation community, largest first."""
     return graph.community_sizes(label_propagation(spark, data_dir))
 
 
 def chicago_community_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chicago cells per community after 5 rounds of label propagation."""
     return graph.community_sizes(graph.label_propagation(chicago_routes(spark, data_dir)))

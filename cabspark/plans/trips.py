@@ -166,13 +166,6 @@ def chicago_trip_versions(raw: DataFrame) -> DataFrame:
     return normalize_chicago(latest_versions(raw, "trip_id", "source_file"))
 
 
-def trips_per_taxi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count Chicago trips per taxi id."""
-    from cabspark.operators.mileage import trips_per_taxi as per_taxi
-
-    return per_taxi(chicago_trips(spark, data_dir))
-
-
 def cleaning_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per city before and after each cleaning filter, in one pass."""
     from cabspark.operators.costs import cleaning_stage_counts
