@@ -32,7 +32,7 @@ def test_upsert_matches_sql_and_is_idempotent(spark, odd):
 
 
 def test_trips_per_taxi_and_cleaning_counts(spark, odd):
-    per_taxi = check_against_sql(spark, trips.trips_per_taxi, trips.TRIPS_PER_TAXI_SQL, odd)
+    per_taxi = check_against_sql(spark, mileage_jobs.trips_per_taxi, trips.TRIPS_PER_TAXI_SQL, odd)
     assert per_taxi.agg(F.sum("trips")).first()[0] == trips.chicago_trips(spark, odd).count()
     counts = check_against_sql(spark, trips.cleaning_row_counts, trips.CLEANING_ROW_COUNTS_SQL, odd)
     by = {(r.dataset, r.stage): r.rows for r in counts.collect()}
