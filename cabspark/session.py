@@ -52,7 +52,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     a cluster session without it is refused, since executors on other
     machines could not see a machine-local folder.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Remote (Spark Connect) sessions expose configuration only.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder on shared storage")
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")

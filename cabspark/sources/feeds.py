@@ -30,10 +30,13 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, spread: bool = True
 
 def spread_small_scans(df: DataFrame) -> DataFrame:
     """Spread a scan with fewer splits than cores round-robin over the default parallelism."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Remote sessions do not expose scan splits; leave the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_text_csv(
