@@ -65,7 +65,11 @@ def _partitions(routes: DataFrame, partitions: int | None, edges_per_partition:
     """
     if partitions:
         return partitions
-    cores = routes.sparkSession.sparkContext.defaultParallelism
+    spark = routes.sparkSession
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:
+        cores = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(cores, math.ceil(routes.count() / edges_per_partition))
 
 
