@@ -86,3 +86,25 @@ def test_describe_columns_is_numeric(spark):
     assert (row["count"], row.mean, row["min"], row["max"]) == (2, 2.0, 1.0, 3.0)
     assert abs(row.stddev - 2 ** 0.5) < 1e-12
     assert F is not None
+
+
+def test_per_mile_costs_and_first_trips_match_sql_without_ids(spark, odd):
+    from cabspark.plans.trips import YELLOW_TRIP_TABLE_SQL, first_trips
+    from cabspark.schema import CHARGE_COLUMNS, TRIP_COLUMNS
+    from tests.helpers import assert_same_rows, duck_rows, spark_rows
+
+    cols = [c for c in TRIP_COLUMNS if c != "trip_id"]
+    ratios = ", ".join(
+        f"CAST({c} AS DOUBLE) / NULLIF(CAST(trip_distance AS DOUBLE), 0) AS {c}_per_mile" for c in CHARGE_COLUMNS
+    )
+    per_mile_sql = (
+        f"SELECT *, {ratios} FROM ({YELLOW_TRIP_TABLE_SQL}) WHERE pickup_latitude > 0 AND dropoff_latitude > 0"
+    )
+    got = costs.per_mile_costs(spark, odd)
+    keep = [c for c in got.columns if c != "trip_id"]
+    assert_same_rows(spark_rows(got.select(keep)), duck_rows(per_mile_sql, odd, keep))
+    order = "pickup_datetime, dropoff_datetime, src, dst, trip_distance, total_amount"
+    first_sql = f"SELECT * FROM ({YELLOW_TRIP_TABLE_SQL}) ORDER BY " + ", ".join(
+        f"{c} ASC NULLS LAST" for c in order.split(", ")
+    ) + " LIMIT 20"
+    assert_same_rows(spark_rows(first_trips(spark, odd).select(cols)), duck_rows(first_sql, odd, cols))

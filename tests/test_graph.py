@@ -64,3 +64,15 @@ def test_network_jobs_match_sql(spark, odd, job, sql):
 def test_community_sizes_sum_to_vertices(spark, odd):
     sizes = graph_jobs.community_sizes(spark, odd)
     assert sum(r.vertices for r in sizes.collect()) == graph_jobs.location_vertices(spark, odd).count()
+
+
+def test_top_pagerank_locations_are_the_top_of_the_full_ranking(spark, odd):
+    from tests.helpers import duck_rows
+
+    top = graph_jobs.top_pagerank_locations(spark, odd).collect()
+    full = sorted(duck_rows(graph_jobs.PAGERANK_SQL, odd, ["id", "pagerank"]), key=lambda r: (-r[1], r[0]))
+    assert len(top) == min(10, len(full))
+    tenth = full[len(top) - 1][1]
+    for row in top:
+        assert row.pagerank >= tenth - 1e-9
+    assert [r.id for r in top[:5]] == [r[0] for r in full[:5]]

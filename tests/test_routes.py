@@ -74,3 +74,31 @@ def test_mode_time_prediction_covers_pending_trips(spark, odd):
     pending = routes.pending_trips(spark, odd)
     assert pred.count() == 4 * pending.count()
     assert pred.where("predicted_duration_s < 0").count() == 0
+
+
+def test_duration_model_beats_the_mean_on_held_out_trips(spark, odd):
+    from cabspark.operators import modes, sampling
+    from cabspark.plans.sampling import combined_samples
+
+    valid = sampling.valid_trips(combined_samples(spark, odd))
+    metrics = route_ops.route_metrics(spark.read.parquet(f"{odd}/route_responses.parquet"))
+    held = F.pmod(F.xxhash64("trip_id"), F.lit(5)) == 0
+    model = modes.fit_mode_durations(valid.where(~held), metrics)
+    test_trips = valid.where(held)
+    predicted = modes.predict_mode_durations(test_trips, model)
+    truth = (
+        metrics.where("ok AND duration_s IS NOT NULL")
+        .groupBy("trip_id", "mode")
+        .agg(F.max_by("duration_s", "requested_at").alias("actual"))
+    )
+    train_mean = (
+        truth.join(valid.where(~held).select("trip_id"), "trip_id")
+        .groupBy("mode").agg(F.avg("actual").alias("mean_s"))
+    )
+    scored = predicted.join(truth, ["trip_id", "mode"]).join(train_mean, "mode")
+    errors = scored.agg(
+        F.avg(F.abs(F.col("predicted_duration_s") - F.col("actual"))).alias("model"),
+        F.avg(F.abs(F.col("mean_s") - F.col("actual"))).alias("baseline"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    assert errors.n > 20 and errors.model < errors.baseline
