@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from cabspark.operators import mileage, routes
 from cabspark.operators.trips import normalize_chicago
 from cabspark.schema import CHICAGO_RAW_SCHEMA
+from cabspark.sources.catalog import cached
 from cabspark.sources.merge import merge_latest
 
 BATCH_COLUMN = "stream_batch"
@@ -96,7 +97,8 @@ def upsert_chicago(
     typed = normalize_chicago(raw, keep=("source_file",))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, store, batch, key=["trip_id"], version="source_file", buckets=buckets)
+        with cached(batch):
+            merge_latest(batch.sparkSession, store, batch, key=["trip_id"], version="source_file", buckets=buckets)
 
     return _start(typed.writeStream.foreachBatch(merge), checkpoint, once)
 
@@ -104,7 +106,8 @@ def upsert_chicago(
 def _replace_keys(store: str, key: list[str], buckets: int):
     def merge(batch: DataFrame, batch_id: int) -> None:
         stamped = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        merge_latest(batch.sparkSession, store, stamped, key=key, version=BATCH_COLUMN, buckets=buckets)
+        with cached(stamped):
+            merge_latest(batch.sparkSession, store, stamped, key=key, version=BATCH_COLUMN, buckets=buckets)
 
     return merge
 
@@ -164,7 +167,8 @@ def route_attempts_stream(
     """Fold the lookup log, read as a stream, into the per-(trip, mode) results store."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        routes.merge_attempts(batch.sparkSession, store, batch, buckets=buckets)
+        with cached(batch):
+            routes.merge_attempts(batch.sparkSession, store, batch, buckets=buckets)
 
     return _start(log.writeStream.foreachBatch(merge), checkpoint, once)
 
