@@ -129,6 +129,14 @@ SELECT modes.mode,
 FROM modes
 """
 
+# Lines written per exported table: one per row.
+TABLES_EXPORT_SQL = f"""
+SELECT 'taxis' AS table_name, count(*) AS rows FROM ({COMBINE_FLEETS_SQL})
+UNION ALL SELECT 'trips', count(*) FROM ({TRAVEL_TIMES_WIDE_SQL})
+UNION ALL SELECT 'green_sample', count(*) FROM green_sample
+UNION ALL SELECT 'yellow_sample', count(*) FROM yellow_sample
+"""
+
 FAILED_LOOKUP_CLEANUP_SQL = f"SELECT * FROM ({TRAVEL_TIMES_WIDE_SQL}) WHERE driving_distance IS NOT NULL"
 RESULTS_BACKUP_SQL = TRAVEL_TIMES_WIDE_SQL
 SAMPLE_DATABASE_EXPORT_SQL = COMBINE_FLEETS_SQL

@@ -21,6 +21,7 @@ SQL_JOBS = [
     (routes.failed_lookup_cleanup, routes.FAILED_LOOKUP_CLEANUP_SQL),
     (routes.results_backup, routes.RESULTS_BACKUP_SQL),
     (routes.sample_database_export, routes.SAMPLE_DATABASE_EXPORT_SQL),
+    (routes.tables_export, routes.TABLES_EXPORT_SQL),
     (routes.mode_time_summary, routes.MODE_TIME_SUMMARY_SQL),
     (routes.mode_time_ratios, routes.MODE_TIME_RATIOS_SQL),
 ]
