@@ -11,6 +11,8 @@ it again, or after a stop, yields the same table.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,15 +45,17 @@ def merge_latest(
     version: str,
     buckets: int = 64,
     bucket_by: list[str] | None = None,
-    slots: int = 1,
+    slots: int | None = None,
+    rows_per_slot: int = 2_000_000,
 ) -> DataFrame:
     """Upsert ``incoming`` into the table at ``path``; per key the greatest ``version`` wins.
 
     ``bucket_by`` (a prefix of the key, by default the key) decides the
     bucket, so rows that later need to be read together can share one.
     ``buckets`` is the rewrite unit and must stay fixed for a table;
-    ``slots`` splits each bucket over that many tasks (and files), so size
-    ``buckets * slots`` to the table (about 1 GB per slot). Returns the whole
+    ``slots`` splits each bucket over that many tasks (and files). Slots are
+    not stored, so by default they are sized on every merge from the rows
+    being merged (about ``rows_per_slot`` rows per task). Returns the whole
     stored table (without the bucket column).
     """
     from cabspark.operators.lineage import cut_lineage
@@ -67,6 +71,8 @@ def merge_latest(
         touched = touched_buckets(batch)
         current = existing.where(F.col(BUCKET_COLUMN).isin(touched)).select(batch.columns)
         batch = current.unionByName(batch)
+    if slots is None:
+        slots = max(1, math.ceil(batch.count() / (buckets * rows_per_slot)))
     # Send each (bucket, slot) to one task: the (at most two) versions of a
     # key meet in one task, and a bucket is written as `slots` files.
     slot = F.pmod(F.xxhash64(F.lit(17), *[F.col(k) for k in key]), F.lit(slots)).cast("int")

@@ -77,3 +77,29 @@ def test_extract_writer_refuses_an_existing_folder(spark, scratch):
     write_gzip_csv(df, f"{scratch}/extract")
     with pytest.raises(AnalysisException):
         write_gzip_csv(df, f"{scratch}/extract")
+
+
+def test_merge_result_does_not_depend_on_slots(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from cabspark.sources.merge import merge_latest
+
+    # Versions 0-4 of 500 keys, one key repeated far more often than the rest.
+    rows = spark.range(0, 5000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 500).alias("k"),
+        (F.col("id") % 5).alias("v"),
+        (F.col("id") % 5 * 10).alias("payload"),
+    )
+    first, second = rows.where("v < 3"), rows.where("v >= 2")
+    results = []
+    for slots in (1, 3):
+        path = f"{scratch}/slots{slots}"
+        merge_latest(spark, path, first, ["k"], "v", buckets=4, slots=slots)
+        out = merge_latest(spark, path, second, ["k"], "v", buckets=4, slots=slots)
+        results.append(sorted(spark_rows(out.select("k", "v", "payload"))))
+    assert results[0] == results[1]
+    latest = {}
+    for i in range(5000):
+        k, v = (7 if i % 3 == 0 else i % 500), i % 5
+        latest[k] = max(latest.get(k, -1), v)
+    assert results[0] == sorted((k, v, 10 * v) for k, v in latest.items())
