@@ -103,3 +103,12 @@ def test_merge_result_does_not_depend_on_slots(spark, scratch):
         k, v = (7 if i % 3 == 0 else i % 500), i % 5
         latest[k] = max(latest.get(k, -1), v)
     assert results[0] == sorted((k, v, 10 * v) for k, v in latest.items())
+
+
+def test_delete_where_keeps_rows_with_unknown_predicate(spark):
+    df = spark.createDataFrame([(1, 10), (2, None), (3, 99999)], "id int, driving_distance int")
+    catalog.save_table(df, "t_results")
+    kept = catalog.delete_where(spark, "t_results", "driving_distance = 99999")
+    assert sorted(r.id for r in kept.collect()) == [1, 2]
+    with catalog.cached(kept) as rows:
+        assert rows.count() == 2
