@@ -112,3 +112,11 @@ def test_delete_where_keeps_rows_with_unknown_predicate(spark):
     assert sorted(r.id for r in kept.collect()) == [1, 2]
     with catalog.cached(kept) as rows:
         assert rows.count() == 2
+
+
+def test_single_gzip_csv_is_spread_before_parsing(spark, odd, scratch):
+    raw = spark.read.parquet(f"{odd}/vehicle_registry.parquet")
+    raw.coalesce(1).write.option("header", True).option("compression", "gzip").csv(f"{scratch}/registry")
+    back = read_text_csv(spark, f"{scratch}/registry", list(raw.columns))
+    assert back.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert back.count() == raw.count()
