@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabspark.llm.words import SPACED_WORD, Memo, read_corpus, schema_with, texts, tokenizer_file
+from cabspark.llm.words import SPACED_PART, Memo, read_corpus, schema_with, texts, tokenizer_file
 
 #: Where a text is cut before merging: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -73,7 +73,7 @@ class ByteEncoder:
 
     def encode(self, text: str) -> bytes:
         """The token ids of a text, as little-endian unsigned 32-bit numbers."""
-        return b"".join(map(self.words.__getitem__, SPACED_WORD.findall(text)))
+        return b"".join(map(self.words.__getitem__, SPACED_PART.findall(text)))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))

@@ -11,6 +11,7 @@ between machines.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cabspark.llm.words import WORD, Memo, read_corpus, schema_with, texts, tokenizer_file
+from cabspark.llm.words import SIGNS, WORD, Memo, byte_symbols, read_corpus, schema_with, texts, tokenizer_file
 
 #: BM25 constants: how soon repeats of a term stop counting, and how much length matters.
 SATURATION, LENGTH_SHARE = 1.2, 0.75
@@ -30,9 +31,27 @@ SATURATION, LENGTH_SHARE = 1.2, 0.75
 
 @lru_cache(2)
 def word_tokens(path: str) -> Memo:
-    """Token ids (little-endian unsigned 32-bit) by word, for a tokenizer that drops white space."""
-    encode = Tokenizer.from_file(path).encode
-    return Memo(lambda word: np.array(encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+    """Token ids (little-endian unsigned 32-bit) by word, for a byte-level tokenizer that drops white space."""
+    tokenizer = Tokenizer.from_file(path)
+    normalize, split, symbols = tokenizer.normalizer.normalize_str, tokenizer.model.tokenize, byte_symbols()
+    lowers = normalize("A") == "a"
+
+    def encode(word: str) -> bytes:
+        # Most words are letters, then perhaps punctuation: each goes to the merge model directly.
+        body = word.rstrip(SIGNS)
+        if body.isalpha():
+            if body.isascii():
+                letters = written = body.lower() if lowers else body
+            else:
+                letters = normalize(body)
+                written = letters.encode().decode("latin-1").translate(symbols)
+            if letters.isalpha():
+                ids = array("I", [token.id for token in split(written)]).tobytes()
+                return ids + known[word[len(body):]] if len(body) < len(word) else ids
+        return array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    known = Memo(encode)
+    return known
 
 
 class Shard:

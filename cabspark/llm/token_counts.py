@@ -24,21 +24,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cabspark.llm.words import SPACED_WORD, WHITE_SPACE, Memo, read_corpus, schema_with, texts, tokenizer_file
+from cabspark.llm.words import SIGNS, SPACED_PART, WHITE_SPACE, Memo, byte_symbols, read_corpus, schema_with, texts, tokenizer_file
 
 #: Words whose prefixes are cut into pieces like the words themselves: no
 #: white space but one leading space, and no apostrophe (of a contraction).
-PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 PLAIN = re.compile(f" ?[^{WHITE_SPACE}']+")
 
 
-def byte_symbols() -> dict[int, str]:
-    """How byte-level tokenizers write each byte: printable ones as themselves, the others as characters from 256 on."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = [byte for byte in range(256) if byte not in printable]
-    return {byte: chr(byte) for byte in printable} | {byte: chr(256 + i) for i, byte in enumerate(others)}
-
-
 class PrefixCounter:
     """Token counts at all prefixes, for a byte-level BPE tokenizer file.
 
@@ -61,15 +53,15 @@ class PrefixCounter:
     def steps(self, text: str) -> bytes:
         """One signed byte per character: how much it changes the count of the prefix that it ends."""
         parts = self.special.split(text) if self.special else [text]
-        found = [b"".join(map(self.words.__getitem__, SPACED_WORD.findall(parts[0])))]
+        found = [b"".join(map(self.words.__getitem__, SPACED_PART.findall(parts[0])))]
         for before, special, after in zip(parts[::2], parts[1::2], parts[2::2]):
             # Until it is complete, a special token is ordinary text that goes on from the last word.
-            last = (SPACED_WORD.findall(before) or [""])[-1]
-            grown = b"".join(map(self.words.__getitem__, SPACED_WORD.findall(last + special[:-1])))
+            last = (SPACED_PART.findall(before) or [""])[-1]
+            grown = b"".join(map(self.words.__getitem__, SPACED_PART.findall(last + special[:-1])))
             inside = grown[len(last):]
             change = _total(grown) - _total(self.words[last]) if last else _total(grown)
             # The last word's own steps hold; joining may change its count at the first character after it.
-            found += [inside, np.int8(1 - change).tobytes(), *map(self.words.__getitem__, SPACED_WORD.findall(after))]
+            found += [inside, np.int8(1 - change).tobytes(), *map(self.words.__getitem__, SPACED_PART.findall(after))]
         return b"".join(found)
 
     def _word_steps(self, word: str) -> bytes:
@@ -77,7 +69,7 @@ class PrefixCounter:
             # Its prefixes may be cut into other pieces than the word: count each on its own.
             counts = [0, *(_total(self._joined(word[:end])) for end in range(1, len(word) + 1))]
             return _steps(counts)
-        body = word.rstrip(PUNCTUATION)
+        body = word.rstrip(SIGNS)
         if body[body[:1] == " ":].isalpha():
             # The usual case: letters, then perhaps punctuation.
             return self.pieces[body] + self.pieces[word[len(body):]] if len(body) < len(word) else self.pieces[body]

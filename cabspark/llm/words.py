@@ -15,13 +15,22 @@ from cabspark.sources.feeds import feed_path
 #: Unicode white space, as tokenizers define ``\s`` (Python's own ``\s`` adds four control characters).
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-#: A word with the white space before it. Tokenizers' split patterns always cut
-#: in front of white space that follows a word, so these pieces never interact.
-SPACED_WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+#: Punctuation that tokenizers never join to a letter or digit: not the
+#: apostrophe (of contractions), nor signs that combine with marks after them.
+SIGNS = "!\"#$%&()*+,-./:;?@[\\]^_`{|}~"
 
 #: A word alone.
 WORD = re.compile(f"[^{WHITE_SPACE}]+")
 
+#: Parts of a text that byte-level tokenizers encode independently, with the
+#: white space before them: letters and digits, punctuation next to them, or
+#: else a whole word. Their patterns always cut in front of white space that
+#: follows a word. Cutting words finely leaves fewer different parts to encode.
+SPACED_PART = re.compile(
+    rf"[{WHITE_SPACE}]*(?:[^\W_]+(?=[{re.escape(SIGNS)}{WHITE_SPACE}]|\Z)"
+    rf"|[{re.escape(SIGNS)}]+(?=[^\W_]|[{WHITE_SPACE}]|\Z)|[^{WHITE_SPACE}]+)|[{WHITE_SPACE}]+"
+)
+
 
 class Memo(dict):
     """Results of ``compute`` for the first ``limit`` different words.
@@ -43,6 +52,13 @@ class Memo(dict):
         return value
 
 
+def byte_symbols() -> dict[int, str]:
+    """How byte-level tokenizers write each byte: printable ones as themselves, the others as characters from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: chr(byte) for byte in printable} | {byte: chr(256 + i) for i, byte in enumerate(others)}
+
+
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read corpus table ``name`` of a data folder."""
     return spark.read.parquet(feed_path(data_dir, name))
