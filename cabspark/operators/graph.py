@@ -9,7 +9,6 @@ grow with the round count.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,20 +56,9 @@ def degree_ratio(routes: DataFrame) -> DataFrame:
     return joined.withColumn("degree_ratio", F.col("in_degree").cast("double") / F.col("out_degree").cast("double"))
 
 
-def _partitions(routes: DataFrame, partitions: int | None, edges_per_partition: int = 2_000_000) -> int:
-    """Partitions for the loop: one per ~2M edges, at least one per core.
-
-    Counting the (cached) edge table is one cheap job; a fixed count keeps
-    edges and per-vertex state co-partitioned across rounds.
-    """
-    if partitions:
-        return partitions
-    spark = routes.sparkSession
-    try:
-        cores = spark.sparkContext.defaultParallelism
-    except Exception:
-        cores = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(cores, math.ceil(routes.count() / edges_per_partition))
+def _partitions(routes: DataFrame, partitions: int | None) -> int:
+    """Partitions of the loop's inputs: the session's shuffle setting, so that each round's sums meet them in place."""
+    return partitions or int(routes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def pagerank(
@@ -90,11 +78,9 @@ def pagerank(
     count.
 
     Edges are hash-partitioned on ``src`` and ranks on ``id`` with the same
-    partition count, so the per-round join moves no data; the only shuffle
-    per round routes contributions to their vertex, into the same partition
-    count as the edges, whatever the session's shuffle setting. A vertex
-    receives one row per distinct in-edge (trips are already collapsed), so
-    even a hub's share of a round is bounded by its distinct neighbours.
+    partition count, so the per-round join moves no edges; the only shuffle
+    per round carries contributions, summed per vertex beforehand, so even a
+    hub receives one row per task.
     """
     routes = routes.persist()
     n = _partitions(routes, partitions)
@@ -117,7 +103,6 @@ def pagerank(
         )
         ranks = (
             sent.unionByName(zero)
-            .repartition(n, "id")
             .groupBy("id")
             .agg((F.lit(reset) + F.lit(1.0 - reset) * F.sum("_in")).alias("rank"))
         )
@@ -145,9 +130,9 @@ def label_propagation(
     the smallest label.
 
     Neighbour lists are partitioned on the neighbour and labels on the
-    vertex id, so looking up labels moves no data; votes are then gathered
-    per voting vertex with one shuffle (a vertex's votes are bounded by its
-    number of distinct neighbours, as trips are already collapsed to edges).
+    vertex id, so looking up labels moves no neighbours. Votes are summed per
+    vertex and label, then the best is taken per vertex; both are combined
+    before their shuffle, so a hub's votes never meet in one task.
     """
     routes = routes.persist()
     n = _partitions(routes, partitions)
@@ -159,7 +144,6 @@ def label_propagation(
     for i in range(1, rounds + 1):
         votes = (
             neighbours.join(labels, neighbours.n == labels.id)
-            .repartition(n, "v")
             .groupBy("v", "label")
             .agg(F.sum("w").alias("votes"))
         )
