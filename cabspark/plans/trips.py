@@ -22,7 +22,7 @@ from cabspark.plans.common import (
     yellow_trips,
 )
 from cabspark.schema import TRIP_COLUMNS
-from cabspark.session import work_path
+from cabspark.session import feed_key, work_path
 from cabspark.sources.catalog import save_table
 from cabspark.sources.feeds import read_feed
 from cabspark.sources.merge import merge_latest
@@ -155,7 +155,7 @@ def chicago_trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     greatest source file wins, so re-runs and any merge order give the same
     table.
     """
-    path = work_path(spark, "tables", CHICAGO_UPSERT_TABLE)
+    path = work_path(spark, "tables", CHICAGO_UPSERT_TABLE, feed_key(data_dir))
     typed = normalize_chicago(read_feed(spark, data_dir, "chicago_trips"), keep=("source_file",))
     stored = merge_latest(spark, path, typed, key=["trip_id"], version="source_file")
     return stored.select(TRIP_COLUMNS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -87,10 +87,6 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return "/".join(s.strip("/") if i else s.rstrip("/") for i, s in enumerate(segments))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
+def feed_key(data_dir: str) -> str:
+    """A short name for a data folder, for stores that belong to one feed."""
+    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]

@@ -1,14 +1,18 @@
 """Catalog tables: save, replace, append, clone and delete-by-rewrite.
 
 Tables are Parquet-backed catalog tables. Parquet tables cannot be updated
-in place, so operations that change existing rows write a new version and
-swap it in.
+in place, so every change of existing rows writes a new version into a
+folder of its own and then points the table there. A stop at any moment
+leaves the table at its old or its new version, and rows that were read from
+an old version stay readable.
 """
 
 from __future__ import annotations
 
+import time
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,38 +21,56 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def table_location(spark: SparkSession, name: str) -> str:
-    """Folder of table ``name`` under the session's warehouse folder."""
+    """Folder of table ``name``'s versions under the session's warehouse folder."""
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
 
 
-def save_table(df: DataFrame, name: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as catalog table ``name`` and return the stored table.
+def latest_version(spark: SparkSession, name: str) -> str | None:
+    """Folder of the newest stored version of ``name``, whether or not the catalog knows the table."""
+    try:
+        files = spark.read.parquet(f"{table_location(spark, name)}/v*").inputFiles()
+    except AnalysisException:
+        return None
+    return max((file.rsplit("/", 1)[0] for file in files), default=None)
+
+
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as the new version of catalog table ``name`` and return the stored table.
 
-    The table is bound to its warehouse folder by path, so a session whose
-    catalog does not remember an earlier run can still replace its files.
+    ``df`` may read the table itself.
     """
     spark = df.sparkSession
-    writer = df.write.mode(mode).format("parquet").option("path", table_location(spark, name))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    folder = f"{table_location(spark, name)}/v{time.time_ns():020d}"
+    df.write.parquet(folder)
+    if table_exists(spark, name) and spark.table(name).dtypes == spark.read.parquet(folder).dtypes:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=folder, source="parquet")
     return spark.table(name)
 
 
-def append_table(df: DataFrame, name: str) -> DataFrame:
-    """Append rows to ``name``, creating it with ``df``'s schema when absent."""
-    return save_table(df, name, mode="append")
+def define_table(spark: SparkSession, name: str, schema_ddl: str) -> None:
+    """Create a typed Parquet table when the catalog lacks it.
 
-
-def define_table(spark: SparkSession, name: str, schema_ddl: str, partitioned_by: list[str] | None = None) -> None:
-    """Create a typed, empty Parquet table when it does not exist yet."""
-    parts = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING parquet{parts}")
+    A version stored earlier, as by a session whose catalog is gone, is taken
+    up again with its rows; otherwise the table is empty.
+    """
+    if table_exists(spark, name):
+        return
+    folder = latest_version(spark, name)
+    if folder is None:
+        save_table(spark.createDataFrame([], schema_ddl), name)
+    else:
+        spark.catalog.createTable(name, path=folder, source="parquet")
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Drop a table from the catalog when it exists."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Empty a table and drop it from the catalog when it exists; stored versions stay readable."""
+    if table_exists(spark, name):
+        save_table(spark.table(name).limit(0), name)
+        spark.sql(f"DROP TABLE {name}")
 
 
 @contextmanager
@@ -62,37 +84,13 @@ def cached(df: DataFrame):
 
 
 def replace_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Replace table ``name`` with ``df``, even when ``df`` reads ``name``.
-
-    The new rows are written to a staging table first, then the old table
-    is dropped and the staging table renamed. A stop between drop and
-    rename leaves the staging table, which ``recover_table`` restores.
-    """
-    staging = f"{name}__next"
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    save_table(df, staging)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
-    return spark.table(name)
-
-
-def recover_table(spark: SparkSession, name: str) -> None:
-    """Finish a replacement that stopped between dropping and renaming."""
-    staging = f"{name}__next"
-    if not table_exists(spark, name) and table_exists(spark, staging):
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+    """Replace table ``name`` with ``df``, even when ``df`` reads ``name``."""
+    return save_table(df, name)
 
 
 def clone_table(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Copy schema and rows of ``source`` to ``target``.
-
-    The target is created with the source schema when absent; its rows are
-    then replaced by exactly the source rows.
-    """
-    location = table_location(spark, target)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {target} LIKE {source} USING parquet LOCATION '{location}'")
-    spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT * FROM {source}")
-    return spark.table(target)
+    """Copy schema and rows of ``source`` to ``target``, replacing what it held."""
+    return save_table(spark.table(source), target)
 
 
 def delete_where(spark: SparkSession, name: str, predicate: str) -> DataFrame:
@@ -100,5 +98,4 @@ def delete_where(spark: SparkSession, name: str, predicate: str) -> DataFrame:
 
     Rows where the predicate is NULL are kept.
     """
-    kept = spark.table(name).where(f"NOT coalesce(({predicate}), false)")
-    return replace_table(spark, kept, name)
+    return save_table(spark.table(name).where(f"NOT coalesce(({predicate}), false)"), name)

@@ -8,7 +8,6 @@ parsed by the operators, so a bad field spoils only itself.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 
 def feed_path(data_dir: str, name: str) -> str:
@@ -16,43 +15,21 @@ def feed_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_feed(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one Parquet feed table from ``data_dir``.
-
-    With ``spread``, a table whose files give fewer scan splits than the
-    cluster has cores (a single large row group, like an unsplittable gzip
-    CSV) is spread round-robin over the default parallelism, so parsing
-    does not run in one task. Inputs that already split well are untouched.
-    """
-    df = spark.read.parquet(feed_path(data_dir, name))
-    return spread_small_scans(df) if spread else df
-
-
-def spread_small_scans(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than cores round-robin over the default parallelism."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Remote sessions do not expose scan splits; leave the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
+def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one Parquet feed table from ``data_dir``."""
+    return spark.read.parquet(feed_path(data_dir, name))
 
 
 def read_text_csv(
-    spark: SparkSession,
-    path: str,
-    columns: list[str] | None = None,
-    compression: str | None = None,
-    spread: bool = True,
+    spark: SparkSession, path: str, columns: list[str] | None = None, compression: str | None = None, partitions: int | None = None
 ) -> DataFrame:
     """Read header CSV (a file, folder or glob) with every field as text.
 
     Each part must carry its own header. With ``columns`` the fields are
-    bound by header name, not position, and must all be present. Gzip files
-    are read as-is (the extension tells Spark); they cannot be split, so with
-    ``spread`` a read that yields fewer splits than cores is spread over
-    the cluster before any parsing.
+    bound by header name, not position, and must all be present. A gzip file
+    cannot be split, so rows of gzip files are always spread before any
+    parsing, over ``partitions`` (by default the session's shuffle
+    partitions).
     """
     reader = (
         spark.read.option("header", True)
@@ -68,9 +45,6 @@ def read_text_csv(
         if missing:
             raise ValueError(f"CSV at {path} lacks columns {missing}")
         df = df.select(columns)
-    return spread_small_scans(df) if spread else df
-
-
-def text_schema(columns: list[str]) -> StructType:
-    """A schema of text fields, for streaming readers that need one up front."""
-    return StructType([StructField(c, StringType()) for c in columns])
+    if compression == "gzip" or any(file.endswith(".gz") for file in df.inputFiles()):
+        return df.repartition(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df
