@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from cabspark.session import work_path
@@ -21,3 +24,17 @@ def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
     path = work_path(spark, "staged", label, unique=True)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def staged(df: DataFrame, label: str = "stage") -> Iterator[DataFrame]:
+    """Like :func:`cut_lineage`, for rows that are only needed while the block runs; the copy is removed after it."""
+    spark = df.sparkSession
+    path = work_path(spark, "staged", label, unique=True)
+    df.write.mode("errorifexists").parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        context = spark.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)

@@ -67,11 +67,10 @@ def route_metrics(log: DataFrame) -> DataFrame:
     first row of the answer; each is NULL on its own when missing, and all
     are NULL for a failed, empty or unreadable answer.
     """
-    attempts = log.dropDuplicates(["trip_id", "mode", "requested_at"])
     parsed = F.from_json(F.col("response"), RESPONSE_SCHEMA)
     first = F.get(F.get(parsed.getField("rows"), 0).getField("elements"), 0)
     distance = first.getField("distance").getField("value")
-    return attempts.select(
+    metrics = log.select(
         "trip_id",
         "mode",
         "requested_at",
@@ -81,6 +80,8 @@ def route_metrics(log: DataFrame) -> DataFrame:
         distance.isNotNull().alias("ok"),
         "error",
     )
+    # Repeats go after parsing: the few numbers are shuffled, not the answers.
+    return metrics.dropDuplicates(["trip_id", "mode", "requested_at"])
 
 
 def current_results(metrics: DataFrame) -> DataFrame:
@@ -229,19 +230,18 @@ def merge_attempts(spark, store: str, log_rows: DataFrame, buckets: int = 64) ->
     for the touched buckets only. Folding the same rows again, or the log
     in any order or split, yields the same results.
     """
-    from cabspark.operators.lineage import cut_lineage
+    from cabspark.operators.lineage import staged
     from cabspark.sources.merge import BUCKET_COLUMN, bucket_of, merge_latest, overwrite_buckets, touched_buckets
 
     attempts_path = f"{store.rstrip('/')}/attempts"
     results_path = f"{store.rstrip('/')}/results"
-    metrics = route_metrics(log_rows)
     pair = ["trip_id", "mode"]
-    touched = touched_buckets(metrics.withColumn(BUCKET_COLUMN, bucket_of(pair, buckets)))
-    merge_latest(
-        spark, attempts_path, metrics, key=["trip_id", "mode", "requested_at"],
-        version="requested_at", buckets=buckets, bucket_by=pair,
-    )
+    with staged(route_metrics(log_rows), "attempts") as metrics:
+        touched = touched_buckets(metrics.withColumn(BUCKET_COLUMN, bucket_of(pair, buckets)))
+        merge_latest(
+            spark, attempts_path, metrics, key=["trip_id", "mode", "requested_at"],
+            version="requested_at", buckets=buckets, bucket_by=pair,
+        )
     affected = spark.read.parquet(attempts_path).where(F.col(BUCKET_COLUMN).isin(touched)).drop(BUCKET_COLUMN)
-    results = cut_lineage(current_results(affected).withColumn(BUCKET_COLUMN, bucket_of(pair, buckets)))
-    overwrite_buckets(results, results_path)
+    overwrite_buckets(current_results(affected).withColumn(BUCKET_COLUMN, bucket_of(pair, buckets)), results_path)
     return spark.read.parquet(results_path).drop(BUCKET_COLUMN)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabspark.operators import modes, routes, sampling
-from cabspark.operators.lineage import cut_lineage
+from cabspark.operators.lineage import staged
 from cabspark.plans.sampling import (
     COMBINE_FLEETS_SQL,
     VALID_ORDERED_SQL,
@@ -14,7 +14,7 @@ from cabspark.plans.sampling import (
     ordered_valid_trips,
 )
 from cabspark.schema import TRAVEL_MODES
-from cabspark.session import work_path
+from cabspark.session import feed_key, work_path
 from cabspark.sources.catalog import clone_table, define_table, replace_table, save_table
 from cabspark.sources.feeds import read_feed
 from cabspark.sources.files import export_tables
@@ -221,27 +221,37 @@ def run_enrichment_day(
     quota: int = 2500,
     as_of: str = routes.AS_OF,
     results_table: str = RESULTS_TABLE,
+    group: int = 125,
 ) -> dict[str, int]:
     """The daily enrichment job against a lookup ``provider``.
 
-    Creates the typed attempt log and results tables when absent, picks the
-    next pending trips (none already in the log), sends four requests per
-    trip within ``quota``, appends every attempt (answer or error) and
-    reports the requests sent and the quota left. A re-run after a stop
-    resumes with unlogged trips. The results table is rebuilt from the log
-    with ``travel_times_wide``.
+    Creates the typed attempt log and results tables when absent and picks
+    the next pending trips: valid ones with no attempt in the feed's lookup
+    log nor in the attempt log. Four requests per trip are sent, within
+    ``quota``, in groups of ``group`` trips; each group's attempts (answers
+    or errors) are appended before the next one is sent, so a stop loses one
+    group at most and a re-run resumes with the trips after it. The results
+    table is then rebuilt from both logs. Reports the requests sent and the
+    quota left.
     """
     define_table(spark, log_table, routes.ATTEMPT_LOG_DDL)
     define_table(spark, results_table, routes.RESULTS_DDL)
+    columns = spark.table(log_table).columns
+    known = _log(spark, data_dir).select(columns)
     ordered = ordered_valid_trips(spark, data_dir)
-    batch = routes.next_batch(routes.pending_trips(ordered, spark.table(log_table)), quota, len(TRAVEL_MODES))
-    # Pin the batch (at most quota / modes trips) and the answers before
-    # appending, so the provider is asked once per request and the log
-    # append cannot change which trips the batch holds.
-    requests = cut_lineage(routes.route_requests(batch, as_of))
-    attempts = cut_lineage(routes.call_provider(requests, provider))
-    attempts.write.mode("append").insertInto(log_table)
-    sent = attempts.count()
+    pending = routes.pending_trips(ordered, known.unionByName(spark.table(log_table)))
+    # The batch is small (at most quota / modes trips); keeping it apart from
+    # the log means that appending answers cannot change it.
+    with staged(routes.next_batch(pending, quota, len(TRAVEL_MODES)), "lookup-batch") as batch:
+        places = [row[0] for row in batch.select("position").orderBy("position").collect()]
+        for start in range(0, len(places), group):
+            part = batch.where(F.col("position").isin(places[start:start + group]))
+            attempts = routes.call_provider(routes.route_requests(part, as_of), provider)
+            attempts.select(columns).write.mode("append").insertInto(log_table)
+    every = known.unionByName(spark.table(log_table))
+    valid = sampling.valid_trips(combined_samples(spark, data_dir))
+    save_table(routes.travel_times_wide(valid, routes.route_metrics(every)), results_table)
+    sent = len(places) * len(TRAVEL_MODES)
     return {"requests_sent": sent, "quota_left": max(0, quota - sent)}
 
 
@@ -252,7 +262,7 @@ def retry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_attempt_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the lookup log into the per-(trip, mode) results store."""
-    return routes.merge_attempts(spark, work_path(spark, "tables", "route_attempts"), _log(spark, data_dir))
+    return routes.merge_attempts(spark, work_path(spark, "tables", "route_attempts", feed_key(data_dir)), _log(spark, data_dir))
 
 
 def lookup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,7 +312,8 @@ def sample_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
     table = conf.get("spark.cabspark.jdbc.table", "TAXIS")
     combined = combined_samples(spark, data_dir)
     write_jdbc(combined, url, table, props, column_types="fleet VARCHAR(16)", partitions=4)
-    back = read_jdbc(spark, url, table, props)
+    low, high = combined.agg(F.min("trip_id"), F.max("trip_id")).first()
+    back = read_jdbc(spark, url, table, props, "trip_id", low or 0, (high or 0) + 1, partitions=8)
     return back.select([F.col(c.upper() if c.upper() in back.columns else c).alias(c) for c in combined.columns])
 
 

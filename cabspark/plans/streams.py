@@ -35,7 +35,7 @@ def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     run = work_path(spark, "streams", "hourly_demand", unique=True)
     raw = _feed_stream(spark, data_dir, "yellow_2015", YELLOW_RAW_SCHEMA)
     query = jobs.hourly_demand_stream(
-        spark, normalize_yellow(raw, id_prefix=None), f"{run}/table", f"{run}/checkpoint", once=True, state_partitions=8
+        spark, normalize_yellow(raw, id_prefix=None), f"{run}/table", f"{run}/checkpoint", once=True
     )
     query.awaitTermination()
     return jobs.read_store(spark, f"{run}/table", ["hour_start", "trips", "miles"])

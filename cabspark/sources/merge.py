@@ -1,18 +1,17 @@
 """Keyed upserts into Parquet tables without a transactional table format.
 
 The table is hash-partitioned on its key into a fixed number of buckets
-(``merge_bucket=<n>`` folders). A merge reads only the buckets its incoming
-rows touch, resolves each key, and rewrites just those buckets with
-dynamic partition overwrite, so the cost of a merge follows the size of the
-batch and not of the table. Resolution is deterministic (greatest version
+(``merge_bucket=<n>`` folders). A merge compares its incoming rows with the
+stored keys, and rewrites only the buckets in which a key is new or gets a
+newer version, with dynamic partition overwrite. Where keys are hashes, a
+batch of many new keys changes every bucket, and the merge costs as much as
+rewriting the table; a batch that brings nothing new rewrites nothing. Resolution is deterministic (greatest version
 wins; ties must be identical rows), which makes a merge idempotent: running
 it again, or after a stop, yields the same table.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,41 +45,46 @@ def merge_latest(
     buckets: int = 64,
     bucket_by: list[str] | None = None,
     slots: int | None = None,
-    rows_per_slot: int = 2_000_000,
 ) -> DataFrame:
     """Upsert ``incoming`` into the table at ``path``; per key the greatest ``version`` wins.
 
     ``bucket_by`` (a prefix of the key, by default the key) decides the
     bucket, so rows that later need to be read together can share one.
     ``buckets`` is the rewrite unit and must stay fixed for a table;
-    ``slots`` splits each bucket over that many tasks (and files). Slots are
-    not stored, so by default they are sized on every merge from the rows
-    being merged (about ``rows_per_slot`` rows per task). Returns the whole
-    stored table (without the bucket column).
+    ``slots`` splits each bucket over that many tasks (and files), by default
+    so that all shuffle partitions of the session have work. Returns the
+    whole stored table (without the bucket column).
     """
-    from cabspark.operators.lineage import cut_lineage
+    from cabspark.operators.lineage import staged
     from cabspark.operators.trips import latest_versions
 
     bucket = bucket_of(bucket_by or key, buckets)
     # Resolve the batch's own copies first: this aggregation combines copies
     # map-side, so a key repeated across a large share of the batch never
-    # reaches one task as raw rows.
-    batch = latest_versions(incoming, key, version).withColumn(BUCKET_COLUMN, bucket)
-    existing = _read_existing(spark, path)
-    if existing is not None:
-        touched = touched_buckets(batch)
-        current = existing.where(F.col(BUCKET_COLUMN).isin(touched)).select(batch.columns)
-        batch = current.unionByName(batch)
-    if slots is None:
-        slots = max(1, math.ceil(batch.count() / (buckets * rows_per_slot)))
-    # Send each (bucket, slot) to one task: the (at most two) versions of a
-    # key meet in one task, and a bucket is written as `slots` files.
-    slot = F.pmod(F.xxhash64(F.lit(17), *[F.col(k) for k in key]), F.lit(slots)).cast("int")
-    routed = batch.withColumn("_slot", slot).repartition(buckets * slots, BUCKET_COLUMN, "_slot")
-    merged = latest_versions(routed, [BUCKET_COLUMN, "_slot", *key], version).drop("_slot")
-    # Cut the lineage to the files about to be replaced before overwriting them.
-    merged = cut_lineage(merged)
-    overwrite_buckets(merged, path)
+    # reaches one task as raw rows. The batch is evaluated once.
+    with staged(latest_versions(incoming, key, version).withColumn(BUCKET_COLUMN, bucket), "batch") as batch:
+        existing = _read_existing(spark, path)
+        if existing is None:
+            changed, both = touched_buckets(batch), batch
+        else:
+            stored = existing.select(BUCKET_COLUMN, *key, F.col(version).alias("_stored"), F.lit(True).alias("_known"))
+            fresh = batch.join(stored, [BUCKET_COLUMN, *dict.fromkeys(key)], "left").where(
+                F.col("_known").isNull() | (F.col(version) > F.col("_stored"))
+            )
+            changed = touched_buckets(fresh)
+            both = existing.select(batch.columns).unionByName(batch)
+        if not changed and existing is not None:
+            return existing.drop(BUCKET_COLUMN)
+        both = both.where(F.col(BUCKET_COLUMN).isin(changed))
+        # Send each (bucket, slot) to one task: the (at most two) versions of a
+        # key meet in one task, and a bucket is written as `slots` files.
+        slots = slots or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // buckets)
+        slot = F.pmod(F.xxhash64(F.lit(17), *[F.col(k) for k in key]), F.lit(slots)).cast("int")
+        routed = both.withColumn("_slot", slot).repartition(buckets * slots, BUCKET_COLUMN, "_slot")
+        merged = latest_versions(routed, [BUCKET_COLUMN, "_slot", *key], version).drop("_slot")
+        # Cut the lineage to the files about to be replaced before overwriting them.
+        with staged(merged, "merged") as rows:
+            overwrite_buckets(rows, path)
     return spark.read.parquet(path).drop(BUCKET_COLUMN)
 
 

@@ -118,5 +118,43 @@ def test_single_gzip_csv_is_spread_before_parsing(spark, odd, scratch):
     raw = spark.read.parquet(f"{odd}/vehicle_registry.parquet")
     raw.coalesce(1).write.option("header", True).option("compression", "gzip").csv(f"{scratch}/registry")
     back = read_text_csv(spark, f"{scratch}/registry", list(raw.columns))
-    assert back.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert back.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert back.count() == raw.count()
+
+
+def test_deletes_in_a_row_keep_the_other_rows(spark):
+    first = catalog.save_table(spark.range(10), "t_deletes")
+    for k in (1, 2, 3):
+        left = catalog.delete_where(spark, "t_deletes", f"id = {k}")
+    assert sorted(r.id for r in left.collect()) == [0, 4, 5, 6, 7, 8, 9]
+    assert first.count() == 10
+
+
+def test_tables_can_be_defined_again(spark):
+    catalog.define_table(spark, "t_again", "id int")
+    spark.createDataFrame([(7,)], "id int").write.insertInto("t_again")
+    # A session whose catalog is gone takes up the stored rows.
+    spark.sql("DROP TABLE t_again")
+    catalog.define_table(spark, "t_again", "id int")
+    assert [r.id for r in spark.table("t_again").collect()] == [7]
+    catalog.drop_table(spark, "t_again")
+    catalog.define_table(spark, "t_again", "id int")
+    assert spark.table("t_again").count() == 0
+
+
+def test_feeds_do_not_share_merge_stores(spark, odd, sf001):
+    from cabspark.plans import trips
+
+    counts = [trips.chicago_trip_upsert(spark, d).count() for d in (odd, sf001, odd)]
+    wanted = [spark.read.parquet(f"{d}/chicago_trips.parquet").select("trip_id").distinct().count() for d in (odd, sf001, odd)]
+    assert counts == wanted
+
+
+def test_merge_without_news_rewrites_nothing(spark, scratch):
+    from cabspark.sources.merge import merge_latest
+
+    rows = spark.range(100).selectExpr("id AS k", "1 AS v")
+    merge_latest(spark, f"{scratch}/m", rows, key=["k"], version="v", buckets=4)
+    before = sorted(spark.read.parquet(f"{scratch}/m").inputFiles())
+    merge_latest(spark, f"{scratch}/m", rows, key=["k"], version="v", buckets=4)
+    assert sorted(spark.read.parquet(f"{scratch}/m").inputFiles()) == before
