@@ -81,20 +81,26 @@ def pair_codes(value: Column) -> Column:
 def train_pair_models(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of all character pairs, from ``value`` labelled ``secret`` or not.
 
-    Each model is the chance of a character after another, with every pair
-    seen half a time in advance; without samples a model is uniform. The
-    result is a table of fixed size.
+    Each model is the chance of a character after another. Of every pair's
+    count one is taken off, so a string that is alone of its kind does not
+    vouch for itself, and the chance of the second character anywhere fills
+    in. Without samples a model is uniform. The result is a table of fixed
+    size.
     """
     counts = samples.select("secret", F.explode(pair_codes(F.col("value"))).alias("pair")).groupBy("secret", "pair").count()
     seen = {(secret, pair): n for secret, pair, n in counts.where("secret is not null").collect()}
-    ratios = [0.0] * (CODES * CODES)
     letters = [c for c in range(CODES) if chr(c).isalnum() or chr(c) in "+/_-"]
-    for a in letters:
-        totals = [sum(seen.get((secret, a * CODES + b), 0) + 0.5 for b in letters) for secret in (True, False)]
-        for b in letters:
-            pair = a * CODES + b
-            random, ordinary = ((seen.get((secret, pair), 0) + 0.5) / total for secret, total in zip((True, False), totals))
-            ratios[pair] = round(math.log(random / ordinary), 4)
+    chances = []
+    for secret in (True, False):
+        table = [[seen.get((secret, a * CODES + b), 0) for b in letters] for a in letters]
+        anywhere = [sum(column) + 0.5 for column in zip(*table)]
+        anywhere = [n / sum(anywhere) for n in anywhere]
+        repeated = [[max(n - 1, 0) for n in row] for row in table]
+        chances.append([[(n + 20 * share) / (sum(row) + 20) for n, share in zip(row, anywhere)] for row in repeated])
+    ratios = [0.0] * (CODES * CODES)
+    for a, random_row, ordinary_row in zip(letters, *chances):
+        for b, random, ordinary in zip(letters, random_row, ordinary_row):
+            ratios[a * CODES + b] = round(math.log(random / ordinary), 4)
     return ratios
 
 
