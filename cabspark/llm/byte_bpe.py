@@ -12,6 +12,7 @@ the text between two cuts is.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
@@ -31,6 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 class RankQueue:
     """Positions by rank, lowest rank first, then leftmost."""
 
+    __slots__ = ("groups", "ranks", "buckets")
+
     def __init__(self) -> None:
         self.groups = 0  # bit g: some rank from 256 g to 256 g + 255 has a bucket
         self.ranks: dict[int, int] = {}  # for each group, its ranks in use
@@ -79,7 +82,9 @@ class ByteEncoder:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
     def _encode_word(self, word: str) -> bytes:
-        return np.array([i for piece in self.split(word) for i in self.merge(piece.encode())], "<u4").tobytes()
+        if word[word[:1] == " ":].isalpha():
+            return array("I", self.merge(word.encode())).tobytes()  # letters are never cut
+        return array("I", [i for piece in self.split(word) for i in self.merge(piece.encode())]).tobytes()
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of the bytes between two cuts."""
@@ -91,27 +96,28 @@ class ByteEncoder:
         after = list(range(1, size + 2))
         before = list(range(-1, size))
         queue = RankQueue()
+        push, rank_of = queue.push, ranks.get
         for i in range(size - 1):
-            rank = ranks.get(piece[i:i + 2])
+            rank = rank_of(piece[i:i + 2])
             if rank is not None:
-                queue.push(rank, i)
+                push(rank, i)
         while queue.groups:
             rank, i = queue.pop()
             middle = after[i]
-            if middle >= size or ranks.get(piece[i:after[middle]]) != rank:
+            if middle >= size or rank_of(piece[i:after[middle]]) != rank:
                 continue  # stale: a part was merged away or has grown
             end = after[middle]
             after[i] = end
             after[middle] = size + 1  # no part starts here any more
             if end < size:
                 before[end] = i
-                grown = ranks.get(piece[i:after[end]])
+                grown = rank_of(piece[i:after[end]])
                 if grown is not None:
-                    queue.push(grown, i)
+                    push(grown, i)
             if i:
-                grown = ranks.get(piece[before[i]:end])
+                grown = rank_of(piece[before[i]:end])
                 if grown is not None:
-                    queue.push(grown, before[i])
+                    push(grown, before[i])
         found, i = [], 0
         while i < size:
             found.append(ranks[piece[i:after[i]]])
