@@ -50,10 +50,11 @@ def shift_weeks(ts: Column | str, weeks: int = 156) -> Column:
     return F.timestamp_add("WEEK", F.lit(weeks), _col(ts))
 
 
-def shift_near(ts: Column | str, as_of: str = "2017-03-01 00:00:00") -> Column:
+def shift_near(ts: Column | str, as_of: Column | str = "2017-03-01 00:00:00") -> Column:
     """Move a time to the same weekday and clock time 8 to 14 days after ``as_of``.
 
-    Adds ``floor(whole days from ts to as_of / 7) + 2`` weeks.
+    Adds ``floor(whole days from ts to as_of / 7) + 2`` weeks. ``as_of`` is
+    one time for all rows, as text, or a column.
     """
     ts = _col(ts)
     anchor = F.lit(as_of).cast("timestamp_ntz")

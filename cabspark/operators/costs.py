@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabspark.functions import safe_ratio, snap, weekday_name
+from cabspark.operators.stats import grouped_lower_medians
 from cabspark.schema import CHARGE_COLUMNS, TRIP_COLUMNS
 
 EXTRACT_COLUMNS = [
@@ -82,8 +83,8 @@ def hourly_demand(trips: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_stage_counts(trips: DataFrame) -> DataFrame:
-    """Rows per dataset at each cleaning stage, counted in one pass."""
+def cleaning_stage_counts(trips: DataFrame, datasets: tuple[str, ...]) -> DataFrame:
+    """Rows of each named dataset at each cleaning stage, counted in one pass; 0 for an empty one."""
     lat_ok = (F.col("pickup_latitude") > 0) & (F.col("dropoff_latitude") > 0)
     stages = {
         "all": F.lit(True),
@@ -91,11 +92,57 @@ def cleaning_stage_counts(trips: DataFrame) -> DataFrame:
         "positive_latitudes": lat_ok,
         "per_mile_extract": lat_ok & (fare_per_mile(trips) > 0),
     }
-    counts = trips.groupBy("dataset").agg(
-        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in stages.items()]
+    rows = [
+        F.struct(
+            F.lit(dataset).alias("dataset"),
+            F.lit(stage).alias("stage"),
+            F.count_if(F.coalesce((F.col("dataset") == dataset) & cond, F.lit(False))).alias("rows"),
+        )
+        for dataset in datasets
+        for stage, cond in stages.items()
+    ]
+    return trips.agg(F.array(*rows).alias("counts")).select(F.inline("counts"))
+
+
+def airport_share(trips: DataFrame, latitudes=(40.644, 40.646), longitudes=(-73.783, -73.781)) -> DataFrame:
+    """Per weekday and pickup hour: trips that start or end at the airport, and fares per mile.
+
+    The airport is the box of ``latitudes`` and ``longitudes``, bounds
+    included; a point with a missing coordinate is not in it.
+    """
+    def at_airport(end: str):
+        return F.col(f"{end}_latitude").between(*latitudes) & F.col(f"{end}_longitude").between(*longitudes)
+
+    airport = F.coalesce(at_airport("pickup"), F.lit(False)) | F.coalesce(at_airport("dropoff"), F.lit(False))
+    fare = fare_per_mile(trips)
+    pickup = F.col("pickup_datetime")
+    counts = trips.groupBy(weekday_name(pickup).alias("day_of_week"), F.hour(pickup).alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(airport).alias("airport_trips"),
+        F.avg(F.when(airport, fare)).alias("airport_fare_per_mile"),
+        F.avg(F.when(~airport, fare)).alias("other_fare_per_mile"),
+    )
+    share = F.col("airport_trips") / F.col("trips")
+    return counts.select(
+        "day_of_week", "hour", "trips", "airport_trips", share.alias("airport_share"),
+        "airport_fare_per_mile", "other_fare_per_mile",
+    )
+
+
+def city_cost_comparison(trips: DataFrame, longest_band: int = 30) -> DataFrame:
+    """Median fare and total per mile for each dataset and whole-mile band of trip length.
+
+    Trips need positive latitudes, distance and fare; those of
+    ``longest_band`` miles or more share one band. Medians are exact.
+    """
+    kept = positive_latitudes(trips).where((F.col("trip_distance") > 0) & (F.col("fare_amount") > 0))
+    banded = kept.select(
+        "dataset",
+        F.least(F.floor("trip_distance"), F.lit(longest_band)).cast("int").alias("mile_band"),
+        safe_ratio("fare_amount", "trip_distance").alias("median_fare_per_mile"),
+        safe_ratio("total_amount", "trip_distance").alias("median_total_per_mile"),
     )
-    rows = F.array(*[F.struct(F.lit(name).alias("stage"), F.col(name).alias("rows")) for name in stages])
-    return counts.select("dataset", F.explode(rows).alias("s")).select("dataset", "s.stage", "s.rows")
+    return grouped_lower_medians(banded, ["dataset", "mile_band"], ["median_fare_per_mile", "median_total_per_mile"])
 
 
 def yearly_per_mile_costs(history: DataFrame) -> DataFrame:

@@ -106,3 +106,24 @@ def predict_mode_durations(pending: DataFrame, model: DataFrame) -> DataFrame:
         ),
         "training_rows",
     )
+
+
+def taxi_time_comparison(wide: DataFrame, rides: DataFrame) -> DataFrame:
+    """Per pickup hour and mode: how often the looked-up journey beats the taxi, and by how much.
+
+    ``rides`` gives each trip's pickup and drop-off times; trips that lack
+    one of them, or whose ride takes no time, are left out.
+    """
+    taxi = F.timestamp_diff("SECOND", "pickup_datetime", "dropoff_datetime")
+    timed = rides.select("trip_id", F.hour("pickup_datetime").alias("hour"), taxi.alias("taxi_s")).where("taxi_s > 0")
+    compared = (
+        _long_form(wide).where(F.col("duration").isNotNull()).join(timed, "trip_id")
+        .groupBy("hour", "mode")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count_if(F.col("duration") < F.col("taxi_s")).alias("faster_trips"),
+            (F.avg(F.col("duration") - F.col("taxi_s")) / 60).alias("mean_extra_minutes"),
+        )
+    )
+    share = F.col("faster_trips") / F.col("trips")
+    return compared.select("hour", "mode", "trips", "faster_trips", share.alias("faster_share"), "mean_extra_minutes")

@@ -107,6 +107,35 @@ def current_results(metrics: DataFrame) -> DataFrame:
     )
 
 
+def departure_check(requests: DataFrame, trips: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Whether each logged request asked for its trip's projected departure, and was answered.
+
+    ``exact`` requests did; ``comparable`` ones fall on the same weekday and
+    clock time, which is what travel time depends on; others are ``wrong``,
+    or ``unknown`` when either time is missing. Repeated requests collapse.
+    """
+    key = ["trip_id", "mode", "requested_at"]
+    expected = F.when(F.col("mode") == "transit", shift_near("pickup_datetime", F.col("requested_at"))).otherwise(
+        shift_weeks("pickup_datetime", 156)
+    )
+    apart = F.timestamp_diff("MICROSECOND", "expected_departure", "departure_time")
+    verdict = (
+        F.when(apart.isNull(), "unknown")
+        .when(apart == 0, "exact")
+        .when(apart % (7 * 86_400_000_000) == 0, "comparable")
+        .otherwise("wrong")
+    )
+    answered = metrics.where("ok").select(*key, F.lit(True).alias("_ok"))
+    return (
+        requests.dropDuplicates(key)
+        .join(trips.select("trip_id", "pickup_datetime"), "trip_id", "left")
+        .withColumn("expected_departure", expected)
+        .join(answered, key, "left")
+        .select(*key, "departure_time", "expected_departure", verdict.alias("verdict"),
+                F.coalesce("_ok", F.lit(False)).alias("answered"))
+    )
+
+
 def retry_candidates(metrics: DataFrame) -> DataFrame:
     """(trip, mode) pairs whose latest lookup has no usable distance."""
     latest = F.max_by(F.struct("ok", "error"), "requested_at")
@@ -222,6 +251,56 @@ def call_provider(
     return requests.repartition(partitions).mapInPandas(lookups, ATTEMPT_LOG_DDL)
 
 
+def replay_answers(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """Attempt-log rows for ``requests``, answered by the first logged lookup of each (trip, mode).
+
+    Stands in for a routing service when a campaign is repeated from its log.
+    A request the log never answered gets an error.
+    """
+    pair = ["trip_id", "mode"]
+    first = log.groupBy(*pair).agg(F.min_by(F.struct("requested_at", "response", "error"), "requested_at").alias("_first"))
+    return requests.select(*pair).join(first, pair, "left").select(
+        *pair,
+        F.coalesce("_first.requested_at", F.lit(AS_OF).cast("timestamp_ntz")).alias("requested_at"),
+        "_first.response",
+        F.when(F.col("_first").isNull(), "not in the log").otherwise(F.col("_first.error")).alias("error"),
+    )
+
+
+def campaign_report(batches: DataFrame, attempts: DataFrame, first_day: str, quota: int = 2500) -> DataFrame:
+    """Each daily run's trips, requests, faults per mode, trips with a distance and quota left.
+
+    ``batches`` gives the run of each trip, ``attempts`` the one logged
+    attempt per trip and mode; an attempt without an answer is a fault.
+    """
+    metrics = route_metrics(attempts).select("trip_id", "mode", "ok")
+    answered = attempts.where(F.col("response").isNotNull()).select("trip_id", "mode", F.lit(True).alias("_answered"))
+    outcome = metrics.join(answered, ["trip_id", "mode"], "left")
+    trips = batches.select("trip_id", "batch").join(
+        outcome.groupBy("trip_id").agg(
+            F.max("ok").alias("_stored"),
+            *[F.max(F.when(F.col("mode") == m, F.col("_answered"))).alias(f"_{m}") for m in TRAVEL_MODES],
+        ),
+        "trip_id",
+        "left",
+    )
+    runs = trips.groupBy(F.col("batch").alias("run")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        *[F.count_if(F.col(f"_{m}").isNull()).alias(f"{MODE_LABELS[m]}_faults") for m in TRAVEL_MODES],
+        F.count_if("_stored").alias("stored_trips"),
+    )
+    requests = F.col("trips") * len(TRAVEL_MODES)
+    return runs.select(
+        "run",
+        F.date_add(F.lit(first_day).cast("date"), F.col("run") - 1).alias("run_date"),
+        "trips",
+        requests.alias("requests"),
+        *[f"{MODE_LABELS[m]}_faults" for m in TRAVEL_MODES],
+        "stored_trips",
+        (quota - requests).alias("remaining_quota"),
+    )
+
+
 def merge_attempts(spark, store: str, log_rows: DataFrame, buckets: int = 64) -> DataFrame:
     """Fold new attempt-log rows into the attempt store and the per-(trip, mode) results.
 

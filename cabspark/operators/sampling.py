@@ -109,6 +109,18 @@ def combine_fleets(green: DataFrame, yellow: DataFrame) -> DataFrame:
     return part(green, "green", TIMESTAMP_12H).unionByName(part(yellow, "yellow", TIMESTAMP_ISO))
 
 
+def ride_times(green: DataFrame, yellow: DataFrame) -> DataFrame:
+    """Pickup and drop-off time of every sampled trip, each fleet in its own time format."""
+    def part(df: DataFrame, dropoff: str, fmt: str) -> DataFrame:
+        return df.select(
+            F.col("id").cast("bigint").alias("trip_id"),
+            parse_timestamp("pickup_datetime", fmt).alias("pickup_datetime"),
+            parse_timestamp(dropoff, fmt).alias("dropoff_datetime"),
+        )
+
+    return part(green, "Lpep_dropoff_datetime", TIMESTAMP_12H).unionByName(part(yellow, "dropoff_datetime", TIMESTAMP_ISO))
+
+
 def fleet_order(fleets: tuple[str, ...] = ("green", "yellow")):
     """Sort key putting fleets in the given order (green trips first)."""
     rank = F.when(F.col("fleet") == fleets[0], 0)

@@ -7,7 +7,7 @@ to one row per column or quantile.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -69,6 +69,41 @@ def lower_medians(df: DataFrame, columns: list[str], label: str = "charge") -> D
     return row.select("rows", F.explode(out).alias("m")).select(f"m.{label}", "rows", "m.median")
 
 
+def grouped_lower_medians(df: DataFrame, keys: list[str], columns: list[str], bin_width: float = 0.01) -> DataFrame:
+    """Rows (``trips``) and exact lower median of each column per group, for few groups of any size.
+
+    Values are first counted in bins of ``bin_width``, which finds the bin
+    that holds each group's median and its place there; only the values of
+    that bin are then ranked, so no task ever holds a whole group. ``keys``
+    must not be NULL; a column without values has a NULL median.
+    """
+    def values(frame: DataFrame, column: str) -> DataFrame:
+        return frame.where(F.col(column).isNotNull()).select(
+            *keys, F.col(column).alias("_value"), F.floor(F.col(column) / bin_width).alias("_bin")
+        )
+
+    out = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"))
+    for column in columns:
+        up_to = Window.partitionBy(*keys).orderBy("_bin")
+        median_bin = (
+            values(df, column).groupBy(*keys, "_bin").agg(F.count(F.lit(1)).alias("_rows"))
+            .withColumn("_until", F.sum("_rows").over(up_to))
+            .withColumn("_place", F.ceil(F.sum("_rows").over(Window.partitionBy(*keys)) / 2))
+            .where((F.col("_until") >= F.col("_place")) & (F.col("_until") - F.col("_rows") < F.col("_place")))
+            .select(*keys, "_bin", (F.col("_place") - F.col("_until") + F.col("_rows")).alias("_place"))
+        )
+        within = Window.partitionBy(*keys).orderBy("_value")
+        medians = (
+            values(df, column).join(median_bin, [*keys, "_bin"])
+            .groupBy(*keys, "_value", "_place").agg(F.count(F.lit(1)).alias("_rows"))
+            .withColumn("_until", F.sum("_rows").over(within))
+            .where(F.col("_until") >= F.col("_place"))
+            .groupBy(*keys).agg(F.min("_value").alias(column))
+        )
+        out = out.join(medians, keys, "left")
+    return out
+
+
 def quantile_table(df: DataFrame, columns: list[str], quantiles=(0.25, 0.5, 0.75), accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles of each column, one row per (column, q)."""
     qs = list(quantiles)

@@ -13,9 +13,11 @@ from cabspark.functions import (
     blank_to_null,
     cell_key,
     currency_amount,
+    elapsed_hours,
     parse_timestamp,
     text_to_decimal,
     text_to_double,
+    trim_white,
 )
 from cabspark.schema import MILES, MONEY, TRIP_COLUMNS, YELLOW_LAYOUTS
 
@@ -139,7 +141,7 @@ def union_trip_tables(*tables: DataFrame) -> DataFrame:
 def latest_versions(raw: DataFrame, key: str | list[str] = "trip_id", version: str = "source_file") -> DataFrame:
     """Keep one row per ``key``: the one with the greatest ``version``.
 
-    A hash aggregate with map-side partial aggregation, so a key repeated
+    An aggregation that combines before its shuffle, so a key repeated
     across many parts never gathers its copies into one task before being
     reduced. Rows that tie on the version must be identical.
     """
@@ -147,3 +149,51 @@ def latest_versions(raw: DataFrame, key: str | list[str] = "trip_id", version: s
     others = [c for c in raw.columns if c not in keys]
     winner = F.max_by(F.struct(*others), F.col(version)).alias("_row")
     return raw.groupBy(*keys).agg(winner).select(*keys, *[f"_row.{c}" for c in others]).select(raw.columns)
+
+
+def company_dimension(raw: DataFrame) -> DataFrame:
+    """One clean name per raw company text, with the number of its trips.
+
+    Texts name the same company when they are equal after trimming white
+    space and upper-casing. Its clean name is its trimmed text with the most
+    distinct trips, the first in text order among equals. Missing and blank
+    texts have no clean name.
+    """
+    name = trim_white("company")
+    spellings = (
+        raw.where(name != "")
+        .groupBy(name.alias("_text")).agg(F.count_distinct("trip_id").alias("_trips"))
+        .groupBy(F.upper("_text").alias("_key"))
+        .agg(F.min_by("_text", F.struct(-F.col("_trips"), "_text")).alias("clean_name"))
+    )
+    texts = raw.groupBy("company").agg(F.count_distinct("trip_id").alias("trips"))
+    return texts.join(spellings, F.upper(name) == F.col("_key"), "left").select("company", "clean_name", "trips")
+
+
+def late_row_report(trip_times: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows per source file, and how many precede its period and by how much they are late.
+
+    ``trip_times`` holds ``feed``, ``source_file`` and ``trip_time``;
+    ``files`` one row per landing with ``period_start`` and ``landed_at``, of
+    which the earliest counts. A landed file without a period holds
+    corrections: all its rows with a time are late. Files that never landed
+    have NULL figures. Rows are counted per time before the join, so a large
+    file's rows never meet in one task.
+    """
+    landed = files.groupBy("source_file").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.min_by("period_start", "landed_at").alias("period_start"),
+        F.lit(True).alias("known"),
+    )
+    times = trip_times.groupBy("feed", "source_file", "trip_time").agg(F.count(F.lit(1)).alias("rows"))
+    early = F.coalesce(F.col("trip_time") < F.col("period_start"), F.col("period_start").isNull())
+    late = F.col("known") & F.col("trip_time").isNotNull() & early
+    hours = F.when(late, elapsed_hours("trip_time", "landed_at"))
+    report = times.join(landed, "source_file", "left").groupBy("feed", "source_file").agg(
+        F.sum("rows").alias("trip_rows"),
+        F.sum(F.when(late, F.col("rows")).when(F.col("known"), 0)).alias("late_rows"),
+        F.sum(hours * F.col("rows")).alias("_hours"),
+        F.max(hours).alias("max_hours_late"),
+    )
+    mean = F.try_divide("_hours", "late_rows")
+    return report.select("feed", "source_file", "trip_rows", "late_rows", mean.alias("mean_hours_late"), "max_hours_late")

@@ -8,8 +8,9 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType,
 
 from cabspark.functions import text_to_decimal
 from cabspark.operators import costs, stats
-from cabspark.operators.trips import yellow_history
+from cabspark.operators.trips import union_trip_tables, yellow_history
 from cabspark.plans.common import chicago_trips, yellow_trips
+from cabspark.plans.trips import CHICAGO_TRIP_TABLE_SQL, YELLOW_TRIP_TABLE_SQL
 from cabspark.schema import CHARGE_COLUMNS, PER_MILE_COLUMNS
 from cabspark.session import work_path
 from cabspark.sources.feeds import read_feed
@@ -290,6 +291,45 @@ SELECT payment_type, count(*) AS trips, avg(tip / miles) AS mean_tip_per_mile,
 FROM t WHERE miles > 0 AND fare IS NOT NULL GROUP BY payment_type
 """
 
+# Per weekday and pickup hour: airport trips and fares per mile there and elsewhere.
+AIRPORT_SHARE_SQL = f"""
+WITH t AS (
+  SELECT *, coalesce(pickup_latitude BETWEEN 40.644 AND 40.646 AND pickup_longitude BETWEEN -73.783 AND -73.781, false)
+    OR coalesce(dropoff_latitude BETWEEN 40.644 AND 40.646 AND dropoff_longitude BETWEEN -73.783 AND -73.781, false) AS airport
+  FROM ({_YELLOW_COST_ROWS})
+)
+SELECT dayname(pickup_datetime) AS day_of_week, hour(pickup_datetime) AS hour, count(*) AS trips,
+  count(*) FILTER (WHERE airport) AS airport_trips,
+  CAST(count(*) FILTER (WHERE airport) AS DOUBLE) / count(*) AS airport_share,
+  avg(fare / NULLIF(miles, 0)) FILTER (WHERE airport) AS airport_fare_per_mile,
+  avg(fare / NULLIF(miles, 0)) FILTER (WHERE NOT airport) AS other_fare_per_mile
+FROM t GROUP BY 1, 2
+"""
+
+# Per city and whole-mile band of trip length: median fare and total per mile.
+CITY_COST_COMPARISON_SQL = f"""
+WITH t AS (
+  SELECT dataset, pickup_latitude, dropoff_latitude, trip_distance, fare_amount, total_amount FROM ({CHICAGO_TRIP_TABLE_SQL})
+  UNION ALL
+  SELECT dataset, pickup_latitude, dropoff_latitude, trip_distance, fare_amount, total_amount FROM ({YELLOW_TRIP_TABLE_SQL})
+)
+SELECT dataset, CAST(least(floor(trip_distance), 30) AS INTEGER) AS mile_band, count(*) AS trips,
+  quantile_disc(CAST(fare_amount AS DOUBLE) / CAST(trip_distance AS DOUBLE), 0.5) AS median_fare_per_mile,
+  quantile_disc(CAST(total_amount AS DOUBLE) / CAST(trip_distance AS DOUBLE), 0.5) AS median_total_per_mile
+FROM t WHERE pickup_latitude > 0 AND dropoff_latitude > 0 AND trip_distance > 0 AND fare_amount > 0
+GROUP BY 1, 2
+"""
+
+
+def airport_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of NYC trips from or to the airport by weekday and hour, with fares per mile."""
+    return costs.airport_share(yellow_trips(spark, data_dir))
+
+
+def city_cost_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a taxi mile costs in New York and Chicago at equal trip length."""
+    return costs.city_cost_comparison(union_trip_tables(yellow_trips(spark, data_dir), chicago_trips(spark, data_dir)))
+
 
 def company_per_mile_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chicago fare, tip and total per mile for each operator."""

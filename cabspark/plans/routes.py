@@ -9,6 +9,7 @@ from cabspark.operators import modes, routes, sampling
 from cabspark.operators.lineage import staged
 from cabspark.plans.sampling import (
     COMBINE_FLEETS_SQL,
+    QUOTA_BATCHES_SQL,
     VALID_ORDERED_SQL,
     combined_samples,
     ordered_valid_trips,
@@ -23,6 +24,8 @@ from cabspark.sources.jdbc import read_jdbc, write_jdbc
 RESULTS_TABLE = "travel_times"
 BACKUP_TABLE = "travel_times_backup"
 ATTEMPT_LOG_TABLE = "route_attempt_log"
+CAMPAIGN_LOG_TABLE = "campaign_attempt_log"
+CAMPAIGN_RESULTS_TABLE = "campaign_travel_times"
 DEFAULT_JDBC_URL = "jdbc:derby:memory:cabspark_trips;create=true"
 
 # Requests: four per valid trip, departures moved into the future (DuckDB SQL).
@@ -165,6 +168,66 @@ SELECT trip_id,
 FROM ({TRAVEL_TIMES_WIDE_SQL}) WHERE driving_duration > 0
 """
 
+# Each daily run of the campaign, answered by the first logged lookup of each pair.
+ENRICHMENT_CAMPAIGN_SQL = f"""
+WITH b AS ({QUOTA_BATCHES_SQL}), m AS ({ROUTE_METRICS_SQL}),
+f AS (
+  SELECT r.trip_id, r.mode, r.response IS NOT NULL AS answered, m.ok
+  FROM (SELECT * FROM route_responses QUALIFY row_number() OVER (PARTITION BY trip_id, mode ORDER BY requested_at) = 1) r
+  JOIN m USING (trip_id, mode, requested_at)
+), t AS (
+  SELECT b.batch, b.trip_id, coalesce(bool_or(ok), false) AS stored,
+    coalesce(bool_or(answered) FILTER (WHERE mode = 'driving'), false) AS driving,
+    coalesce(bool_or(answered) FILTER (WHERE mode = 'transit'), false) AS transit,
+    coalesce(bool_or(answered) FILTER (WHERE mode = 'bicycling'), false) AS cycling,
+    coalesce(bool_or(answered) FILTER (WHERE mode = 'walking'), false) AS walking
+  FROM b LEFT JOIN f USING (trip_id) GROUP BY b.batch, b.trip_id
+)
+SELECT batch AS run, DATE '2017-03-01' + (batch - 1) AS run_date, count(*) AS trips, 4 * count(*) AS requests,
+  count(*) FILTER (WHERE NOT driving) AS driving_faults, count(*) FILTER (WHERE NOT transit) AS transit_faults,
+  count(*) FILTER (WHERE NOT cycling) AS cycling_faults, count(*) FILTER (WHERE NOT walking) AS walking_faults,
+  count(*) FILTER (WHERE stored) AS stored_trips, 2500 - 4 * count(*) AS remaining_quota
+FROM t GROUP BY batch
+"""
+
+# Whether each logged request asked for its trip's projected departure.
+DEPARTURE_CHECK_SQL = f"""
+WITH q AS (
+  SELECT * FROM lookup_requests QUALIFY row_number() OVER (PARTITION BY trip_id, mode, requested_at) = 1
+), e AS (
+  SELECT q.*, CASE WHEN mode = 'transit' THEN pickup_datetime + to_weeks(CAST(floor(
+      trunc((epoch_us(requested_at) - epoch_us(pickup_datetime)) / 86400000000.0) / 7) + 2 AS INTEGER))
+    ELSE pickup_datetime + to_weeks(156) END AS expected_departure
+  FROM q LEFT JOIN ({COMBINE_FLEETS_SQL}) c USING (trip_id)
+)
+SELECT e.trip_id, e.mode, e.requested_at, departure_time, expected_departure,
+  CASE WHEN departure_time IS NULL OR expected_departure IS NULL THEN 'unknown'
+    WHEN departure_time = expected_departure THEN 'exact'
+    WHEN dayofweek(departure_time) = dayofweek(expected_departure)
+      AND CAST(departure_time AS TIME) = CAST(expected_departure AS TIME) THEN 'comparable'
+    ELSE 'wrong' END AS verdict,
+  coalesce(m.ok, false) AS answered
+FROM e LEFT JOIN ({ROUTE_METRICS_SQL}) m USING (trip_id, mode, requested_at)
+"""
+
+# Per pickup hour and mode: looked-up journeys against the real taxi ride.
+TAXI_TIME_COMPARISON_SQL = f"""
+WITH r AS (
+  SELECT id AS trip_id, try_strptime(pickup_datetime, '%m/%d/%Y %I:%M:%S %p') AS p,
+    try_strptime(Lpep_dropoff_datetime, '%m/%d/%Y %I:%M:%S %p') AS d FROM green_sample
+  UNION ALL
+  SELECT id, try_strptime(pickup_datetime, '%Y-%m-%d %H:%M:%S'), try_strptime(dropoff_datetime, '%Y-%m-%d %H:%M:%S') FROM yellow_sample
+), w AS (
+  UNPIVOT (SELECT trip_id, driving_duration AS driving, transit_duration AS transit, cycling_duration AS cycling,
+    walking_duration AS walking FROM ({TRAVEL_TIMES_WIDE_SQL}))
+  ON driving, transit, cycling, walking INTO NAME mode VALUE duration
+)
+SELECT hour(p) AS hour, mode, count(*) AS trips, count(*) FILTER (WHERE duration < epoch(d) - epoch(p)) AS faster_trips,
+  count(*) FILTER (WHERE duration < epoch(d) - epoch(p)) / count(*) AS faster_share,
+  avg(duration - (epoch(d) - epoch(p))) / 60 AS mean_extra_minutes
+FROM w JOIN r USING (trip_id) WHERE d > p GROUP BY 1, 2
+"""
+
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, data_dir, "route_responses")
@@ -255,6 +318,49 @@ def run_enrichment_day(
     return {"requests_sent": sent, "quota_left": max(0, quota - sent)}
 
 
+def enrichment_campaign(spark: SparkSession, data_dir: str, runs: int | None = None) -> DataFrame:
+    """The daily lookup runs needed until no sampled trip is pending, answered from the lookup log.
+
+    Each valid trip belongs to the daily run that the quota gives it. Requests
+    not yet in the campaign's own attempt log are answered and appended in
+    one step, for the next ``runs`` days or all; as the log decides what is
+    left, a stopped campaign resumes where it was and a finished one sends
+    nothing. Trips with a distance go to the campaign's travel-time table.
+    Both tables belong to one data folder.
+    """
+    log_table = f"{CAMPAIGN_LOG_TABLE}_{feed_key(data_dir)}"
+    results_table = f"{CAMPAIGN_RESULTS_TABLE}_{feed_key(data_dir)}"
+    define_table(spark, log_table, routes.ATTEMPT_LOG_DDL)
+    define_table(spark, results_table, routes.RESULTS_DDL)
+    ordered = ordered_valid_trips(spark, data_dir)
+    batches = sampling.quota_batches(ordered)
+    logged = spark.table(log_table).select("trip_id", "mode")
+    due = batches
+    if runs is not None:
+        started = batches.join(logged, "trip_id", "left_semi").agg(F.max("batch")).first()[0] or 0
+        due = batches.where(F.col("batch") <= started + runs)
+    trips = ordered.join(due.select("trip_id"), "trip_id", "left_semi")
+    requests = routes.route_requests(trips).join(logged, ["trip_id", "mode"], "left_anti")
+    attempts = routes.replay_answers(requests, _log(spark, data_dir))
+    attempts.select(spark.table(log_table).columns).write.mode("append").insertInto(log_table)
+    attempts = spark.table(log_table)
+    save_table(routes.travel_times_wide(ordered, routes.route_metrics(attempts)), results_table)
+    done = batches.join(attempts, "trip_id", "left_semi")
+    return routes.campaign_report(done, attempts, routes.AS_OF[:10])
+
+
+def departure_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each logged lookup asked for its trip's projected departure, and was answered."""
+    requests = read_feed(spark, data_dir, "lookup_requests")
+    return routes.departure_check(requests, combined_samples(spark, data_dir), _metrics(spark, data_dir))
+
+
+def taxi_time_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real taxi rides against looked-up journeys by driving, transit, cycling and walking, per pickup hour."""
+    rides = sampling.ride_times(read_feed(spark, data_dir, "green_sample"), read_feed(spark, data_dir, "yellow_sample"))
+    return modes.taxi_time_comparison(wide_results(spark, data_dir), rides)
+
+
 def retry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """(trip, mode) pairs whose latest lookup failed or held no distance."""
     return routes.retry_candidates(_metrics(spark, data_dir))

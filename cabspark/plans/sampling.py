@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabspark.operators import sampling
+from cabspark.operators import sampling, stats
 from cabspark.plans.common import chicago_trips, yellow_trips
 from cabspark.sources.catalog import save_table
 from cabspark.sources.feeds import read_feed
@@ -63,6 +63,24 @@ QUOTA_BATCHES_SQL = f"""
 SELECT trip_id, position, CAST(floor((position - 1) / 625) + 1 AS INTEGER) AS batch FROM ({VALID_ORDERED_SQL})
 """
 
+SUMMARY_COLUMNS = [
+    "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude", "passenger_count",
+    "trip_distance", "fare_amount", "tip_amount", "total_amount",
+]
+
+
+def _summary_sql(source: str, table: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"""SELECT '{source}' AS source, '{c}' AS column_name, count(x) AS count, avg(x) AS mean,
+  CASE WHEN count(x) > 1 THEN stddev_samp(x) END AS stddev, min(x) AS min, max(x) AS max
+FROM (SELECT CAST(TRY_CAST({c} AS {'INTEGER' if c == 'passenger_count' else 'FLOAT'}) AS DOUBLE) AS x FROM {table})"""
+        for c in SUMMARY_COLUMNS
+    )
+
+
+# Count, mean, spread and range of the sample columns in the feed and in the stored sample.
+SAMPLE_SUMMARY_SQL = _summary_sql("feed", "yellow_2015") + "\nUNION ALL\n" + _summary_sql("sample", "yellow_sample")
+
 
 def _allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.sample_allocation(
@@ -89,6 +107,19 @@ def bernoulli_sample(spark: SparkSession, data_dir: str, seed: int = 100) -> Dat
     return save_table(sample, YELLOW_HANDOVER_TABLE)
 
 
+def sample_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of the sample columns over the whole yellow-cab feed and over its stored sample."""
+    sources = {
+        "feed": sampling.sample_projection(read_feed(spark, data_dir, "yellow_2015")),
+        "sample": read_feed(spark, data_dir, "yellow_sample"),
+    }
+    feed, sample = (
+        stats.describe_columns(rows, SUMMARY_COLUMNS).select(F.lit(name).alias("source"), "*")
+        for name, rows in sources.items()
+    )
+    return feed.unionByName(sample)
+
+
 def stratified_sample(spark: SparkSession, data_dir: str, seed: int = 100) -> DataFrame:
     """NYC yellow and Chicago trips sampled together, each stratum to its target."""
     cols = [

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabspark.functions import TIMESTAMP_12H, TIMESTAMP_ISO, parse_timestamp
+from cabspark.operators.costs import cleaning_stage_counts
+from cabspark.operators.trips import company_dimension as company_dimension_of
 from cabspark.operators.trips import (
     CHICAGO_DATASET,
     YELLOW_DATASET,
+    late_row_report,
     latest_versions,
     normalize_chicago,
     union_trip_tables,
@@ -29,6 +33,8 @@ from cabspark.sources.merge import merge_latest
 
 YELLOW_HISTORY_TABLE = "yellow_trip_history"
 CHICAGO_UPSERT_TABLE = "chicago_trip_current"
+COMPANY_TABLE = "chicago_company"
+DATASETS = (YELLOW_DATASET, CHICAGO_DATASET)
 
 # The typed Chicago trip table from the raw feed, in DuckDB SQL.
 CHICAGO_TRIP_TABLE_SQL = r"""
@@ -113,12 +119,13 @@ WITH t AS (
   SELECT dataset, trip_distance, pickup_latitude, dropoff_latitude, fare_amount FROM ({YELLOW_TRIP_TABLE_SQL})
 ), c AS (
   SELECT dataset,
-    count(*) AS all_rows,
+    count(t.dataset) AS all_rows,
     count(*) FILTER (WHERE trip_distance > 0) AS positive_distance,
     count(*) FILTER (WHERE pickup_latitude > 0 AND dropoff_latitude > 0) AS positive_latitudes,
     count(*) FILTER (WHERE pickup_latitude > 0 AND dropoff_latitude > 0
                      AND CAST(fare_amount AS DOUBLE) / NULLIF(CAST(trip_distance AS DOUBLE), 0) > 0) AS per_mile_extract
-  FROM t GROUP BY dataset
+  FROM (SELECT unnest(['NYC Yellow Taxi', 'Chicago Taxis']) AS dataset, true AS named) n FULL JOIN t USING (dataset)
+  GROUP BY dataset
 )
 SELECT dataset, 'all' AS stage, all_rows AS rows FROM c
 UNION ALL SELECT dataset, 'positive_distance', positive_distance FROM c
@@ -126,6 +133,41 @@ UNION ALL SELECT dataset, 'positive_latitudes', positive_latitudes FROM c
 UNION ALL SELECT dataset, 'per_mile_extract', per_mile_extract FROM c
 """
 
+# One clean name per raw company text, with its distinct trips.
+COMPANY_DIMENSION_SQL = r"""
+WITH t AS (
+  SELECT company, trip_id, regexp_replace(company, '^\s+|\s+$', '', 'g') AS text FROM chicago_trips
+), s AS (
+  SELECT text, count(DISTINCT trip_id) AS n FROM t WHERE text <> '' GROUP BY text
+), c AS (
+  SELECT upper(text) AS name_key, text AS clean_name FROM s
+  QUALIFY row_number() OVER (PARTITION BY upper(text) ORDER BY n DESC, text) = 1
+)
+SELECT company, any_value(clean_name) AS clean_name, count(DISTINCT trip_id) AS trips
+FROM t LEFT JOIN c ON upper(t.text) = c.name_key GROUP BY company
+"""
+
+# Per trip file: rows, rows from before its period, and hours until they landed.
+LATE_ROWS_SQL = """
+WITH t AS (
+  SELECT 'chicago' AS feed, source_file, CAST(try_strptime(trip_start_timestamp, '%m/%d/%Y %I:%M:%S %p') AS TIMESTAMP) AS trip_time
+  FROM chicago_trips
+  UNION ALL
+  SELECT 'nyc_yellow', source_file, CAST(try_strptime(tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) FROM yellow_2016
+), f AS (
+  SELECT * FROM feed_files QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY landed_at) = 1
+), r AS (
+  SELECT t.feed, t.source_file, f.source_file IS NOT NULL AS known,
+    trip_time IS NOT NULL AND (f.period_start IS NULL OR trip_time < f.period_start) AS late,
+    (epoch_us(landed_at) - epoch_us(trip_time)) / 3600000000.0 AS hours
+  FROM t LEFT JOIN f USING (source_file)
+)
+SELECT feed, source_file, count(*) AS trip_rows,
+  CASE WHEN bool_and(known) THEN count(*) FILTER (WHERE late) END AS late_rows,
+  avg(hours) FILTER (WHERE known AND late) AS mean_hours_late, max(hours) FILTER (WHERE known AND late) AS max_hours_late
+FROM r GROUP BY feed, source_file
+"""
+
 
 def chicago_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw Chicago feed into the typed trip table and save it."""
@@ -168,10 +210,24 @@ def chicago_trip_versions(raw: DataFrame) -> DataFrame:
 
 def cleaning_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per city before and after each cleaning filter, in one pass."""
-    from cabspark.operators.costs import cleaning_stage_counts
-
     both = union_trip_tables(yellow_trips(spark, data_dir), chicago_trips(spark, data_dir))
-    return cleaning_stage_counts(both)
+    return cleaning_stage_counts(both, DATASETS)
+
+
+def company_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean name for every raw spelling of a Chicago company, saved as a lookup table."""
+    return save_table(company_dimension_of(read_feed(spark, data_dir, "chicago_trips")), COMPANY_TABLE)
+
+
+def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trip file: rows from before its period, and the hours until they landed."""
+    chicago = read_feed(spark, data_dir, "chicago_trips").select(
+        F.lit("chicago").alias("feed"), "source_file", parse_timestamp("trip_start_timestamp", TIMESTAMP_12H).alias("trip_time")
+    )
+    yellow = read_feed(spark, data_dir, "yellow_2016").select(
+        F.lit("nyc_yellow").alias("feed"), "source_file", parse_timestamp("tpep_pickup_datetime", TIMESTAMP_ISO).alias("trip_time")
+    )
+    return late_row_report(chicago.unionByName(yellow), read_feed(spark, data_dir, "feed_files"))
 
 
 def first_trips(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -182,6 +238,3 @@ def first_trips(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
         for c in ("pickup_datetime", "dropoff_datetime", "src", "dst", "trip_distance", "total_amount")
     ]
     return trips.orderBy(*order).limit(n)
-
-
-DATASETS = (YELLOW_DATASET, CHICAGO_DATASET)

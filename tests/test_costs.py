@@ -20,6 +20,8 @@ EXACT = [
     (costs.company_per_mile_costs, costs.COMPANY_PER_MILE_COSTS_SQL),
     (costs.yearly_per_mile_costs, costs.YEARLY_PER_MILE_COSTS_SQL),
     (costs.tips_by_payment, costs.TIPS_BY_PAYMENT_SQL),
+    (costs.airport_share, costs.AIRPORT_SHARE_SQL),
+    (costs.city_cost_comparison, costs.CITY_COST_COMPARISON_SQL),
 ]
 
 
@@ -108,3 +110,15 @@ def test_per_mile_costs_and_first_trips_match_sql_without_ids(spark, odd):
         f"{c} ASC NULLS LAST" for c in order.split(", ")
     ) + " LIMIT 20"
     assert_same_rows(spark_rows(first_trips(spark, odd).select(cols)), duck_rows(first_sql, odd, cols))
+
+
+def test_grouped_medians_with_ties_gaps_and_negative_values(spark):
+    rows = [("a", v) for v in (-3.0, 0.004, 0.004, 0.001, 9.0, None)] + [("b", 2.0), ("b", 1.0), ("c", None)]
+    out = stats.grouped_lower_medians(spark.createDataFrame(rows, "k string, v double"), ["k"], ["v"])
+    assert {r.k: (r.trips, r.v) for r in out.collect()} == {"a": (6, 0.004), "b": (2, 1.0), "c": (1, None)}
+
+
+def test_cleaning_counts_name_an_empty_dataset(spark, odd):
+    trips = yellow_trips(spark, odd)
+    out = cost_ops.cleaning_stage_counts(trips, ("NYC Yellow Taxi", "Chicago Taxis")).collect()
+    assert len(out) == 8 and {r.rows for r in out if r.dataset == "Chicago Taxis"} == {0}

@@ -24,6 +24,8 @@ SQL_JOBS = [
     (routes.tables_export, routes.TABLES_EXPORT_SQL),
     (routes.mode_time_summary, routes.MODE_TIME_SUMMARY_SQL),
     (routes.mode_time_ratios, routes.MODE_TIME_RATIOS_SQL),
+    (routes.departure_check, routes.DEPARTURE_CHECK_SQL),
+    (routes.taxi_time_comparison, routes.TAXI_TIME_COMPARISON_SQL),
 ]
 
 
@@ -103,3 +105,33 @@ def test_duration_model_beats_the_mean_on_held_out_trips(spark, odd):
         F.count(F.lit(1)).alias("n"),
     ).first()
     assert errors.n > 20 and errors.model < errors.baseline
+
+
+def test_campaign_resumes_after_a_stop_and_then_sends_nothing(spark, scratch):
+    # Made-up samples and answers: 1,300 trips need three daily runs.
+    time = F.lit("2015-01-08 23:15:29")
+    trips = spark.range(1, 1301).select("id", time.alias("pickup_datetime"), time.alias("dropoff_datetime"), *[
+        F.lit(1.5).cast("float").alias(c) for c in (
+            "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude",
+            "trip_distance", "fare_amount", "tip_amount", "total_amount")
+    ], F.lit(1).alias("passenger_count"))
+    answer = json.dumps({"rows": [{"elements": [{"distance": {"value": 1000}, "duration": {"value": 60}}]}]})
+    log = spark.range(1, 1001).select(
+        F.col("id").alias("trip_id"), F.lit("driving").alias("mode"), F.lit("2017-03-01").cast("timestamp_ntz").alias("requested_at"),
+        F.lit(answer).alias("response"), F.lit(None).cast("string").alias("error"))
+    trips.write.parquet(f"{scratch}/yellow_sample.parquet")
+    trips.limit(0).write.parquet(f"{scratch}/green_sample.parquet")
+    log.write.parquet(f"{scratch}/route_responses.parquet")
+    assert [r.run for r in routes.enrichment_campaign(spark, scratch, runs=1).collect()] == [1]
+    rest = sorted(routes.enrichment_campaign(spark, scratch).collect())
+    assert [(r.run, r.trips, r.driving_faults, r.walking_faults, r.stored_trips, r.remaining_quota) for r in rest] == [
+        (1, 625, 0, 625, 625, 0), (2, 625, 250, 625, 375, 0), (3, 50, 50, 50, 0, 2300)]
+    sent = [t.name for t in spark.catalog.listTables() if t.name.startswith(routes.CAMPAIGN_LOG_TABLE)]
+    before = {name: spark.table(name).count() for name in sent}
+    assert 5200 in before.values()
+    assert sorted(routes.enrichment_campaign(spark, scratch).collect()) == rest
+    assert {name: spark.table(name).count() for name in sent} == before
+
+
+def test_campaign_matches_sql(spark, odd):
+    check_against_sql(spark, routes.enrichment_campaign, routes.ENRICHMENT_CAMPAIGN_SQL, odd)

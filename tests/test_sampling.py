@@ -30,7 +30,8 @@ def test_allocation_hand_worked(spark):
     (sampling_jobs.combine_fleets, sampling_jobs.COMBINE_FLEETS_SQL),
     (sampling_jobs.sequential_ids, sampling_jobs.SEQUENTIAL_IDS_SQL),
     (sampling_jobs.quota_batches, sampling_jobs.QUOTA_BATCHES_SQL),
-], ids=["allocation", "combine", "ids", "batches"])
+    (sampling_jobs.sample_summary, sampling_jobs.SAMPLE_SUMMARY_SQL),
+], ids=["allocation", "combine", "ids", "batches", "summary"])
 def test_sampling_jobs_match_sql(spark, odd, job, sql):
     check_against_sql(spark, job, sql, odd)
 
@@ -75,3 +76,25 @@ def test_bernoulli_job_is_a_sub_multiset(spark, odd):
     sample = sampling_jobs.bernoulli_sample(spark, odd)
     full = sampling.sample_projection(spark.read.parquet(f"{odd}/yellow_2015.parquet"))
     assert sample.exceptAll(full).count() == 0
+
+
+def test_sampling_jobs_keep_a_small_share_of_large_feeds(spark, odd, scratch):
+    # The odd feeds repeated, so that each holds several times its target.
+    for name, copies in (("yellow_2015", 12), ("chicago_trips", 3)):
+        feed = spark.read.parquet(f"{odd}/{name}.parquet")
+        feed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("_copy").write.parquet(f"{scratch}/{name}.parquet")
+    for name in ("fleet_volumes", "city_population"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    targets = {r.stratum: r.target for r in sampling_jobs.sample_allocation(spark, scratch).collect()}
+    raw = spark.read.parquet(f"{scratch}/yellow_2015.parquet")
+    n = raw.count()
+    assert targets["nyc_yellow"] / n < 0.5
+    sample = sampling_jobs.bernoulli_sample(spark, scratch)
+    assert _within(n, targets["nyc_yellow"] / n, sample.count())
+    assert sample.exceptAll(sampling.sample_projection(raw)).count() == 0
+    strata = sampling_jobs.stratified_sample(spark, scratch)
+    got = {r.stratum: r["count"] for r in strata.groupBy("stratum").count().collect()}
+    sizes = {"nyc_yellow": n, "chicago_taxi": spark.read.parquet(f"{scratch}/chicago_trips.parquet").count()}
+    for stratum, size in sizes.items():
+        assert targets[stratum] / size < 0.5
+        assert _within(size, targets[stratum] / size, got[stratum])

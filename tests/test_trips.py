@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cabspark.operators import mileage
 from cabspark.plans import mileage as mileage_jobs
 from cabspark.plans import trips
+from cabspark.plans import validation as validation_jobs
 from tests.helpers import assert_same_rows, check_against_sql, duck_rows, spark_rows
 
 
@@ -111,3 +112,33 @@ def test_distinct_taxis_per_day_within_tolerance(spark, odd):
         trips_n, taxis = est[r.d]
         assert trips_n == r.n
         assert abs(taxis - r.k) <= max(0.05 * r.k, 0.5) and (taxis == 0) == (r.k == 0)
+
+
+REPORTS = [
+    (mileage_jobs.taxi_shift_sessions, mileage_jobs.TAXI_SHIFT_SESSIONS_SQL),
+    (mileage_jobs.fleet_electrification, mileage_jobs.FLEET_ELECTRIFICATION_SQL),
+    (trips.company_dimension, trips.COMPANY_DIMENSION_SQL),
+    (trips.late_rows, trips.LATE_ROWS_SQL),
+    (validation_jobs.yellow_history_validation, validation_jobs.YELLOW_HISTORY_VALIDATION_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", REPORTS, ids=[j.__name__ for j, _ in REPORTS])
+def test_reports_match_sql(spark, odd, job, sql):
+    check_against_sql(spark, job, sql, odd)
+
+
+def test_shifts_split_only_above_four_idle_hours(spark):
+    # The long trip keeps its shift open although a short one ended earlier.
+    rows = [("a", "00:00", "06:00", 1.0), ("b", "00:30", "00:40", 1.0), ("c", "10:00", "09:00", None), ("d", "14:01", None, 2.0)]
+    day = "2015-03-08 "
+    trips_of_a_taxi = spark.createDataFrame(
+        [(i, "t", day + p, day + d if d else None, m) for i, p, d, m in rows],
+        "trip_id string, taxi_id string, p string, d string, trip_distance double",
+    ).select(
+        "trip_id", "taxi_id", F.col("p").cast("timestamp_ntz").alias("pickup_datetime"),
+        F.col("d").cast("timestamp_ntz").alias("dropoff_datetime"), F.col("trip_distance").cast("decimal(14,3)").alias("trip_distance"),
+        *[F.lit(41.9).alias(f"{end}_{c}") for end in ("pickup", "dropoff") for c in ("latitude", "longitude")],
+    )
+    out = mileage.taxi_shift_sessions(mileage.miles_between_fares(trips_of_a_taxi)).orderBy("shift_start").collect()
+    assert [(r.trips, r.shift_hours, float(r.fare_miles)) for r in out] == [(3, 10.0, 2.0), (1, 0.0, 2.0)]
