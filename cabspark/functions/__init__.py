@@ -5,8 +5,9 @@ Spark's native functions, so they stay inside whole-stage code generation.
 """
 
 from cabspark.functions.calendar import (
-    calendar_parts,
     elapsed_hours,
+    elapsed_micros,
+    hour_start,
     legacy_speed_index,
     shift_near,
     shift_weeks,
@@ -30,12 +31,13 @@ __all__ = [
     "TIMESTAMP_12H",
     "TIMESTAMP_ISO",
     "blank_to_null",
-    "calendar_parts",
     "cell_key",
     "currency_amount",
     "elapsed_hours",
+    "elapsed_micros",
     "format_point",
     "haversine_miles",
+    "hour_start",
     "is_number",
     "legacy_speed_index",
     "parse_timestamp",

@@ -10,17 +10,10 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def calendar_parts(ts: Column | str, prefix: str = "") -> dict[str, Column]:
-    """Year, day of year, month, day of month, hour and minute of a timestamp."""
+def hour_start(ts: Column | str) -> Column:
+    """The full hour of a local time, whatever the session's time zone and its clock changes."""
     ts = _col(ts)
-    return {
-        f"{prefix}year": F.year(ts),
-        f"{prefix}day_of_year": F.dayofyear(ts),
-        f"{prefix}month": F.month(ts),
-        f"{prefix}day_of_month": F.dayofmonth(ts),
-        f"{prefix}hour": F.hour(ts),
-        f"{prefix}minute": F.minute(ts),
-    }
+    return ts - F.make_dt_interval(mins=F.minute(ts), secs=F.extract(F.lit("SECOND"), ts))
 
 
 def weekday_name(ts: Column | str) -> Column:
@@ -28,9 +21,19 @@ def weekday_name(ts: Column | str) -> Column:
     return F.date_format(_col(ts), "EEEE")
 
 
+def elapsed_micros(start: Column | str, end: Column | str) -> Column:
+    """Microseconds between two local times.
+
+    Subtracting them keeps the session's time zone out of it, which
+    ``timestamp_diff`` would use where clocks skip an hour.
+    """
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
 def elapsed_hours(start: Column | str, end: Column | str) -> Column:
-    """Hours between two timestamps, with microsecond resolution."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(3_600_000_000.0)
+    """Hours between two local times, with microsecond resolution."""
+    return elapsed_micros(start, end) / F.lit(3_600_000_000.0)
 
 
 def legacy_speed_index(pickup: Column | str, dropoff: Column | str, miles: Column | str) -> Column:
@@ -58,5 +61,5 @@ def shift_near(ts: Column | str, as_of: Column | str = "2017-03-01 00:00:00") ->
     """
     ts = _col(ts)
     anchor = F.lit(as_of).cast("timestamp_ntz")
-    weeks = F.floor(F.timestamp_diff("DAY", ts, anchor) / F.lit(7)) + 2
+    weeks = F.floor((anchor - ts).cast("interval day").cast("int") / F.lit(7)) + 2
     return F.timestamp_add("WEEK", weeks.cast("int"), ts)

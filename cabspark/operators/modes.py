@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabspark.functions import haversine_miles
+from cabspark.functions import elapsed_micros, haversine_miles
 from cabspark.operators.routes import MODE_LABELS
 from cabspark.schema import TRAVEL_MODES
 
@@ -114,7 +114,7 @@ def taxi_time_comparison(wide: DataFrame, rides: DataFrame) -> DataFrame:
     ``rides`` gives each trip's pickup and drop-off times; trips that lack
     one of them, or whose ride takes no time, are left out.
     """
-    taxi = F.timestamp_diff("SECOND", "pickup_datetime", "dropoff_datetime")
+    taxi = elapsed_micros("pickup_datetime", "dropoff_datetime") / 1_000_000
     timed = rides.select("trip_id", F.hour("pickup_datetime").alias("hour"), taxi.alias("taxi_s")).where("taxi_s > 0")
     compared = (
         _long_form(wide).where(F.col("duration").isNotNull()).join(timed, "trip_id")

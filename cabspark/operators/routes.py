@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabspark.functions import format_point, shift_near, shift_weeks
+from cabspark.functions import elapsed_micros, format_point, shift_near, shift_weeks
 from cabspark.schema import TRAVEL_MODES
 
 AS_OF = "2017-03-01 00:00:00"
@@ -118,7 +118,7 @@ def departure_check(requests: DataFrame, trips: DataFrame, metrics: DataFrame) -
     expected = F.when(F.col("mode") == "transit", shift_near("pickup_datetime", F.col("requested_at"))).otherwise(
         shift_weeks("pickup_datetime", 156)
     )
-    apart = F.timestamp_diff("MICROSECOND", "expected_departure", "departure_time")
+    apart = elapsed_micros("expected_departure", "departure_time")
     verdict = (
         F.when(apart.isNull(), "unknown")
         .when(apart == 0, "exact")

@@ -1,4 +1,8 @@
-"""Streaming jobs over feeds kept as Parquet: yellow-cab rows and the lookup log."""
+"""Streaming jobs over feeds kept as Parquet: yellow-cab rows and the lookup log.
+
+Each job keeps its table and its progress in a folder that belongs to the data
+folder, so a repeated call goes on after the rows it has seen.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabspark.operators.trips import normalize_yellow
 from cabspark.schema import YELLOW_RAW_SCHEMA
-from cabspark.session import work_path
+from cabspark.session import feed_key, work_path
 from cabspark.sources.feeds import read_feed
 from cabspark.streaming import jobs
 
@@ -32,7 +36,7 @@ def _feed_stream(spark: SparkSession, data_dir: str, name: str, schema=None) ->
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow-cab trips and miles per pickup hour, kept current from a stream of rows."""
-    run = work_path(spark, "streams", "hourly_demand", unique=True)
+    run = work_path(spark, "streams", "hourly_demand", feed_key(data_dir))
     raw = _feed_stream(spark, data_dir, "yellow_2015", YELLOW_RAW_SCHEMA)
     query = jobs.hourly_demand_stream(
         spark, normalize_yellow(raw, id_prefix=None), f"{run}/table", f"{run}/checkpoint", once=True
@@ -43,7 +47,7 @@ def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_route_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-(trip, mode) results table folded from the lookup log read as a stream."""
-    run = work_path(spark, "streams", "route_attempts", unique=True)
+    run = work_path(spark, "streams", "route_attempts", feed_key(data_dir))
     log = _feed_stream(spark, data_dir, "route_responses")
     query = jobs.route_attempts_stream(spark, log, f"{run}/store", f"{run}/checkpoint", once=True)
     query.awaitTermination()

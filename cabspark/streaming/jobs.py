@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cabspark.functions import hour_start
 from cabspark.operators import mileage, routes
 from cabspark.operators.trips import normalize_chicago
 from cabspark.schema import CHICAGO_RAW_SCHEMA
@@ -135,11 +136,6 @@ def daily_mileage_stream(
         return _start(writer, checkpoint, once)
 
 
-def _hour_start(column: str) -> Column:
-    """The full hour of a local time, whatever the session's time zone and its clock changes."""
-    return F.col(column) - F.make_dt_interval(mins=F.minute(column), secs=F.expr(f"extract(SECOND FROM {column})"))
-
-
 def hourly_demand_stream(
     spark: SparkSession,
     trips: DataFrame,
@@ -155,7 +151,7 @@ def hourly_demand_stream(
     """
     hourly = (
         trips.where(F.col("pickup_datetime").isNotNull())
-        .groupBy(_hour_start("pickup_datetime").alias("hour_start"))
+        .groupBy(hour_start("pickup_datetime").alias("hour_start"))
         .agg(
             F.count(F.lit(1)).alias("trips"),
             F.coalesce(F.sum("trip_distance"), F.lit(0).cast("decimal(24,3)")).alias("miles"),

@@ -2,13 +2,13 @@
 
 from pyspark.sql import functions as F
 
-from cabspark.plans.mileage import DAILY_MILEAGE_SQL
+from cabspark.plans.mileage import DAILY_MILEAGE_SQL, TAXI_SHIFT_SESSIONS_SQL, taxi_shift_sessions
 from cabspark.plans.routes import ROUTE_ATTEMPT_MERGE_SQL
 from cabspark.plans.streams import STREAM_HOURLY_DEMAND_SQL, stream_hourly_demand, stream_route_attempts
 from cabspark.plans.trips import CHICAGO_TRIP_TABLE_SQL, CHICAGO_TRIP_UPSERT_SQL
 from cabspark.schema import TRIP_COLUMNS
 from cabspark.streaming import jobs
-from tests.helpers import assert_same_rows, duck_rows, spark_rows
+from tests.helpers import assert_same_rows, check_against_sql, duck_rows, spark_rows
 
 
 def _land(spark, data_dir, landing, parts):
@@ -48,6 +48,20 @@ def test_upsert_with_newest_part_first(spark, odd, scratch):
 def test_hourly_demand_stream_matches_sql(spark, odd):
     got = stream_hourly_demand(spark, odd)
     assert_same_rows(spark_rows(got), duck_rows(STREAM_HOURLY_DEMAND_SQL, odd, got.columns))
+    # A second call finds nothing new and keeps the counts.
+    assert_same_rows(spark_rows(stream_hourly_demand(spark, odd)), spark_rows(got))
+
+
+def test_hours_and_shifts_ignore_the_session_time_zone(spark, odd, sf001):
+    # New York's clocks skip 2015-03-08 02:00-03:00; local times of the feeds must not move.
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = stream_hourly_demand(spark, sf001)
+        assert_same_rows(spark_rows(got), duck_rows(STREAM_HOURLY_DEMAND_SQL, sf001, got.columns))
+        check_against_sql(spark, taxi_shift_sessions, TAXI_SHIFT_SESSIONS_SQL, odd)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
 
 
 def test_daily_mileage_stream_counts_late_parts(spark, odd, scratch):
