@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabspark.llm.components import connected_components
-from cabspark.llm.words import read_corpus, schema_with, texts
+from cabspark.llm.words import read_corpus, schema_with, texts, unused_name
 from cabspark.operators.lineage import cut_lineage
 
 #: Lower-casing of A-Z only, and the ASCII white space that separates words.
@@ -215,6 +215,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    """Keep one row of each near-duplicate group: the one with the smallest id, rows without id last.
+
+    Rows are told apart by id and text, so different texts that share an id,
+    or have none, all stay unless they are near copies.
+    """
+    row = unused_name(docs, "row")
+    keyed = docs.withColumn(row, F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text")))
+    groups = near_duplicates(keyed.select(F.col(row).alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(row)).distinct()
+    return keyed.join(kept, row, "left_semi").dropDuplicates([row]).drop(row)

@@ -56,6 +56,15 @@ def test_fingerprint_groups_equal_brute_force(spark, bucket_limit):
     assert sorted(r.doc_id for r in kept) == sorted(set(wanted.values()))
 
 
+def test_rows_with_missing_or_shared_ids_stay_unless_near_copies(spark):
+    rng = random.Random(5)
+    a, b, c, d, e = (prose(rng, 200) for _ in range(5))
+    rows = [(None, a), (None, b), (7, c), (7, d), (7, d), (None, c), (9, e), (None, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in simhash.keep_one_per_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(None, a), (None, b), (7, c), (7, d), (9, e)], key=str)
+
+
 def test_ring_keys_cover_all_small_distances():
     rng = random.Random(4)
     masks = simhash.ring_keys(4)
