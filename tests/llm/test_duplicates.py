@@ -99,9 +99,23 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert left[2].split() == texts[2].split()[:90] + texts[2].split()[160:]
 
 
+def test_passages_need_one_document_that_holds_them(spark):
+    rng = random.Random(12)
+    phrases = [prose(rng, 12) for _ in range(5)]
+    shared = " ".join(phrases)
+    texts = [f"{prose(rng, 40)} {p} {prose(rng, 40)}" for p in phrases]
+    texts += [" ".join(f"{p} {prose(rng, 3)}" for p in phrases)]  # stock phrases of many documents, but no copy
+    texts += [f"{prose(rng, 30)} {shared} {prose(rng, 30)}", f"{prose(rng, 20)} {shared} {prose(rng, 9)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = passages.repeated_passages(docs.where("doc_id != 5")).collect()
+    assert [(r.doc_id, r.start, r.end, r.other_id) for r in found] == [(7, 20, 80, 6)]
+    assert passages.repeated_passages(docs.where("doc_id < 6")).count() == 0
+
+
 def test_chains_keep_order_in_both_documents():
     x, y = np.array([0, 10, 20, 30, 40]), np.array([100, 110, 5, 120, 130])
     assert sorted(c.tolist() for c in passages.chain_matches(x, y)) == [[0, 1, 3, 4], [2]]
+    assert all(len(c) == 1 for c in passages.chain_matches(np.array([7, 7]), np.array([40, 9])))
     assert [c.tolist() for c in passages.chain_matches(np.array([0, 10, 500]), np.array([0, 10, 500]))] == [[0, 1], [2]]
 
 
