@@ -112,6 +112,17 @@ def test_passages_need_one_document_that_holds_them(spark):
     assert passages.repeated_passages(docs.where("doc_id < 6")).count() == 0
 
 
+def test_passages_grow_over_edits_and_repeated_words(spark):
+    rng = random.Random(13)
+    words = prose(rng, 60).split()
+    edited = [w if i not in (8, 51) else "edited" for i, w in enumerate(words)]
+    rows = " ".join(["0 0 1 0 2"] * 200)
+    texts = [" ".join(words), f"{prose(rng, 30)} {' '.join(edited)} {prose(rng, 30)}", f"{prose(rng, 30)} {rows}", f"{rows} {prose(rng, 30)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.start, r.end, r.other_id) for r in passages.repeated_passages(docs).collect()}
+    assert found == {1: (30, 90, 0), 3: (0, 1000, 2)}
+
+
 def test_chains_keep_order_in_both_documents():
     x, y = np.array([0, 10, 20, 30, 40]), np.array([100, 110, 5, 120, 130])
     assert sorted(c.tolist() for c in passages.chain_matches(x, y)) == [[0, 1, 3, 4], [2]]
