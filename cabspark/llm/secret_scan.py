@@ -27,6 +27,12 @@ KINDS = {
     "random": "[A-Za-z0-9+/_-]{20,}",
 }
 
+#: Long strings that are plainly names: words of one case, perhaps numbered, joined by signs or capitals; or signs alone.
+NAME = (
+    r"^(?:[+/_-]*(?:(?:[A-Z]?[a-z]{1,15}|[A-Z]{1,15})[0-9]{0,4}|[0-9]{1,4})(?:[+/_-]+(?:(?:[A-Z]?[a-z]{1,15}|[A-Z]{1,15})[0-9]{0,4}|[0-9]{1,4}))+[+/_-]*"
+    r"|[A-Za-z][a-z]{2,14}(?:[A-Z][a-z]{2,14})+|[+/_-]+)$"
+)
+
 #: A string is reported when it is this many times likelier to be random than an identifier.
 LEAST_ODDS = 1e6
 
@@ -81,13 +87,14 @@ def pair_codes(value: Column) -> Column:
 def train_pair_models(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of all character pairs, from ``value`` labelled ``secret`` or not.
 
-    Each model is the chance of a character after another. Of every pair's
+    Each model is the chance of a character after another. A string counts
+    once, however many documents hold it. Of every pair's
     count one is taken off, so a string that is alone of its kind does not
     vouch for itself, and the chance of the second character anywhere fills
     in. Without samples a model is uniform. The result is a table of fixed
     size.
     """
-    counts = samples.select("secret", F.explode(pair_codes(F.col("value"))).alias("pair")).groupBy("secret", "pair").count()
+    counts = samples.distinct().select("secret", F.explode(pair_codes(F.col("value"))).alias("pair")).groupBy("secret", "pair").count()
     seen = {(secret, pair): n for secret, pair, n in counts.where("secret is not null").collect()}
     letters = [c for c in range(CODES) if chr(c).isalnum() or chr(c) in "+/_-"]
     chances = []
@@ -105,9 +112,12 @@ def train_pair_models(samples: DataFrame) -> list[float]:
 
 
 def labelled_strings(scanned: DataFrame) -> DataFrame:
-    """Labelled samples from a scanned corpus: values in known forms are secrets, other long strings are not."""
+    """Labelled samples from a scanned corpus: values in known forms are secrets, plain names are not.
+
+    All other long strings are left out, as they are still to be judged.
+    """
     secrets = F.transform("known", lambda s: F.struct(secret_value(s).alias("value"), F.lit(True).alias("secret")))
-    others = F.transform("long_strings", lambda s: F.struct(s["value"].alias("value"), F.lit(False).alias("secret")))
+    others = F.transform(F.filter("long_strings", lambda s: s["value"].rlike(NAME)), lambda s: F.struct(s["value"].alias("value"), F.lit(False).alias("secret")))
     return scanned.select(F.explode(F.concat(secrets, others)).alias("sample")).select("sample.*")
 
 
@@ -130,7 +140,7 @@ def span_text(spans: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``known`` and ``secrets``; the models learn from all long strings of the same documents.
+    """``docs`` with ``known`` and ``secrets``; the models learn from known forms and plain names in the same documents.
 
     Null and empty texts have no spans.
     """

@@ -81,6 +81,20 @@ def test_random_strings_are_told_from_names(spark):
     assert all(len(found[i].secrets) == 1 for i in range(200))
 
 
+def test_random_strings_in_many_copies_are_reported(spark):
+    rng = random.Random(10)
+    signs = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    # All tokens are made up for the test.
+    made_up = lambda: "".join(rng.choice(signs) for _ in range(32))
+    name = lambda: "_".join(prose(rng, 8).split())
+    copied = made_up()
+    rows = [(i, f"{name()} password={made_up()} {'-' * 40}") for i in range(200)]
+    rows += [(i, f"see {copied} and {name()}") for i in range(200, 500)] + [(i, f"see {made_up()} and {name()}") for i in range(500, 900)]
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(len(r.secrets) == 1 for r in found)
+    assert all((r.secrets[0].start, r.secrets[0].end) == (4, 36) for r in found if r.doc_id >= 200)
+
+
 def test_vector_search_recall_ties_and_unusable_rows(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 16)).astype(np.float32)
