@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -24,11 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cabspark.llm.words import SIGNS, SPACED_PART, WHITE_SPACE, Memo, byte_symbols, read_corpus, schema_with, texts, tokenizer_file
+from cabspark.llm.words import SIGNS, SPACED_PART, WHITE_SPACE, Memo, byte_symbols, keep_for_tasks, read_corpus, schema_with, texts, tokenizer_file
 
-#: Words whose prefixes are cut into pieces like the words themselves: no
-#: white space but one leading space, and no apostrophe (of a contraction).
-PLAIN = re.compile(f" ?[^{WHITE_SPACE}']+")
+#: Every white space character, as tokenizers see it.
+SPACES = "".join(c for c in map(chr, range(0x3001)) if re.match(f"[{WHITE_SPACE}]", c))
+
+#: Contractions that are one piece only when complete; until then the apostrophe stands alone.
+CONTRACTIONS = ("'re", "'ve", "'ll")
 
 
 class PrefixCounter:
@@ -65,10 +66,15 @@ class PrefixCounter:
         return b"".join(found)
 
     def _word_steps(self, word: str) -> bytes:
-        if not PLAIN.fullmatch(word):
-            # Its prefixes may be cut into other pieces than the word: count each on its own.
-            counts = [0, *(_total(self._joined(word[:end])) for end in range(1, len(word) + 1))]
-            return _steps(counts)
+        text = word.lstrip(SPACES)
+        blank = word[:len(word) - len(text)]
+        if not text:
+            return self.pieces[blank]
+        if blank not in ("", " "):
+            # White space is one piece until a word follows; then its last character starts anew.
+            before, rest = self.pieces[blank], self._joined(blank[-1] + text)
+            change = _total(self.pieces[blank[:-1]]) + _total(rest[:2]) - _total(before)
+            return before + np.int8(change).tobytes() + rest[2:]
         body = word.rstrip(SIGNS)
         if body[body[:1] == " ":].isalpha():
             # The usual case: letters, then perhaps punctuation.
@@ -92,6 +98,8 @@ class PrefixCounter:
                     counts.append(counts[start] + 1)
                     last.append(token + 1)
                     break
+        if piece in CONTRACTIONS:
+            counts[2] = counts[1] + _total(self.pieces[piece[1]])
         if len(symbols) > len(piece):
             # Keep the counts at the ends of characters.
             counts = [0, *(counts[end] for end in accumulate(len(c.encode()) for c in piece))]
@@ -114,12 +122,6 @@ def _total(steps: bytes) -> int:
     return int(np.frombuffer(steps, np.int8).sum(dtype=np.int64))
 
 
-@lru_cache(2)
-def prefix_counter(path: str) -> PrefixCounter:
-    """The counter of a tokenizer file, kept with its word memo for a worker's further tasks."""
-    return PrefixCounter(path)
-
-
 def add_prefix_steps(docs: DataFrame, path: str) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_tokens`` and ``prefix_steps`` (see the module) of every whole text.
 
@@ -127,7 +129,7 @@ def add_prefix_steps(docs: DataFrame, path: str) -> DataFrame:
     """
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = prefix_counter(path)
+        counter = keep_for_tasks(PrefixCounter, path)
         for batch in batches:
             steps = [counter.steps(t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(

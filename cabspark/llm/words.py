@@ -33,13 +33,15 @@ SPACED_PART = re.compile(
 
 
 class Memo(dict):
-    """Results of ``compute`` for the first ``limit`` different words.
+    """Results of ``compute`` for the first ``limit`` different words of up to ``LONGEST`` characters.
 
     Frequent words come early in any stretch of text, so a full memo still
-    answers most lookups; further words are computed each time, which keeps
-    a worker's memory bounded.
+    answers most lookups; further and longer words are computed each time,
+    which keeps a worker's memory bounded.
     """
 
+    LONGEST = 100
+
     def __init__(self, compute: Callable, limit: int = 400_000):
         super().__init__()
         self.compute = compute
@@ -47,11 +49,25 @@ class Memo(dict):
 
     def __missing__(self, word):
         value = self.compute(word)
-        if len(self) < self.limit:
+        if len(self) < self.limit and (isinstance(word, int) or len(word) <= self.LONGEST):
             self[word] = value
         return value
 
 
+_kept: dict = {}
+
+
+def keep_for_tasks(build: Callable, *key):
+    """``build(*key)``, kept for a worker's further tasks until they ask for something else.
+
+    Workers serve one job after another; what they remember of earlier ones is let go.
+    """
+    if (build, key) not in _kept:
+        _kept.clear()
+        _kept[build, key] = build(*key)
+    return _kept[build, key]
+
+
 def byte_symbols() -> dict[int, str]:
     """How byte-level tokenizers write each byte: printable ones as themselves, the others as characters from 256 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}

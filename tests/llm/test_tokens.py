@@ -14,7 +14,7 @@ from cabspark.llm.words import tokenizer_file
 ODD = [
     None, "", "  ", "a  b", "a \n b", "don't we'll  'real", "x" * 300, "   " * 50 + "a", "é é ñ 中文字 ok", "foo<|endoftext|>bar",
     " <|endoftext|><|endoftext|>  b", "a  <|endoftext|>", "a\x1cb.\x1c.c", "　 x y", "-" * 200, "'s's 's", "1234 56'7", "  'sx",
-    "İ. a", "abc.́x", "x_y_z._", "a²b½.c", "..a..b", "same text", "same text",
+    "İ. a", "abc.́x", "we're they've 'l 'll're", "x''re'v", "\n\n\t'll", "x_y_z._", "a²b½.c", "..a..b", "same text", "same text",
 ]
 
 
@@ -32,6 +32,13 @@ def test_prefix_counts_equal_the_tokenizer_at_every_prefix():
         assert counts == [len(tokenizer.encode(text[:end], add_special_tokens=False).ids) for end in range(1, len(text) + 1)], text
 
 
+def test_very_long_unbroken_texts_are_counted_in_one_pass():
+    path = tokenizer_file("byte_bpe_50k.json")
+    counter, tokenizer = token_counts.PrefixCounter(path), Tokenizer.from_file(path)
+    for text in (" " * 300_000 + "a", "\n" * 200_000, "if(a[i]!='x'){b+='it''s';we'll()}" * 10_000):
+        assert np.frombuffer(counter.steps(text), np.int8).sum(dtype=int) == len(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
 def test_prefix_steps_answer_truncation_and_budget(docs):
     path = tokenizer_file("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
