@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +28,8 @@ KINDS = {
     "random": "[A-Za-z0-9+/_-]{20,}",
 }
 
-#: Long strings that are plainly names: words of one case, perhaps numbered, joined by signs or capitals; or signs alone.
-NAME = (
-    r"^(?:[+/_-]*(?:(?:[A-Z]?[a-z]{1,15}|[A-Z]{1,15})[0-9]{0,4}|[0-9]{1,4})(?:[+/_-]+(?:(?:[A-Z]?[a-z]{1,15}|[A-Z]{1,15})[0-9]{0,4}|[0-9]{1,4}))+[+/_-]*"
-    r"|[A-Za-z][a-z]{2,14}(?:[A-Z][a-z]{2,14})+|[+/_-]+)$"
-)
+#: Between signs, plain names have words of one case, perhaps numbered; without signs, capitals start their words.
+SIGNS, NAME_PART, CAPITAL_PART = "[+/_-]+", "^(?:(?:[A-Z]?[a-z]{1,15}|[A-Z]{1,15})[0-9]{0,4}|[0-9]{1,4})$", "^[A-Za-z][a-z]{2,14}$"
 
 #: A string is reported when it is this many times likelier to be random than an identifier.
 LEAST_ODDS = 1e6
@@ -45,19 +43,60 @@ CODES = 128
 SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each place of an array, all values up to there combined.
+
+    Every step combines stretches twice as long as the step before, so even
+    an array of many thousand values takes few steps.
+    """
+    steps = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int")), lambda i: F.pow(F.lit(2), i).cast("int"))
+
+    def widen(sums: Column, step: Column) -> Column:
+        return F.transform(sums, lambda v, i: F.when(i >= step, combine(v, F.get(sums, i - step))).otherwise(v))
+
+    return F.aggregate(steps, values, widen)
+
+
 def matches(text: Column, kind: str) -> Column:
     """Spans of all matches of a kind from left to right, in code points with the end excluded."""
     marked = F.regexp_replace(F.translate(text, MARK, MARK_IN_TEXT), KINDS[kind], f"{MARK}$0{MARK}")
-    number = list(KINDS).index(kind)
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.array().cast(SPAN).alias("spans"))
+    number = F.lit(list(KINDS).index(kind)).alias("kind")
+
+    def spans(parts: Column) -> Column:
+        ends = running(F.transform(parts, F.length), lambda a, b: a + b)
+        every = F.zip_with(parts, ends, lambda part, end: F.struct((end - F.length(part)).alias("start"), number, end.alias("end"), part.alias("value")))
+        return F.filter(every, lambda span, i: i % 2 == 1)
 
-    def step(state: Column, part: Column) -> Column:
-        end = state["at"] + F.length(part)
-        span = F.struct(state["at"].alias("start"), F.lit(number).alias("kind"), end.alias("end"), part.alias("value"))
-        spans = F.when(state["inside"], F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), (~state["inside"]).alias("inside"), spans.cast(SPAN).alias("spans"))
+    # Most texts have no match of a kind, and one part.
+    found = bound(F.split(marked, MARK), lambda parts: F.when(F.size(parts) > 1, spans(parts)))
+    return F.coalesce(found, F.array()).cast(SPAN)
 
-    return F.aggregate(F.split(marked, MARK), start, step, lambda state: state["spans"])
+
+def apart_from(spans: Column, known: Column) -> Column:
+    """The ``spans`` (of the last kind) that overlap none of the ``known`` ones."""
+    last = len(KINDS) - 1
+
+    def free(every: Column) -> Column:
+        reached = running(F.transform(every, lambda s: F.when(s["kind"] < last, s["end"]).otherwise(0)), F.greatest)
+        backwards = F.transform(F.reverse(every), lambda s: F.when(s["kind"] < last, s["start"]).otherwise((1 << 31) - 1))
+        following = F.reverse(running(backwards, F.least))
+        limits = F.arrays_zip(every.alias("span"), reached.alias("reached"), following.alias("following"))
+        good = F.filter(limits, lambda x: (x["span"]["kind"] == last) & (x["reached"] <= x["span"]["start"]) & (x["following"] >= x["span"]["end"]))
+        return F.transform(good, lambda x: x["span"])
+
+    return bound(F.array_sort(F.concat(spans, known)), free)
+
+
+def plain_name(value: Column) -> Column:
+    """Whether a long string is plainly a name: words joined by signs or capitals, or signs alone."""
+    parts = F.filter(F.split(value, SIGNS), lambda part: part != "")
+    joined = bound(parts, lambda p: (F.size(p) != 1) & F.forall(p, lambda part: part.rlike(NAME_PART)))
+    return joined | bound(F.split(value, "(?=[A-Z])"), lambda p: (F.size(p) > 1) & F.forall(p, lambda part: part.rlike(CAPITAL_PART)))
 
 
 def secret_value(span: Column) -> Column:
@@ -70,10 +109,7 @@ def add_known_spans(docs: DataFrame) -> DataFrame:
     found = docs.withColumns({f"_{kind}": matches(F.coalesce("text", F.lit("")), kind) for kind in KINDS})
     assigned = F.filter("_assign", lambda s: F.length(secret_value(s)) >= 8)
     found = found.withColumn("known", F.array_sort(F.concat(assigned, "_access", "_hex")))
-    # One value array for both uses keeps Spark from working out the spans anew for each string.
-    apart = F.when(F.size("known") == 0, F.col("_random")).otherwise(
-        F.filter("_random", lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    )
+    apart = F.when(F.size("known") == 0, F.col("_random")).otherwise(apart_from(F.col("_random"), F.col("known")))
     return found.withColumn("long_strings", apart).drop(*[f"_{kind}" for kind in KINDS])
 
 
@@ -117,7 +153,7 @@ def labelled_strings(scanned: DataFrame) -> DataFrame:
     All other long strings are left out, as they are still to be judged.
     """
     secrets = F.transform("known", lambda s: F.struct(secret_value(s).alias("value"), F.lit(True).alias("secret")))
-    others = F.transform(F.filter("long_strings", lambda s: s["value"].rlike(NAME)), lambda s: F.struct(s["value"].alias("value"), F.lit(False).alias("secret")))
+    others = F.transform(F.filter("long_strings", lambda s: plain_name(s["value"])), lambda s: F.struct(s["value"].alias("value"), F.lit(False).alias("secret")))
     return scanned.select(F.explode(F.concat(secrets, others)).alias("sample")).select("sample.*")
 
 
@@ -142,7 +178,7 @@ def span_text(spans: Column) -> Column:
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with ``known`` and ``secrets``; the models learn from known forms and plain names in the same documents.
 
-    Null and empty texts have no spans.
+    Null and empty texts have no spans. Columns of ``docs`` with these names, or ``long_strings``, are replaced.
     """
     return add_secret_spans(docs, train_pair_models(labelled_strings(add_known_spans(docs))))
 
@@ -163,16 +199,21 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Replace every secret in the texts by ``[secret]``; all documents stay, with their columns."""
     whole = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("document"), "text")
     found = find_secrets(whole)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def cut(state: Column, span: Column) -> Column:
-        gap = F.substring("text", state["at"] + 1, span["start"] - state["at"])
-        # A span that overlaps the one before it belongs to the same replacement.
-        parts = F.when(span["start"] >= state["at"], F.concat(state["parts"], F.array(gap, F.lit("[secret]")))).otherwise(state["parts"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
-
-    clean = F.aggregate(
-        "secrets", start, cut, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring("text", s["at"] + 1, F.length("text")))
-    )
+    def without(spans: Column, letters: Column, reached: Column) -> Column:
+        def piece(span: Column, i: Column) -> Column:
+            before = F.coalesce(F.get(reached, i - 1), F.lit(0))
+            # A span that overlaps those before it belongs to the same replacement.
+            gap = F.slice(letters, before + 1, F.greatest(span["start"] - before, F.lit(0)))
+            return F.when(span["start"] >= before, F.concat(F.array_join(gap, ""), F.lit("[secret]"))).otherwise("")
+
+        rest = F.slice(letters, F.element_at(reached, -1) + 1, F.size(letters))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), F.array_join(rest, ""))
+
+    clean = bound(F.col("secrets"), lambda spans: bound(
+        F.split("text", ""), lambda letters: bound(
+            running(F.transform(spans, lambda s: s["end"]), F.greatest), lambda reached: without(spans, letters, reached)
+        )
+    ))
     cleaned = found.select("document.*", F.when(F.size("secrets") > 0, clean).alias((name := unused_name(docs, "clean_text"))))
     return cleaned.select(with_text(docs, F.col(name), F.col(name).isNotNull()))

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cabspark.llm import license_scan, permutation_index, quality, secret_scan
 from tests.llm.test_duplicates import prose
@@ -70,6 +71,26 @@ def test_known_secrets_equal_python_patterns(spark):
     assert clean[4].text == "[secret] [secret]" and clean[5].text is None and clean[2].text == "TOKEN=short"
 
 
+def test_names_are_told_by_their_parts(spark):
+    names = {
+        "some_long_name_of_a_thing": True, "SomeLongNameOfThings": False, "SomeLongNameForThings": True, "v1/release-2024/notes_12": True, "-" * 40: True,
+        "abcdefghijklmnopqrstuvwxyz": False, "aB3dE5gH7jK9mN1pQ3sT": False, "part_" * 200_000: True, "Word" * 200_000: True, "a1b2" * 200_000: False,
+    }
+    rows = spark.createDataFrame(list(names.items()), "value string, wanted boolean")
+    assert [r.value[:30] for r in rows.where(secret_scan.plain_name(F.col("value")) != F.col("wanted")).collect()] == []
+
+
+def test_texts_with_very_many_matches(spark):
+    # Made-up credentials, each a long string as well, next to a name that is none.
+    text = "token=abcdefgh12abcdefgh12 and_a_name é " * 50_000
+    docs = spark.createDataFrame([(1, text), (2, "ab_" * 300_000)], "doc_id long, text string")
+    found = {r.doc_id: r for r in secret_scan.find_secrets(docs).collect()}
+    size = len(text) // 50_000
+    assert [(s.start, s.end) for s in found[1].secrets] == [(i * size, i * size + 26) for i in range(50_000)] and not found[2].secrets
+    clean = {r.doc_id: r.text for r in secret_scan.redact_secrets(spark, docs, "").collect()}
+    assert clean == {1: "[secret] and_a_name é " * 50_000, 2: "ab_" * 300_000}
+
+
 def test_random_strings_are_told_from_names(spark):
     rng = random.Random(9)
     signs = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
@@ -95,6 +116,13 @@ def test_random_strings_in_many_copies_are_reported(spark):
     assert all((r.secrets[0].start, r.secrets[0].end) == (4, 36) for r in found if r.doc_id >= 200)
 
 
+def test_vector_search_without_usable_vectors(spark, scratch):
+    rows = [(1, None), (20, [0.0, 0.0]), (40, [float("nan"), 1.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
+    found = permutation_index.nearest_vectors(spark, scratch)
+    assert found.columns == ["query_id", "rank", "vec_id", "score"] and not found.collect()
+
+
 def test_vector_search_recall_ties_and_unusable_rows(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 16)).astype(np.float32)
