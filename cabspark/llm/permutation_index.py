@@ -37,6 +37,8 @@ def usable(vectors: DataFrame) -> DataFrame:
 def choose_pivots(vectors: DataFrame, pivots: int = 128) -> np.ndarray:
     """Up to ``pivots`` different vectors (at most 255), from a sample of four times as many rows by a hash of the id."""
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(4 * pivots).collect()
+    if not rows:
+        return np.zeros((0, 0))
     size = Counter(len(r.embedding) for r in rows).most_common(1)
     found = {tuple(r.embedding): None for r in rows if len(r.embedding) == size[0][0]}
     return np.array(list(found)[:pivots], np.float64)
@@ -137,9 +139,11 @@ def search_index(index: DataFrame, queries: DataFrame, pivots: np.ndarray, block
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty nearest vectors of every twentieth embedding, searched among all others."""
+    """The twenty nearest vectors of every twentieth embedding, searched among all others; no rows without usable vectors."""
     vectors = usable(read_corpus(spark, data_dir, "embeddings"))
     pivots = choose_pivots(vectors)
+    if not len(pivots):
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     blocks = math.ceil(vectors.count() / BLOCK)
     index = cut_lineage(build_index(vectors, pivots, blocks), "permutations")
     return search_index(index, vectors.where("vec_id % 20 = 0"), pivots, blocks)
