@@ -158,3 +158,14 @@ def test_duplicate_operators_take_empty_tables(spark):
     assert simhash.near_duplicates(none).count() == 0
     assert passages.repeated_passages(none).count() == 0
     assert order_minhash.with_next_document(none)[0].count() == 0
+
+
+def test_passages_are_cut_from_rows_with_shared_or_missing_ids(spark):
+    rng = random.Random(12)
+    shared = prose(rng, 80)
+    clean = [prose(rng, 150) for _ in range(3)]
+    rows = [(1, clean[0]), (1, f"{prose(rng, 20)} {shared} {prose(rng, 20)}"), (1, shared), (None, clean[1]), (None, f"{clean[2]} {shared}"), (None, None), (2, "")]
+    kept = [r.text for r in passages.cut_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()]
+    assert set(clean[:2]) < set(kept) and None in kept and "" in kept
+    assert any(t and clean[2] in t for t in kept)
+    assert sum(shared[20:-20] in (t or "") for t in kept) == 1
