@@ -36,7 +36,7 @@ LEVELS = (1, 2, 3, 5, 9)
 BITS, HASHES = 16, 2
 
 #: Documents in a block, terms of them together, and items searched at a time, about.
-BLOCK_DOCUMENTS, BLOCK_TERMS, ITEMS = 1024, 1 << 20, 1000
+BLOCK_DOCUMENTS, BLOCK_TERMS, ITEMS = 256, 1 << 18, 1000
 
 INDEX = "n_docs int, width long, doc_ids binary, lengths binary, slices binary, starts binary, terms binary, counts binary"
 
