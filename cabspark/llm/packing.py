@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -23,13 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cabspark.llm.words import SIGNS, WORD, Memo, byte_symbols, read_corpus, schema_with, texts, tokenizer_file
+from cabspark.llm.words import SIGNS, WORD, Memo, byte_symbols, keep_for_tasks, read_corpus, schema_with, texts, tokenizer_file
 
 #: BM25 constants: how soon repeats of a term stop counting, and how much length matters.
 SATURATION, LENGTH_SHARE = 1.2, 0.75
 
 
-@lru_cache(2)
 def word_tokens(path: str) -> Memo:
     """Token ids (little-endian unsigned 32-bit) by word, for a byte-level tokenizer that drops white space."""
     tokenizer = Tokenizer.from_file(path)
@@ -117,7 +115,7 @@ def pack_shard(documents: list[np.ndarray], window: int, filled: int) -> Iterato
 
 
 def pack_documents(
-    docs: DataFrame, path: str, window: int = 2048, end_id: int = 1, shard_documents: int = 2000, shard_tokens: int = 4_000_000
+    docs: DataFrame, path: str, window: int = 2048, end_id: int = 1, shard_documents: int = 2000, shard_tokens: int = 1_500_000
 ) -> DataFrame:
     """Pack every document, followed by ``end_id``, into windows of ``window`` tokens.
 
@@ -130,7 +128,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_tokens(path)
+        known = keep_for_tasks(word_tokens, path)
         end = np.array([end_id], "<u4").tobytes()
         sequence, filled = TaskContext.get().partitionId() << 33, 0
         names, held = [], []

@@ -14,7 +14,6 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from operator import eq
 
 import numpy as np
@@ -22,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabspark.llm.words import WORD, Memo, held_out, read_corpus, schema_with, texts, unused_name
+from cabspark.llm.words import WORD, Memo, held_out, keep_for_tasks, read_corpus, schema_with, texts, unused_name
 
 #: A document whose chance of being good is lower than this is rejected.
 KEEP_FROM = 0.3
@@ -104,9 +103,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
     return [(text, label) for _, text, label in sorted(rows)]
 
 
-@lru_cache(1)
 def word_weights(vectors: bytes) -> Memo:
-    """A word's share in the log-odds of its document, for a trained model's numbers; kept for a worker's further tasks."""
+    """A word's share in the log-odds of its document, for a trained model's numbers."""
     weights = np.frombuffer(vectors, np.float32).tolist()
 
     def weight(word: str) -> float:
@@ -126,7 +124,7 @@ def score_quality(docs: DataFrame, model: tuple[np.ndarray, float], name: str =
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, bias = shared.value
-        known = word_weights(vectors)
+        known = keep_for_tasks(word_weights, vectors)
         for batch in batches:
             scores = []
             for text in batch.column("text"):
