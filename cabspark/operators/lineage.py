@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from cabspark.session import work_path
+from cabspark.session import remove_folder, work_path
 
 
 def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
@@ -35,6 +35,4 @@ def staged(df: DataFrame, label: str = "stage") -> Iterator[DataFrame]:
     try:
         yield spark.read.parquet(path)
     finally:
-        context = spark.sparkContext
-        folder = context._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+        remove_folder(spark, path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabspark.functions import trim_white
@@ -53,6 +53,15 @@ def category_shares(counts: DataFrame, column: str = "vehicle_type") -> DataFram
     return with_percent(counts, "records", total).select(column, "records", "percent", "percent_label")
 
 
+def _moment(column: str) -> F.Column:
+    """When a record was made, then its category: the greatest is a licence's latest record."""
+    date = F.coalesce(F.try_to_timestamp(F.col("last_date_updated"), F.lit("MM/dd/yyyy")),
+                      F.lit("0001-01-01 00:00:00").cast("timestamp"))
+    parts = F.split(trim_white("last_time_updated"), ":")
+    minutes = F.coalesce(parts.getItem(0).try_cast("int") * 60 + parts.getItem(1).try_cast("int"), F.lit(-1))
+    return F.struct(date.alias("d"), minutes.alias("m"), category(column).alias("c"))
+
+
 def latest_per_vehicle(registry: DataFrame, key: str = "license_number", column: str = "vehicle_type") -> DataFrame:
     """Each licence's category from its most recent record.
 
@@ -60,13 +69,7 @@ def latest_per_vehicle(registry: DataFrame, key: str = "license_number", column:
     earliest); ties go to the greatest category. A partial aggregate, so a
     licence with many updates is reduced map-side.
     """
-    date = F.coalesce(F.try_to_timestamp(F.col("last_date_updated"), F.lit("MM/dd/yyyy")),
-                      F.lit("0001-01-01 00:00:00").cast("timestamp"))
-    parts = F.split(trim_white("last_time_updated"), ":")
-    minutes = F.coalesce(parts.getItem(0).try_cast("int") * 60 + parts.getItem(1).try_cast("int"), F.lit(-1))
-    cat = category(column)
-    moment = F.struct(date.alias("d"), minutes.alias("m"), cat.alias("c"))
-    return registry.groupBy(key).agg(F.max_by(cat, moment).alias(column))
+    return registry.groupBy(key).agg(F.max_by(category(column), _moment(column)).alias(column))
 
 
 def shares_by_vehicle(registry: DataFrame, key: str = "license_number", column: str = "vehicle_type") -> DataFrame:
@@ -75,3 +78,32 @@ def shares_by_vehicle(registry: DataFrame, key: str = "license_number", column:
     counts = latest.groupBy(column).agg(F.count(F.lit(1)).alias("vehicles"))
     total = latest.agg(F.count(F.lit(1))).scalar()
     return with_percent(counts, "vehicles", total, label=False).select(column, "vehicles", "percent")
+
+
+def monthly_history(registry: DataFrame, key: str = "license_number", column: str = "vehicle_type") -> DataFrame:
+    """Each month's vehicles per category, their share, and how many switched into it since the month before.
+
+    A licence counts from its first record on, in the category of its latest
+    record up to the month's end. Only changes are counted per licence; their
+    running sums over the few months and categories give the mix.
+    """
+    month = F.trunc(F.try_to_timestamp(F.col("last_date_updated"), F.lit("MM/dd/yyyy")).cast("date"), "month")
+    monthly = registry.where(month.isNotNull()).groupBy(key, month.alias("month")).agg(F.max_by(category(column), _moment(column)).alias("now"))
+    earlier = F.lag("now").over(Window.partitionBy(key).orderBy("month"))
+    moves = monthly.withColumn("before", earlier).where("before is null or before != now")
+    joined = F.struct(F.col("now").alias(column), F.lit(1).alias("change"), F.col("before").isNotNull().cast("int").alias("switched"))
+    left = F.struct(F.col("before").alias(column), F.lit(-1).alias("change"), F.lit(0).alias("switched"))
+    changes = (
+        moves.select("month", F.explode(F.array(joined, left)).alias("move")).where(F.col(f"move.{column}").isNotNull())
+        .groupBy("month", f"move.{column}").agg(F.sum("move.change").alias("change"), F.sum("move.switched").alias("switched_in"))
+    )
+    # Months without any change still belong to the history.
+    ends = monthly.agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    months = F.sequence(ends.select("first").scalar(), ends.select("last").scalar(), F.expr("interval 1 month"))
+    grid = changes.select(column).distinct().select(column, F.explode(months).alias("month"))
+    so_far = Window.partitionBy(column).orderBy("month")
+    counts = grid.join(changes, ["month", column], "left").select(
+        "month", column, F.sum(F.coalesce("change", F.lit(0))).over(so_far).alias("vehicles"), F.coalesce("switched_in", F.lit(0)).alias("switched_in")
+    )
+    totals = counts.withColumn("_total", F.sum("vehicles").over(Window.partitionBy("month"))).where("vehicles > 0")
+    return with_percent(totals, "vehicles", F.col("_total"), label=False).select("month", column, "vehicles", "percent", "switched_in")

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabspark.functions import elapsed_micros, format_point, shift_near, shift_weeks
+from cabspark.functions import cell_key, elapsed_micros, format_point, shift_near, shift_weeks
 from cabspark.schema import TRAVEL_MODES
 
 AS_OF = "2017-03-01 00:00:00"
@@ -251,6 +251,29 @@ def call_provider(
     return requests.repartition(partitions).mapInPandas(lookups, ATTEMPT_LOG_DDL)
 
 
+def add_known_answers(requests: DataFrame, trips: DataFrame, log: DataFrame) -> DataFrame:
+    """Add ``known_answer`` to ``requests``: the first logged answer for the same mode between the same two areas, if any.
+
+    ``trips`` gives the ends of the logged trips.
+    """
+    def route(start: str, end: str) -> list:
+        areas = [cell_key(f"{start}_latitude", f"{start}_longitude", 1), cell_key(f"{end}_latitude", f"{end}_longitude", 1)]
+        return [area.alias(name) for area, name in zip(areas, ("_from", "_to"))]
+
+    ends = trips.select("trip_id", *route("pickup", "dropoff"))
+    known = log.where("response is not null").join(ends, "trip_id").groupBy("mode", "_from", "_to").agg(
+        F.min_by("response", F.struct("requested_at", "trip_id")).alias("known_answer")
+    )
+    return requests.select("*", *route("origin", "destination")).join(known, ["mode", "_from", "_to"], "left").drop("_from", "_to")
+
+
+def known_answer(request: dict) -> str:
+    """A lookup provider that answers from ``known_answer`` of the request."""
+    if not isinstance(request["known_answer"], str):
+        raise LookupError("no lookup is known for this route")
+    return request["known_answer"]
+
+
 def replay_answers(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Attempt-log rows for ``requests``, answered by the first logged lookup of each (trip, mode).
 

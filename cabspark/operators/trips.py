@@ -76,13 +76,14 @@ def conform_yellow(raw: DataFrame, layout_year: int) -> DataFrame:
     return raw.select([F.col(old).alias(new) for old, new in zip(source, target)])
 
 
-def normalize_yellow(raw: DataFrame, id_prefix: str | None = "yellow-2015-", precision: int = 3) -> DataFrame:
+def normalize_yellow(raw: DataFrame, id_prefix: str | None = "yellow-2015-", precision: int = 3, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse raw yellow-cab rows in the 2015 naming into the trip table.
 
     Yellow feeds carry no trip or taxi id. ``trip_id`` is generated: the
     prefix plus a per-row id that is unique within one evaluation (write
     the table out before joining on it). With ``id_prefix=None`` it is left
-    NULL, as streams cannot number rows.
+    NULL, as streams cannot number rows. Columns named in ``keep`` are carried
+    along.
     """
     pick_lat = text_to_double("pickup_latitude")
     pick_lon = text_to_double("pickup_longitude")
@@ -119,6 +120,7 @@ def normalize_yellow(raw: DataFrame, id_prefix: str | None = "yellow-2015-", pre
         money("total_amount").alias("total_amount"),
         F.lit(YELLOW_COMPANY).alias("company"),
         F.lit(YELLOW_DATASET).alias("dataset"),
+        *[F.col(c) for c in keep],
     )
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabspark.operators import modes, routes, sampling
-from cabspark.operators.lineage import staged
+from cabspark.operators.lineage import cut_lineage, staged
 from cabspark.plans.sampling import (
     COMBINE_FLEETS_SQL,
     QUOTA_BATCHES_SQL,
@@ -270,10 +272,29 @@ def pending_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_next_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests of the next daily batch: the first 625 pending trips, four modes each."""
-    ordered = ordered_valid_trips(spark, data_dir)
-    batch = routes.next_batch(routes.pending_trips(ordered, _log(spark, data_dir)))
-    return routes.route_requests(batch)
+    """Look up the next daily batch (625 trips, four modes each) and return its requests.
+
+    Stands in for a day with a routing service: lookups already logged for the
+    same route and mode answer the requests. The attempt log belongs to the
+    data folder and is kept, so each call goes on with the following trips.
+    """
+    log_table = f"{ATTEMPT_LOG_TABLE}_{feed_key(data_dir)}"
+    trips = combined_samples(spark, data_dir)
+    log = _log(spark, data_dir)
+    define_table(spark, log_table, routes.ATTEMPT_LOG_DDL)
+    requests = cut_lineage(routes.route_requests(routes.next_batch(_never_tried(spark, data_dir, log_table))), "lookup-requests")
+    report = run_enrichment_day(
+        spark, data_dir, routes.known_answer, log_table=log_table, results_table=f"{RESULTS_TABLE}_{feed_key(data_dir)}",
+        prepare=lambda batch: routes.add_known_answers(batch, trips, log),
+    )
+    logging.getLogger(__name__).info("lookups sent: %(requests_sent)s, quota left: %(quota_left)s", report)
+    return requests
+
+
+def _never_tried(spark: SparkSession, data_dir: str, log_table: str) -> DataFrame:
+    """Valid trips without an attempt in the feed's lookup log or in ``log_table``."""
+    tried = _log(spark, data_dir).select("trip_id").unionByName(spark.table(log_table).select("trip_id"))
+    return routes.pending_trips(ordered_valid_trips(spark, data_dir), tried)
 
 
 def run_enrichment_day(
@@ -285,6 +306,7 @@ def run_enrichment_day(
     as_of: str = routes.AS_OF,
     results_table: str = RESULTS_TABLE,
     group: int = 125,
+    prepare=None,
 ) -> dict[str, int]:
     """The daily enrichment job against a lookup ``provider``.
 
@@ -294,22 +316,22 @@ def run_enrichment_day(
     ``quota``, in groups of ``group`` trips; each group's attempts (answers
     or errors) are appended before the next one is sent, so a stop loses one
     group at most and a re-run resumes with the trips after it. The results
-    table is then rebuilt from both logs. Reports the requests sent and the
-    quota left.
+    table is then rebuilt from both logs. ``prepare`` may add columns to the
+    requests for the provider. Reports the requests sent and the quota left.
     """
     define_table(spark, log_table, routes.ATTEMPT_LOG_DDL)
     define_table(spark, results_table, routes.RESULTS_DDL)
     columns = spark.table(log_table).columns
     known = _log(spark, data_dir).select(columns)
-    ordered = ordered_valid_trips(spark, data_dir)
-    pending = routes.pending_trips(ordered, known.unionByName(spark.table(log_table)))
+    pending = _never_tried(spark, data_dir, log_table)
     # The batch is small (at most quota / modes trips); keeping it apart from
     # the log means that appending answers cannot change it.
     with staged(routes.next_batch(pending, quota, len(TRAVEL_MODES)), "lookup-batch") as batch:
         places = [row[0] for row in batch.select("position").orderBy("position").collect()]
         for start in range(0, len(places), group):
             part = batch.where(F.col("position").isin(places[start:start + group]))
-            attempts = routes.call_provider(routes.route_requests(part, as_of), provider)
+            requests = routes.route_requests(part, as_of)
+            attempts = routes.call_provider(prepare(requests) if prepare else requests, provider)
             attempts.select(columns).write.mode("append").insertInto(log_table)
     every = known.unionByName(spark.table(log_table))
     valid = sampling.valid_trips(combined_samples(spark, data_dir))

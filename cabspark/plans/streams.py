@@ -1,4 +1,4 @@
-"""Streaming jobs over feeds kept as Parquet: yellow-cab rows and the lookup log.
+"""Streaming jobs over feeds kept as Parquet: Chicago parts, yellow-cab rows and the lookup log.
 
 Each job keeps its table and its progress in a folder that belongs to the data
 folder, so a repeated call goes on after the rows it has seen.
@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabspark.operators.trips import normalize_yellow
-from cabspark.schema import YELLOW_RAW_SCHEMA
+from cabspark.schema import TRIP_COLUMNS, YELLOW_RAW_SCHEMA
 from cabspark.session import feed_key, work_path
 from cabspark.sources.feeds import read_feed
+from cabspark.sources.landing import land_feed
 from cabspark.streaming import jobs
 
+DAILY_COLUMNS = ["taxi_id", "year", "day_of_year", "daily_trips", "avg_speed_mph", "legacy_speed_index", "day_distance"]
 
 # Trips and miles per pickup hour of the 2015 yellow-cab feed (DuckDB SQL).
 STREAM_HOURLY_DEMAND_SQL = r"""
@@ -52,3 +54,31 @@ def stream_route_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     query = jobs.route_attempts_stream(spark, log, f"{run}/store", f"{run}/checkpoint", once=True)
     query.awaitTermination()
     return jobs.read_store(spark, f"{run}/store/results")
+
+
+def _chicago_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 20) -> tuple[str, DataFrame]:
+    """A job's folder and its stream of Chicago CSV parts, after what is new in the feed has landed there."""
+    run = work_path(spark, "streams", name, feed_key(data_dir))
+    landing = land_feed(spark, read_feed(spark, data_dir, "chicago_trips"), run)
+    return run, jobs.chicago_parts(spark, landing, files_per_batch)
+
+
+def stream_chicago_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Chicago trip table, appended to as CSV parts land."""
+    run, raw = _chicago_stream(spark, data_dir, "chicago_ingest")
+    jobs.ingest_chicago(spark, raw, f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/table").select(TRIP_COLUMNS)
+
+
+def stream_chicago_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Chicago trip table with one row per trip id, corrected by later parts."""
+    run, raw = _chicago_stream(spark, data_dir, "chicago_upsert")
+    jobs.upsert_chicago(spark, raw, f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    return jobs.read_store(spark, f"{run}/table", TRIP_COLUMNS)
+
+
+def stream_daily_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mileage per Chicago taxi, kept current as parts land, late trips included."""
+    run, raw = _chicago_stream(spark, data_dir, "daily_mileage")
+    jobs.daily_mileage_stream(spark, raw, f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    return jobs.read_store(spark, f"{run}/table", DAILY_COLUMNS)

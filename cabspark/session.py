@@ -90,3 +90,10 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
 def feed_key(data_dir: str) -> str:
     """A short name for a data folder, for stores that belong to one feed."""
     return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made in this run."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)

@@ -4,17 +4,22 @@ Tables are Parquet-backed catalog tables. Parquet tables cannot be updated
 in place, so every change of existing rows writes a new version into a
 folder of its own and then points the table there. A stop at any moment
 leaves the table at its old or its new version, and rows that were read from
-an old version stay readable.
+an old version stay readable until several newer ones exist.
 """
 
 from __future__ import annotations
 
 import time
+from collections import defaultdict
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from cabspark.session import remove_folder
+
+#: Versions of each table that this process wrote, oldest first.
+_written: defaultdict[str, list[str]] = defaultdict(list)
+
 
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
@@ -26,18 +31,24 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 
 def latest_version(spark: SparkSession, name: str) -> str | None:
-    """Folder of the newest stored version of ``name``, whether or not the catalog knows the table."""
-    try:
-        files = spark.read.parquet(f"{table_location(spark, name)}/v*").inputFiles()
-    except AnalysisException:
-        return None
-    return max((file.rsplit("/", 1)[0] for file in files), default=None)
+    """Folder of the newest finished version of ``name``, whether or not the catalog knows the table."""
+    return finished_version(spark, table_location(spark, name))
+
+
+def finished_version(spark: SparkSession, root: str, last: str = "_SUCCESS") -> str | None:
+    """The newest folder ``root/v...`` that holds ``last``, the file written when all others are there."""
+    context = spark.sparkContext
+    pattern = context._jvm.org.apache.hadoop.fs.Path(f"{root}/v*/{last}")
+    found = pattern.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return max((str(status.getPath())[:-len(last) - 1] for status in found), default=None)
 
 
-def save_table(df: DataFrame, name: str) -> DataFrame:
+def save_table(df: DataFrame, name: str, keep: int = 5) -> DataFrame:
     """Write ``df`` as the new version of catalog table ``name`` and return the stored table.
 
-    ``df`` may read the table itself.
+    ``df`` may read the table itself. Of the versions that this process wrote,
+    the newest ``keep`` stay, so rows read shortly before remain readable;
+    versions of earlier processes are never removed.
     """
     spark = df.sparkSession
     folder = f"{table_location(spark, name)}/v{time.time_ns():020d}"
@@ -48,6 +59,10 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
     else:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.createTable(name, path=folder, source="parquet")
+    versions = _written[table_location(spark, name)]
+    versions.append(folder)
+    while len(versions) > max(1, keep):
+        remove_folder(spark, versions.pop(0))
     return spark.table(name)
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabspark.operators import routes as route_ops
+from cabspark.session import feed_key
 from cabspark.plans import routes
 from tests.helpers import assert_same_rows, check_against_sql, spark_rows
 
@@ -72,6 +73,20 @@ def test_daily_enrichment_resumes_without_repeats(spark, odd):
     assert log.where(F.col("mode") == "walking").where(F.col("error").isNull()).count() == 0
 
 
+def test_each_enrichment_call_goes_on_with_the_following_trips(spark, scratch, sf001):
+    for name in ("green_sample", "yellow_sample", "route_responses"):
+        rows = spark.read.parquet(f"{sf001}/{name}.parquet")
+        # Hardly any lookup is logged, so several days are pending.
+        (rows.where("trip_id % 40 = 0") if name == "route_responses" else rows).write.parquet(f"{scratch}/{name}.parquet")
+    pending = [r.trip_id for r in sorted(routes.pending_trips(spark, scratch).collect(), key=lambda r: r.position)]
+    for day in (0, 1):
+        sent = routes.enrich_next_batch(spark, scratch)
+        assert {r.trip_id for r in sent.collect()} == set(pending[625 * day:625 * (day + 1)])
+    log = spark.table(f"{routes.ATTEMPT_LOG_TABLE}_{feed_key(scratch)}")
+    assert log.count() == log.select("trip_id", "mode").distinct().count() == 4 * len(pending[:1250])
+    assert log.where("response is not null").count() and log.where("(response is null) != (error is not null)").count() == 0
+
+
 def test_mode_time_prediction_covers_pending_trips(spark, odd):
     pred = routes.mode_time_prediction(spark, odd)
     pending = routes.pending_trips(spark, odd)
