@@ -42,6 +42,49 @@ def test_licences_are_found_whatever_their_typography(spark):
     assert license_scan.license_notices(docs.limit(0)).count() == 0
 
 
+def test_sibling_licences_are_told_apart(spark):
+    bsd = {name: notice for name, notice in license_scan.NOTICES if name.startswith("BSD")}
+    clause = "1. Redistributions of source code must retain the above copyright notice."
+    gnu = "This program is free software; you can redistribute it and/or\nmodify it under the terms of the GNU General Public License\nas published by the Free Software Foundation; either version {}\nof the License, or (at your option) any later version."
+    cases = [
+        ("\n\n".join(["About.", "Copyright (c) 2020 A. Person", bsd["BSD-2-Clause"], clause, "More words."]), {"BSD-2-Clause"}),
+        ("\n\n".join(["About.", bsd["BSD-2-Clause"] + "\n" + clause + "\n3. " + bsd["BSD-3-Clause"], "More words."]), {"BSD-3-Clause"}),
+        (gnu.format(2), {"GPL-2.0"}),
+        ("/*\n * " + gnu.format(3).replace("\n", "\n * ") + "\n */\nint x;", {"GPL-3.0"}),
+        ("# Some tool.\n#\n# Licensed under the Apache\n# License, Version 2.0.\n#\nimport os", {"Apache-2.0"}),
+        ("It was Released under the MIT\nLicense. See there.", {"MIT"}),
+        ("This work is licensed under a Creative Commons Attribution-\nNonCommercial 4.0 International License.", {"CC-BY-NC-4.0"}),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", {"CC-BY-4.0"}),
+        (license_scan.MIT_GRANT + ".", {"MIT-0"}),
+        (license_scan.ISC_GRANT + ".", {"0BSD"}),
+        ("\n" * 100_000 + "license " * 50_000, set()),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = {i: set() for i in range(len(cases))}
+    for row in license_scan.license_notices(docs).collect():
+        found[row.doc_id].add(row.license)
+    assert found == {i: wanted for i, (_, wanted) in enumerate(cases)}
+
+
+def test_similarities_equal_plain_python(spark):
+    rng = random.Random(12)
+    texts = []
+    for _ in range(250):
+        words = rng.choice(license_scan.NOTICES)[1].split()
+        for _ in range(rng.randrange(5)):
+            words[rng.randrange(len(words))] = rng.choice(["new", "license", "", "the"])
+        texts.append(re.sub(r"[.!?:]\s", " ", " ".join(words)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.license): r.similarity for r in license_scan.license_notices(docs).collect()}
+    wanted = {}
+    for i, text in enumerate(texts):
+        have = set(license_scan.word_pairs(license_scan.notice_words(text)))
+        near = [(2 * len(have & set(p)) / (len(have) + len(p)), name) for name, p in (
+            (name, license_scan.word_pairs(license_scan.notice_words(notice))) for name, notice in license_scan.NOTICES)]
+        wanted |= {(i, name): score for score, name in near if score == max(near)[0] >= 0.8}
+    assert found == wanted and len(found) > 100
+
+
 def test_every_match_of_a_notice_holds_a_needed_word():
     needed = set(license_scan.needed_words(license_scan.NOTICES, 0.8))
     for _, notice in license_scan.NOTICES:
