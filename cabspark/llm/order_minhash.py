@@ -5,8 +5,10 @@ run counts as often as it stands there. Each numbered run is hashed into one
 of 32 bins; the two least hashes of a bin are put back in text order and
 hashed together. Two texts agree in a bin only when they share both runs in
 the same order, so the share of equal bins falls with every edit, and with
-moved text too, which plain MinHash does not see. The work is done by array
-expressions inside Spark, in time that grows with the text's length.
+moved text too, which plain MinHash does not see. Stretches without white
+space, as in scripts that write none or in packed code, are cut into overlapping
+pieces instead of words. The work is done by array expressions inside Spark, in
+time that grows with the text's length.
 """
 
 from __future__ import annotations
@@ -21,58 +23,70 @@ from cabspark.llm.words import read_corpus, texts
 #: Words in a run.
 RUN = 3
 
+#: Longer stretches without white space are no words, but cut into pieces of PIECE characters.
+LONGEST_WORD = 40
+PIECE = 5
+
+#: Ranges of ids with about the same number of documents, from which finer ones are cut.
+ID_QUANTILES = 64
+
 #: Hashes below a bound are enough to fill all 32 bins nearly always: this many per bin on average.
 PER_BIN = 12
 
 #: A packed hash holds its bin in 5 bits, then 58 bits of hash and place.
 LOW = 58
 
+#: Bits for a run's place. The same for all texts, so that equal runs hash alike in texts of any length.
+PLACE = 28
+
 
 def add_order_minhash(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``, the fingerprint of column ``text``: up to 32 numbers, one per bin in use.
 
-    Empty and very short texts are one run. Equal texts have equal fingerprints.
+    Null, empty and very short texts are one run. Equal texts have equal
+    fingerprints; how much white space lies between words makes no difference.
     """
-    c = {step: f"{name}_{step}" for step in ("words", "runs", "bits", "sorted", "again", "starts", "packed", "least", "chosen")}
+    c = {step: f"{name}_{step}" for step in ("parts", "words", "runs", "sorted", "again", "starts", "packed", "least", "chosen")}
     col = {step: F.col(column) for step, column in c.items()}
-    bits = col["bits"]
 
-    def left(value: Column, by: Column | int) -> Column:
-        return F.call_function("shiftleft", value, by if isinstance(by, Column) else F.lit(by))
+    def left(value: Column, by: int) -> Column:
+        return F.shiftleft(value, by)
 
-    def right(value: Column, by: Column | int) -> Column:
-        return F.call_function("shiftrightunsigned", value, by if isinstance(by, Column) else F.lit(by))
+    def right(value: Column, by: int) -> Column:
+        return F.shiftrightunsigned(value, by)
 
     def bin_of(value: Column) -> Column:
         return right(value, LOW)
 
     def place(value: Column) -> Column:
         """Where a run stands in the text: the last bits of a sorted or packed number."""
-        return value.bitwiseAND(left(F.lit(1).cast("long"), bits) - 1)
+        return value.bitwiseAND(F.lit((1 << PLACE) - 1).cast("long"))
 
     def repeats(value: Column, i: Column) -> Column:
-        return (i > 0) & (right(value, bits) == right(F.get(col["sorted"], i - 1), bits))
+        return (i > 0) & (right(value, PLACE) == right(F.get(col["sorted"], i - 1), PLACE))
 
     def pack(value: Column, occurrence: Column) -> Column:
-        mixed = F.xxhash64(right(value, bits), occurrence)
-        return left(mixed.bitwiseAND(F.lit(31).cast("long")), LOW) + left(right(mixed, bits + 6), bits) + place(value)
+        mixed = F.xxhash64(right(value, PLACE), occurrence)
+        return left(mixed.bitwiseAND(F.lit(31).cast("long")), LOW) + left(right(mixed, PLACE + 6), PLACE) + place(value)
 
     # Every step that is used more than once is a column of its own, so that Spark works it out once.
-    rows = rows.withColumn(c["words"], F.transform(F.split(text, " "), lambda w: F.xxhash64(w)))
+    rows = rows.withColumn(c["parts"], F.split(F.coalesce(text, F.lit("")), r"\s+"))
+    hashes = F.transform(c["parts"], lambda w: F.xxhash64(w))
+    unspaced = F.exists(c["parts"], lambda w: F.length(w) > LONGEST_WORD)
+    rows = rows.withColumn(c["words"], F.when(unspaced, F.flatten(F.transform(c["parts"], _pieces))).otherwise(hashes))
     count = F.size(c["words"]) - (RUN - 1)
     runs = F.transform(
         F.slice(c["words"], 1, F.greatest(count, F.lit(0))),
         lambda w, i: F.xxhash64(w, *[F.get(col["words"], i + k) for k in range(1, RUN)]),
     )
     rows = rows.withColumn(c["runs"], F.when(count > 0, runs).otherwise(F.array(F.xxhash64(text))))
-    rows = rows.withColumn(c["bits"], F.length(F.bin(F.size(c["runs"]))))
-    rows = rows.withColumn(c["sorted"], F.sort_array(F.transform(c["runs"], lambda h, i: left(h, bits) + i)))
+    rows = rows.withColumn(c["sorted"], F.sort_array(F.transform(c["runs"], lambda h, i: left(h, PLACE) + i)))
     rows = rows.withColumn(c["again"], F.filter(c["sorted"], repeats))
     # Second and later occurrences: number each from where its run starts among them.
     again = col["again"]
     starts = F.filter(
         F.sequence(F.lit(0), F.size(again) - 1),
-        lambda i: (i == 0) | (right(F.get(again, i), bits) != right(F.get(again, i - 1), bits)),
+        lambda i: (i == 0) | (right(F.get(again, i), PLACE) != right(F.get(again, i - 1), PLACE)),
     )
     rows = rows.withColumn(c["starts"], F.when(F.size(again) > 0, starts).otherwise(F.array().cast("array<int>")))
     numbered = F.flatten(F.transform(
@@ -105,6 +119,15 @@ def add_order_minhash(rows: DataFrame, text: str, name: str) -> DataFrame:
     return rows.withColumn(name, F.filter(F.transform(chosen, sign), lambda v: v.isNotNull())).drop(*c.values())
 
 
+def _pieces(word: Column) -> Column:
+    """The hash of a word, or those of all pieces of a long stretch."""
+    # A lambda's argument is worked out once, however often it is used.
+    cut = F.transform(F.array(F.split(word, "")), lambda letters: F.transform(
+        letters, lambda letter, i: F.xxhash64(letter, *[F.get(letters, i + k) for k in range(1, PIECE)])
+    ))
+    return F.when(F.length(word) > LONGEST_WORD, F.flatten(cut)).otherwise(F.array(F.xxhash64(word)))
+
+
 def _two_per_bin(least: str, bin_of) -> Column:
     """The first two numbers of each bin in a sorted column."""
     return F.filter(least, lambda v, i: (i < 2) | (bin_of(F.get(F.col(least), i - 2)) != bin_of(v)))
@@ -122,11 +145,19 @@ def with_next_document(docs: DataFrame) -> tuple[DataFrame, Window]:
     row's successor follows it. Ids are cut into ranges, about as many as a
     range has documents, and each range gets a copy of the next range's first
     document as a guest; the last range gets the very first. So texts are
-    shuffled once and no range grows large.
+    shuffled once and no range grows large, also where ids lie in clusters:
+    quantiles cut them first, then each quantile is cut evenly.
     """
-    low, high, count = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = ((high or 0) - (low or 0)) // max(1, math.isqrt(count)) + 1
-    group = F.coalesce(F.floor((F.col("doc_id") - F.lit(low or 0)) / F.lit(width)), F.lit(0)).cast("long")
+    shares = [i / ID_QUANTILES for i in range(ID_QUANTILES + 1)]
+    edges, lowest, count = docs.agg(F.percentile_approx("doc_id", shares, 100 * ID_QUANTILES), F.min("doc_id"), F.count("*")).first()
+    edges = sorted({lowest or 0, *(edges or [])})
+    parts = max(1, math.isqrt(count) // len(edges))
+    starts = F.array(*[F.lit(edge).cast("long") for edge in edges])
+    widths = F.array(*[F.lit((high - low) // parts + 1).cast("long") for low, high in zip(edges, [*edges[1:], edges[-1]])])
+    doc_id = F.coalesce("doc_id", F.lit(edges[0]))
+    quantile = F.size(F.filter(starts, lambda start: start <= doc_id))
+    within = F.floor((doc_id - F.get(starts, quantile - 1)) / F.get(widths, quantile - 1))
+    group = (quantile * F.lit(parts + 1).cast("long") + within).cast("long")
     placed = docs.withColumn("group", group)
     # One row per range: of the order of the square root of the number of documents.
     tops = placed.groupBy("group").agg(F.max("doc_id").alias("doc_id"))

@@ -1,6 +1,8 @@
 """Near-duplicates, repeated passages, components and fingerprints against brute force."""
 
+import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -145,8 +147,50 @@ def test_fingerprints_feel_edits_and_moves(spark):
     assert 0.5 < near[1] < 1 and near[2] < 0.1 and near[5] == 0 and near[7] < 1
 
 
-def test_next_document_follows_by_descending_id(spark):
-    ids = [3, 900, 17, 5, 40, 41, 42, 1000, 12]
+@pytest.mark.parametrize("kind", ["words", "lines", "unspaced"])
+def test_likeness_equals_the_share_of_runs_kept(spark, kind):
+    rng = random.Random(13)
+    sign, run = {"words": (" ", 3), "lines": ("\n", 3), "unspaced": ("", order_minhash.PIECE + 2)}[kind]
+
+    def numbered_runs(text: str) -> set:
+        units = list(text) if kind == "unspaced" else text.split()
+        seen = Counter()
+        runs = [tuple(units[i:i + run]) for i in range(len(units) - run + 1)]
+        return {(r, seen.update([r]) or seen[r]) for r in runs}
+
+    rows, wanted = [], []
+    for i in range(60):
+        words = prose(rng, 400).split()
+        start = rng.randrange(300)
+        edited = words[:start] + prose(rng, 40).split() + words[start + 40:]
+        rows.append((i, sign.join(words), sign.join(edited)))
+        a, b = numbered_runs(rows[-1][1]), numbered_runs(rows[-1][2])
+        # A bin agrees when the two least hashes of both texts' runs are shared ones.
+        wanted.append((len(a & b) / len(a | b)) ** 2)
+    docs = spark.createDataFrame(rows, "i int, a string, b string")
+    marked = order_minhash.add_order_minhash(order_minhash.add_order_minhash(docs, "a", "fa"), "b", "fb")
+    near = [r[0] for r in marked.select(order_minhash.likeness("fa", "fb")).collect()]
+    assert abs(np.mean(near) - np.mean(wanted)) < 0.05 and min(near) > 0.3
+
+
+def test_edited_text_ends_in_the_start_of_the_next_document(spark, scratch):
+    rng = random.Random(14)
+    texts = {i * i: prose(rng, rng.randrange(40)) for i in range(30)} | {5: None, 6: "", 7: "é😀" * 50, 10**12: "last one", 10**12 + 3: "x"}
+    rows = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, fingerprint string")
+    rows.write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r for r in order_minhash.edited_fingerprints(spark, scratch).collect()}
+    down = sorted(texts, reverse=True)
+    assert len(found) == len(texts)
+    for doc_id, following in zip(down, down[1:] + down[:1]):
+        text, cut = texts[doc_id] or "", len(texts[doc_id] or "") // 3
+        edited = text[:len(text) - cut] + (texts[following] or "")[:cut]
+        assert found[doc_id].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest() and found[doc_id].n_chars == len(text)
+        assert found[doc_id].near_edited == 1 or edited != text
+
+
+@pytest.mark.parametrize("far", [0, 10**15])
+def test_next_document_follows_by_descending_id(spark, far):
+    ids = [3, 900, 17, 5, 40, 41, 42, 1000, 12, *range(far + 2000, far + 2300)]
     rows, order = order_minhash.with_next_document(spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string"))
     found = {r.doc_id: r.after for r in rows.withColumn("after", F.lead("text").over(order)).where("not guest").collect()}
     down = sorted(ids, reverse=True)
