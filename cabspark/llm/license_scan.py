@@ -143,10 +143,12 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, s
         return 2 * F.size(F.array_intersect("pairs", notice["pairs"])) / (F.col("size") + F.size(notice["pairs"]))
 
     near = F.transform(F.filter(known, in_bounds), lambda n: F.struct(dice(n).alias("similarity"), n["license"].alias("license")))
-    found = found.withColumn("near", near).withColumn("nearest", F.array_max("near.similarity")).where(F.col("nearest") >= similarity)
-    found = found.withColumn("license", F.explode(F.filter("near", lambda n: n["similarity"] == F.col("nearest"))["license"]))
-    match = F.struct(F.col("nearest").alias("similarity"), "passage", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("wording"))
-    best = found.groupBy("doc_id", "license").agg(F.max(match).alias("best")).select("doc_id", F.struct("license", "best.*").alias("match"))
+    # Exploding a single element keeps Spark from comparing anew wherever the result is used.
+    found = found.select("doc_id", "passage", "words", F.explode(F.array(near)).alias("near")).where(F.array_max("near.similarity") >= similarity)
+    found = found.withColumn("nearest", F.array_max("near.similarity")).select("*", F.explode("near").alias("match")).where("match.similarity = nearest")
+    wording = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
+    found = found.select("doc_id", "match.license", F.struct("match.similarity", "passage", wording.alias("wording")).alias("match"))
+    best = found.groupBy("doc_id", "license").agg(F.max("match").alias("best")).select("doc_id", F.struct("license", "best.*").alias("match"))
 
     def outweighed(match: Column, other: Column) -> Column:
         """Whether ``match`` is part of a passage, or of a licence, that ``other`` states."""
