@@ -124,8 +124,9 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, s
     """
     table = [{"license": name, "pairs": word_pairs(notice_words(notice))} for name, notice in notices]
     known = F.from_json(F.lit(json.dumps(table)), "array<struct<license:string,pairs:array<string>>>")
-    low = F.lower("text")
-    found = texts(docs).where(reduce(or_, [low.contains(w) for w in needed_words(notices, similarity)]))
+    # As a lambda's argument, the lower-case text is made once and not for every word.
+    needed = needed_words(notices, similarity)
+    found = texts(docs).where(F.exists(F.array(F.lower("text")), lambda low: reduce(or_, [low.contains(w) for w in needed])))
     found = found.select("doc_id", F.explode(passages("text")).alias("passage"))
     words = F.filter(F.split(F.lower("passage"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     found = found.withColumn("words", words).where(F.size("words") > 1)
