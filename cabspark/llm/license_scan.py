@@ -91,14 +91,14 @@ def needed_words(notices: list[tuple[str, str]], similarity: float) -> list[str]
 
     A match has at least s/(2-s) of the notice's pairs. So words that touch
     more than the rest of the pairs cannot all be missing. Long words are
-    taken first, as they are rare in other texts.
+    taken first, as they are rare in other texts, and "by" last.
     """
     needed: set[str] = set()
     for _, notice in notices:
         pairs = [p.split() for p in word_pairs(notice_words(notice))]
         spare = len(pairs) * (1 - similarity / (2 - similarity))
         chosen: set[str] = set()
-        for word in sorted({w for p in pairs for w in p}, key=lambda w: (w not in needed, -len(w), w)):
+        for word in sorted({w for p in pairs for w in p}, key=lambda w: (w not in needed, w == "by", -len(w), w)):
             if sum(not chosen.isdisjoint(p) for p in pairs) > spare:
                 break
             chosen.add(word)
@@ -106,6 +106,12 @@ def needed_words(notices: list[tuple[str, str]], similarity: float) -> list[str]
     return sorted(needed)
 
 
+def holds(low: Column, word: str) -> Column:
+    """Whether a lower-case text holds ``word``; short words stand in many others, so they must stand alone."""
+    alone = low.rlike(rf"(?<![\p{{L}}\p{{N}}]){word}(?![\p{{L}}\p{{N}}])")
+    return low.contains(word) & alone if len(word) < 4 else low.contains(word)
+
+
 def passages(text: str) -> Column:
     """Stretches of column ``text`` that may state a licence, each once."""
     # Comment and list signs at the start of lines go, so that comments read like other text.
@@ -126,7 +132,7 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, s
     known = F.from_json(F.lit(json.dumps(table)), "array<struct<license:string,pairs:array<string>>>")
     # As a lambda's argument, the lower-case text is made once and not for every word.
     needed = needed_words(notices, similarity)
-    found = texts(docs).where(F.exists(F.array(F.lower("text")), lambda low: reduce(or_, [low.contains(w) for w in needed])))
+    found = texts(docs).where(F.exists(F.array(F.lower("text")), lambda low: reduce(or_, [holds(low, w) for w in needed])))
     found = found.select("doc_id", F.explode(passages("text")).alias("passage"))
     words = F.filter(F.split(F.lower("passage"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     found = found.withColumn("words", words).where(F.size("words") > 1)
