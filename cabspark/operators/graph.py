@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabspark.functions import haversine_miles, safe_ratio, split_point
 from cabspark.operators.lineage import cut_lineage
 
 
@@ -23,7 +24,7 @@ def network_trips(trips: DataFrame) -> DataFrame:
         & (F.col("dropoff_latitude") > 0)
         & F.col("src").isNotNull()
         & F.col("dst").isNotNull()
-    ).select("src", "dst")
+    )
 
 
 def route_counts(trips: DataFrame) -> DataFrame:
@@ -40,6 +41,16 @@ def top_routes(routes: DataFrame) -> DataFrame:
     return routes.orderBy(F.desc("trips"), "src", "dst")
 
 
+def route_detours(trips: DataFrame) -> DataFrame:
+    """How many times longer than a straight line the mean drive between two cells is.
+
+    Only trips with a positive distance count; a cell's trips to itself have no ratio.
+    """
+    driven = trips.where("trip_distance > 0").groupBy("src", "dst").agg(F.count("*").alias("trips"), F.avg(F.col("trip_distance").cast("double")).alias("mean_miles"))
+    straight = haversine_miles(*split_point("src"), *split_point("dst"))
+    return driven.withColumn("straight_miles", straight).withColumn("detour", safe_ratio("mean_miles", "straight_miles"))
+
+
 def in_degrees(routes: DataFrame) -> DataFrame:
     """Trips arriving per cell; cells without arrivals are absent."""
     return routes.groupBy(F.col("dst").alias("id")).agg(F.sum("trips").alias("in_degree"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabspark.functions import elapsed_micros, haversine_miles
+from cabspark.functions import cell_key, elapsed_micros, haversine_miles
 from cabspark.operators.routes import MODE_LABELS
 from cabspark.schema import TRAVEL_MODES
 
@@ -127,3 +127,24 @@ def taxi_time_comparison(wide: DataFrame, rides: DataFrame) -> DataFrame:
     )
     share = F.col("faster_trips") / F.col("trips")
     return compared.select("hour", "mode", "trips", "faster_trips", share.alias("faster_share"), "mean_extra_minutes")
+
+
+def transit_gap_areas(wide: DataFrame, trips: DataFrame, precision: int = 2) -> DataFrame:
+    """Pickup areas by the time that all their taxi riders would lose by transit, most first.
+
+    The mean extra time comes from an area's looked-up trips, its weight from
+    all ``trips`` picked up there. Areas without a looked-up trip are absent.
+    """
+    extra = F.col("transit_duration") - F.col("driving_duration")
+    area = cell_key("origin_latitude", "origin_longitude", precision)
+    sampled = (
+        wide.where(extra.isNotNull()).groupBy(area.alias("area"))
+        .agg(F.count("*").alias("sampled_trips"), (F.avg(extra) / 60).alias("mean_extra_minutes")).where("area is not null")
+    )
+    riders = trips.groupBy(cell_key("pickup_latitude", "pickup_longitude", precision).alias("area")).agg(F.count("*").alias("trips"))
+    return (
+        sampled.join(riders, "area", "left").fillna(0, ["trips"])
+        .withColumn("extra_hours", F.col("trips") * F.col("mean_extra_minutes") / 60)
+        .select("area", "sampled_trips", "mean_extra_minutes", "trips", "extra_hours")
+        .orderBy(F.desc("extra_hours"), "area")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabspark.operators import costs, graph
 from cabspark.plans.common import chicago_trips, yellow_trips
+from cabspark.plans.trips import CHICAGO_TRIP_TABLE_SQL
 
 # NYC network trips: positive latitudes and both 3-decimal cells known (DuckDB SQL).
 NYC_NETWORK_SQL = r"""
@@ -97,6 +98,20 @@ CHICAGO_COMMUNITY_SIZES_SQL = (
     f"SELECT label, count(*) AS vertices FROM ({label_propagation_sql(CHICAGO_NETWORK_SQL)}) GROUP BY label"
 )
 
+# Mean drive between two Chicago cells against the straight line between them.
+ROUTE_DETOURS_SQL = f"""
+WITH t AS (
+  SELECT src, dst, count(*) AS trips, avg(CAST(trip_distance AS DOUBLE)) AS mean_miles FROM ({CHICAGO_TRIP_TABLE_SQL})
+  WHERE pickup_latitude > 0 AND dropoff_latitude > 0 AND src IS NOT NULL AND dst IS NOT NULL AND trip_distance > 0 GROUP BY ALL
+), p AS (
+  SELECT *, radians(CAST(split_part(src, ',', 1) AS DOUBLE)) AS a, radians(CAST(split_part(src, ',', 2) AS DOUBLE)) AS b,
+    radians(CAST(split_part(dst, ',', 1) AS DOUBLE)) AS c, radians(CAST(split_part(dst, ',', 2) AS DOUBLE)) AS d FROM t
+), s AS (
+  SELECT *, 2 * 3958.8 * asin(sqrt(pow(sin((c - a) / 2), 2) + cos(a) * cos(c) * pow(sin((d - b) / 2), 2))) AS straight_miles FROM p
+)
+SELECT src, dst, trips, mean_miles, straight_miles, mean_miles / NULLIF(straight_miles, 0) AS detour FROM s
+"""
+
 
 def nyc_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted NYC edges from the per-mile cost rows (zero-mile and negative-fare trips included)."""
@@ -129,6 +144,11 @@ def chicago_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.top_routes(chicago_routes(spark, data_dir))
 
 
+def route_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer Chicago taxis drive between two area cells than the straight line."""
+    return graph.route_detours(graph.network_trips(chicago_trips(spark, data_dir)))
+
+
 def in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips arriving at each NYC cell, largest first."""
     return graph.in_degrees(nyc_routes(spark, data_dir)).orderBy("in_degree", "id", ascending=[False, True])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cabspark.operators import modes, routes, sampling
 from cabspark.operators.lineage import cut_lineage, staged
+from cabspark.plans.common import yellow_trips
 from cabspark.plans.sampling import (
     COMBINE_FLEETS_SQL,
     QUOTA_BATCHES_SQL,
@@ -230,6 +231,22 @@ SELECT hour(p) AS hour, mode, count(*) AS trips, count(*) FILTER (WHERE duration
 FROM w JOIN r USING (trip_id) WHERE d > p GROUP BY 1, 2
 """
 
+# Pickup areas by the hours that all their riders would lose by transit.
+TRANSIT_GAP_AREAS_SQL = f"""
+WITH s AS (
+  SELECT CAST(round(CAST(origin_latitude AS DECIMAL(38,16)), 2) AS VARCHAR) || ','
+      || CAST(round(CAST(origin_longitude AS DECIMAL(38,16)), 2) AS VARCHAR) AS area,
+    count(*) AS sampled_trips, avg(transit_duration - driving_duration) / 60 AS mean_extra_minutes
+  FROM ({TRAVEL_TIMES_WIDE_SQL}) WHERE transit_duration IS NOT NULL AND driving_duration IS NOT NULL GROUP BY 1
+), y AS (
+  SELECT CAST(round(TRY_CAST(pickup_latitude AS DECIMAL(38,16)), 2) AS VARCHAR) || ','
+      || CAST(round(TRY_CAST(pickup_longitude AS DECIMAL(38,16)), 2) AS VARCHAR) AS area, count(*) AS trips
+  FROM yellow_2015 GROUP BY 1
+)
+SELECT area, sampled_trips, mean_extra_minutes, coalesce(trips, 0) AS trips, coalesce(trips, 0) * mean_extra_minutes / 60 AS extra_hours
+FROM s LEFT JOIN y USING (area) WHERE area IS NOT NULL ORDER BY extra_hours DESC, area
+"""
+
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, data_dir, "route_responses")
@@ -465,3 +482,8 @@ def mode_time_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     model = modes.fit_mode_durations(valid, _metrics(spark, data_dir))
     pending = valid.join(_log(spark, data_dir).select("trip_id"), "trip_id", "left_anti")
     return modes.predict_mode_durations(pending, model)
+
+
+def transit_gap_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NYC pickup areas whose taxi riders would lose most time by transit, over all yellow-cab trips."""
+    return modes.transit_gap_areas(wide_results(spark, data_dir), yellow_trips(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cabspark.functions import TIMESTAMP_12H, TIMESTAMP_ISO, parse_timestamp
 from cabspark.operators.costs import cleaning_stage_counts
+from cabspark.operators.repairs import repair_chicago, repair_yellow
 from cabspark.operators.trips import company_dimension as company_dimension_of
 from cabspark.operators.trips import (
     CHICAGO_DATASET,
@@ -34,6 +35,7 @@ from cabspark.sources.merge import merge_latest
 YELLOW_HISTORY_TABLE = "yellow_trip_history"
 CHICAGO_UPSERT_TABLE = "chicago_trip_current"
 COMPANY_TABLE = "chicago_company"
+REPAIRED_TABLE = "repaired_trip"
 DATASETS = (YELLOW_DATASET, CHICAGO_DATASET)
 
 # The typed Chicago trip table from the raw feed, in DuckDB SQL.
@@ -106,6 +108,46 @@ WITH latest AS (
 {CHICAGO_TRIP_TABLE_SQL.replace('FROM chicago_trips', 'FROM latest')}
 """
 
+# Trips of both cities with known faults repaired; points and amounts are mended in the raw texts.
+REPAIRED_TRIPS_SQL = f"""
+WITH latest AS (
+  SELECT *, coalesce(TRY_CAST(pickup_centroid_latitude AS DOUBLE) < 0 AND TRY_CAST(pickup_centroid_longitude AS DOUBLE) > 0, false) AS p,
+    coalesce(TRY_CAST(dropoff_centroid_latitude AS DOUBLE) < 0 AND TRY_CAST(dropoff_centroid_longitude AS DOUBLE) > 0, false) AS d,
+    len(list_filter([fare, extras, tips, tolls, trip_total],
+      lambda x: contains(x, ',') AND TRY_CAST(replace(replace(x, '$', ''), ',', '') AS DECIMAL(14,2)) IS NOT NULL)) > 0 AS comma
+  FROM chicago_trips QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY source_file DESC) = 1
+), mended AS (
+  SELECT * REPLACE (
+    CASE WHEN p THEN pickup_centroid_longitude ELSE pickup_centroid_latitude END AS pickup_centroid_latitude,
+    CASE WHEN p THEN pickup_centroid_latitude ELSE pickup_centroid_longitude END AS pickup_centroid_longitude,
+    CASE WHEN d THEN dropoff_centroid_longitude ELSE dropoff_centroid_latitude END AS dropoff_centroid_latitude,
+    CASE WHEN d THEN dropoff_centroid_latitude ELSE dropoff_centroid_longitude END AS dropoff_centroid_longitude,
+    replace(fare, ',', '') AS fare, replace(extras, ',', '') AS extras, replace(tips, ',', '') AS tips,
+    replace(tolls, ',', '') AS tolls, replace(trip_total, ',', '') AS trip_total) FROM latest
+), different AS (
+  SELECT *, coalesce(TRY_CAST(pickup_latitude AS DOUBLE) < 0 AND TRY_CAST(pickup_longitude AS DOUBLE) > 0, false) AS p,
+    coalesce(TRY_CAST(dropoff_latitude AS DOUBLE) < 0 AND TRY_CAST(dropoff_longitude AS DOUBLE) > 0, false) AS d, false AS comma
+  FROM (SELECT DISTINCT * FROM yellow_2015)
+), mended_yellow AS (
+  SELECT * REPLACE (
+    CASE WHEN p THEN pickup_longitude ELSE pickup_latitude END AS pickup_latitude,
+    CASE WHEN p THEN pickup_latitude ELSE pickup_longitude END AS pickup_longitude,
+    CASE WHEN d THEN dropoff_longitude ELSE dropoff_latitude END AS dropoff_latitude,
+    CASE WHEN d THEN dropoff_latitude ELSE dropoff_longitude END AS dropoff_longitude) FROM different
+), typed AS (
+  {CHICAGO_TRIP_TABLE_SQL.replace("AS dataset", "AS dataset, p OR d AS swapped, comma").replace("FROM chicago_trips", "FROM mended")}
+  UNION ALL
+  {YELLOW_TRIP_TABLE_SQL.replace("AS dataset", "AS dataset, p OR d AS swapped, comma").replace("FROM yellow_2015", "FROM mended_yellow")}
+)
+SELECT * EXCLUDE (swapped, comma) REPLACE (
+    abs(fare_amount) AS fare_amount, abs(extra) AS extra, abs(mta_tax) AS mta_tax,
+    abs(tip_amount) AS tip_amount, abs(tolls_amount) AS tolls_amount, abs(total_amount) AS total_amount),
+  list_filter([
+    CASE WHEN least(fare_amount, extra, mta_tax, tip_amount, tolls_amount, total_amount) < 0 THEN 'negative_charge' END,
+    CASE WHEN swapped THEN 'swapped_point' END, CASE WHEN comma THEN 'thousands_comma' END], lambda x: x IS NOT NULL) AS repairs
+FROM typed
+"""
+
 # Rows per taxi id, blank ids counted as NULL.
 TRIPS_PER_TAXI_SQL = f"""
 SELECT taxi_id, count(*) AS trips FROM ({CHICAGO_TRIP_TABLE_SQL}) GROUP BY taxi_id
@@ -203,6 +245,12 @@ def chicago_trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(TRIP_COLUMNS)
 
 
+def repaired_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of both cities, each once and with known faults of the feeds repaired, saved as a table."""
+    chicago = repair_chicago(latest_versions(read_feed(spark, data_dir, "chicago_trips")))
+    return save_table(repair_yellow(read_feed(spark, data_dir, "yellow_2015")).unionByName(chicago), REPAIRED_TABLE)
+
+
 def chicago_trip_versions(raw: DataFrame) -> DataFrame:
     """Current row per Chicago trip from raw rows, parsed (no table write)."""
     return normalize_chicago(latest_versions(raw, "trip_id", "source_file"))

@@ -47,6 +47,7 @@ def test_self_loop_votes_twice(spark):
 SQL_JOBS = [
     (graph_jobs.top_routes, graph_jobs.TOP_ROUTES_SQL),
     (graph_jobs.top_k_routes, graph_jobs.TOP_K_ROUTES_SQL),
+    (graph_jobs.route_detours, graph_jobs.ROUTE_DETOURS_SQL),
     (graph_jobs.degree_ratio, graph_jobs.DEGREE_RATIO_SQL),
     (graph_jobs.top_origin_ratio, graph_jobs.TOP_ORIGIN_RATIO_SQL),
     (graph_jobs.pagerank, graph_jobs.PAGERANK_SQL),
