@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabspark.operators.trips import normalize_yellow
+from cabspark.plans.trips import CHICAGO_TRIP_TABLE_SQL
 from cabspark.schema import TRIP_COLUMNS, YELLOW_RAW_SCHEMA
 from cabspark.session import feed_key, work_path
 from cabspark.sources.feeds import read_feed
 from cabspark.sources.landing import land_feed
-from cabspark.streaming import jobs
+from cabspark.streaming import jobs, revisions
 
 DAILY_COLUMNS = ["taxi_id", "year", "day_of_year", "daily_trips", "avg_speed_mph", "legacy_speed_index", "day_distance"]
 
@@ -28,6 +29,29 @@ SELECT date_trunc('hour', p) AS hour_start, count(*) AS trips, CAST(coalesce(sum
 FROM t WHERE p IS NOT NULL GROUP BY 1
 """
 
+# After every part, the figures of each date that the trips known by then give, where the part changed them.
+STREAM_DAILY_REVISIONS_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT trip_id, source_file, CAST(pickup_datetime AS DATE) AS day, trip_distance, fare_amount
+  FROM ({CHICAGO_TRIP_TABLE_SQL.replace("AS dataset", "AS dataset, source_file")})
+), p AS (SELECT DISTINCT source_file AS part FROM t), known AS (
+  SELECT part, t.* FROM p JOIN t ON t.source_file <= part
+  QUALIFY row_number() OVER (PARTITION BY part, trip_id ORDER BY t.source_file DESC) = 1
+), f AS (
+  SELECT part, day, count(*) AS trips, coalesce(sum(trip_distance), 0) AS miles, coalesce(sum(fare_amount), 0) AS fares
+  FROM known WHERE day IS NOT NULL GROUP BY ALL
+), g AS (
+  SELECT p.part, d.day, coalesce(trips, 0) AS trips, coalesce(miles, 0) AS miles, coalesce(fares, 0) AS fares
+  FROM p CROSS JOIN (SELECT DISTINCT day FROM f) d LEFT JOIN f ON f.part = p.part AND f.day = d.day
+), c AS (
+  SELECT * FROM g WINDOW w AS (PARTITION BY day ORDER BY part)
+  QUALIFY (trips, miles, fares) <> (lag(trips, 1, 0) OVER w, lag(miles, 1, 0) OVER w, lag(fares, 1, 0) OVER w)
+)
+SELECT part AS source_file, day AS pickup_date, CAST(row_number() OVER (PARTITION BY day ORDER BY part) AS INTEGER) AS revision,
+  trips, CAST(miles AS DECIMAL(24,3)) AS fare_miles, CAST(fares AS DECIMAL(24,2)) AS fares
+FROM c
+"""
+
 
 def _feed_stream(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
     # A glob, so the file source can watch a single Parquet file's folder.
@@ -82,3 +106,10 @@ def stream_daily_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
     run, raw = _chicago_stream(spark, data_dir, "daily_mileage")
     jobs.daily_mileage_stream(spark, raw, f"{run}/table", f"{run}/checkpoint").awaitTermination()
     return jobs.read_store(spark, f"{run}/table", DAILY_COLUMNS)
+
+
+def stream_daily_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chicago's daily trips, miles and fares after each part that changed them, late and corrected rows included."""
+    run, raw = _chicago_stream(spark, data_dir, "daily_revisions")
+    revisions.daily_revisions_stream(spark, raw, f"{run}/store", f"{run}/checkpoint").awaitTermination()
+    return revisions.read_revisions(spark, f"{run}/store")

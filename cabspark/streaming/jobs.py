@@ -68,7 +68,7 @@ def parquet_rows(
     return reader.parquet(path)
 
 
-def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
+def start_query(writer, checkpoint: str, once: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -84,7 +84,7 @@ def ingest_chicago(
     """
     parsed = normalize_chicago(raw)
     writer = parsed.writeStream.format("parquet").option("path", table_dir).outputMode("append")
-    return _start(writer, checkpoint, once)
+    return start_query(writer, checkpoint, once)
 
 
 def upsert_chicago(
@@ -101,7 +101,7 @@ def upsert_chicago(
         with cached(batch):
             merge_latest(batch.sparkSession, store, batch, key=["trip_id"], version="source_file", buckets=buckets)
 
-    return _start(typed.writeStream.foreachBatch(merge), checkpoint, once)
+    return start_query(typed.writeStream.foreachBatch(merge), checkpoint, once)
 
 
 def _replace_keys(store: str, key: list[str], buckets: int):
@@ -133,7 +133,7 @@ def daily_mileage_stream(
         _replace_keys(store, ["taxi_id", "year", "day_of_year"], buckets)
     )
     with _state_partitions(spark, state_partitions):
-        return _start(writer, checkpoint, once)
+        return start_query(writer, checkpoint, once)
 
 
 def hourly_demand_stream(
@@ -159,7 +159,7 @@ def hourly_demand_stream(
     )
     writer = hourly.writeStream.outputMode("update").foreachBatch(_replace_keys(store, ["hour_start"], buckets))
     with _state_partitions(spark, state_partitions):
-        return _start(writer, checkpoint, once)
+        return start_query(writer, checkpoint, once)
 
 
 def route_attempts_stream(
@@ -171,7 +171,7 @@ def route_attempts_stream(
         with cached(batch):
             routes.merge_attempts(batch.sparkSession, store, batch, buckets=buckets)
 
-    return _start(log.writeStream.foreachBatch(merge), checkpoint, once)
+    return start_query(log.writeStream.foreachBatch(merge), checkpoint, once)
 
 
 def read_store(spark: SparkSession, store: str, columns: list[str] | None = None) -> DataFrame:

@@ -4,10 +4,16 @@ from pyspark.sql import functions as F
 
 from cabspark.plans.mileage import DAILY_MILEAGE_SQL, TAXI_SHIFT_SESSIONS_SQL, taxi_shift_sessions
 from cabspark.plans.routes import ROUTE_ATTEMPT_MERGE_SQL
-from cabspark.plans.streams import STREAM_HOURLY_DEMAND_SQL, stream_hourly_demand, stream_route_attempts
+from cabspark.plans.streams import (
+    STREAM_DAILY_REVISIONS_SQL,
+    STREAM_HOURLY_DEMAND_SQL,
+    stream_daily_revisions,
+    stream_hourly_demand,
+    stream_route_attempts,
+)
 from cabspark.plans.trips import CHICAGO_TRIP_TABLE_SQL, CHICAGO_TRIP_UPSERT_SQL
 from cabspark.schema import TRIP_COLUMNS
-from cabspark.streaming import jobs
+from cabspark.streaming import jobs, revisions
 from tests.helpers import assert_same_rows, check_against_sql, duck_rows, spark_rows
 
 
@@ -80,3 +86,19 @@ def test_daily_mileage_stream_counts_late_parts(spark, odd, scratch):
 def test_route_attempt_stream_matches_batch_merge(spark, odd):
     got = stream_route_attempts(spark, odd)
     assert_same_rows(spark_rows(got), duck_rows(ROUTE_ATTEMPT_MERGE_SQL, odd, got.columns))
+
+
+def test_daily_revisions_match_sql_and_a_second_call_adds_none(spark, sf001):
+    got = spark_rows(check_against_sql(spark, stream_daily_revisions, STREAM_DAILY_REVISIONS_SQL, sf001))
+    assert_same_rows(spark_rows(stream_daily_revisions(spark, sf001)), got)
+
+
+def test_daily_revisions_whatever_the_batches(spark, odd, scratch):
+    # Split parts, a restart, and the newest parts first give the same revisions.
+    parts = _parts(spark, odd)
+    landing, store, ckpt = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt"
+    for some in (parts[len(parts) // 2:], parts[: len(parts) // 2], parts[:3]):
+        _land(spark, odd, landing, some)
+        revisions.daily_revisions_stream(spark, jobs.chicago_parts(spark, landing, 40), store, ckpt).awaitTermination()
+    got = revisions.read_revisions(spark, store)
+    assert_same_rows(spark_rows(got), duck_rows(STREAM_DAILY_REVISIONS_SQL, odd, got.columns))
