@@ -20,24 +20,28 @@ BATCH_COLUMN = "stream_batch"
 
 
 @contextmanager
-def _state_partitions(spark: SparkSession, partitions: int | None):
-    """Fix the number of state partitions of a new stateful query.
-
-    Spark records the shuffle partition count in the checkpoint when a
-    stateful query first starts; later restarts reuse it.
-    """
-    if not partitions:
+def setting(spark: SparkSession, key: str, value: int | None):
+    """Run a block with a session setting changed, unless ``value`` is None; streams started in it keep the setting."""
+    if value is None:
         yield
         return
-    key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    spark.conf.set(key, str(value))
     try:
         yield
     finally:
         spark.conf.set(key, before)
 
 
+def _state_partitions(spark: SparkSession, partitions: int | None):
+    """Fix the number of state partitions of a new stateful query.
+
+    Spark records the shuffle partition count in the checkpoint when a
+    stateful query first starts; later restarts reuse it.
+    """
+    return setting(spark, "spark.sql.shuffle.partitions", partitions or None)
+
+
 def chicago_parts(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream of raw Chicago rows from CSV parts landing under ``landing_dir``.
 
@@ -98,8 +102,7 @@ def upsert_chicago(
     typed = normalize_chicago(raw, keep=("source_file",))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            merge_latest(batch.sparkSession, store, batch, key=["trip_id"], version="source_file", buckets=buckets)
+        merge_latest(batch.sparkSession, store, batch, key=["trip_id"], version="source_file", buckets=buckets)
 
     return start_query(typed.writeStream.foreachBatch(merge), checkpoint, once)
 

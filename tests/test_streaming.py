@@ -1,7 +1,11 @@
 """Streaming jobs: restarts and arrival order do not change the final tables."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
+from cabspark.plans import streams
 from cabspark.plans.mileage import DAILY_MILEAGE_SQL, TAXI_SHIFT_SESSIONS_SQL, taxi_shift_sessions
 from cabspark.plans.routes import ROUTE_ATTEMPT_MERGE_SQL
 from cabspark.plans.streams import (
@@ -12,7 +16,8 @@ from cabspark.plans.streams import (
     stream_route_attempts,
 )
 from cabspark.plans.trips import CHICAGO_TRIP_TABLE_SQL, CHICAGO_TRIP_UPSERT_SQL
-from cabspark.schema import TRIP_COLUMNS
+from cabspark.schema import CHICAGO_RAW_SCHEMA, TRIP_COLUMNS
+from cabspark.session import feed_key, work_path
 from cabspark.streaming import jobs, revisions
 from tests.helpers import assert_same_rows, check_against_sql, duck_rows, spark_rows
 
@@ -102,3 +107,16 @@ def test_daily_revisions_whatever_the_batches(spark, odd, scratch):
         revisions.daily_revisions_stream(spark, jobs.chicago_parts(spark, landing, 40), store, ckpt).awaitTermination()
     got = revisions.read_revisions(spark, store)
     assert_same_rows(spark_rows(got), duck_rows(STREAM_DAILY_REVISIONS_SQL, odd, got.columns))
+
+
+@pytest.mark.parametrize("name", ["chicago_upsert"])
+def test_a_backlog_of_many_parts_is_one_batch(spark, scratch, name):
+    # Made-up trips: one per part, on the same day.
+    known = {"trip_start_timestamp": "01/05/2015 10:00:00 AM", "trip_end_timestamp": "01/05/2015 10:30:00 AM", "trip_miles": "4.5", "fare": "$12.00"}
+    part = F.format_string("part_%03d.csv", "id")
+    values = {"trip_id": F.concat(F.lit("t"), "id"), "taxi_id": F.concat(F.lit("taxi"), "id"), "source_file": part} | {c: F.lit(v) for c, v in known.items()}
+    columns = [values.get(c, F.lit(None).cast("string")).alias(c) for c in dict.fromkeys([*CHICAGO_RAW_SCHEMA.names, "source_file"])]
+    spark.range(30).select(columns).write.parquet(f"{scratch}/chicago_trips.parquet")
+    assert getattr(streams, f"stream_{name}")(spark, scratch).count() == 30
+    commits = os.listdir(f"{work_path(spark, 'streams', name, feed_key(scratch))}/checkpoint/commits".removeprefix("file:"))
+    assert [c for c in commits if c.isdigit()] == ["0"]
