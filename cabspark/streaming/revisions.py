@@ -76,8 +76,10 @@ def revise_days(batch: DataFrame, batch_id: int, store: str) -> None:
     log = _stored(spark, f"{store}/changes", "source_file STRING, pickup_date DATE, " + ", ".join(f"{c} {t}" for c, t in FIGURES.items()))
     dates = log.where(F.col(BATCH_COLUMN) == batch_id).select("pickup_date").distinct()
     published = number_revisions(log.join(dates, "pickup_date", "left_semi"))
+    # A fixed number of tasks: few bytes, but a folder for each date, would else be written by one.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        published.repartition("pickup_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        published.repartition(tasks, "pickup_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("pickup_date").parquet(f"{store}/published")
     )
 
