@@ -109,7 +109,7 @@ def test_daily_revisions_whatever_the_batches(spark, odd, scratch):
     assert_same_rows(spark_rows(got), duck_rows(STREAM_DAILY_REVISIONS_SQL, odd, got.columns))
 
 
-@pytest.mark.parametrize("name", ["chicago_upsert", "daily_mileage", "daily_revisions"])
+@pytest.mark.parametrize("name", ["chicago_upsert", "daily_mileage", "daily_revisions", "chicago_ingest"])
 def test_a_backlog_of_many_parts_is_one_batch(spark, scratch, name):
     # Made-up trips: one per part, on the same day.
     known = {"trip_start_timestamp": "01/05/2015 10:00:00 AM", "trip_end_timestamp": "01/05/2015 10:30:00 AM", "trip_miles": "4.5", "fare": "$12.00"}
