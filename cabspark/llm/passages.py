@@ -2,10 +2,13 @@
 
 Runs of five words are hashed, and the least hash of every sixteen in a row
 becomes a seed, so any twenty words shared word for word share a seed. Every
-seed, and every pair of neighbouring seeds, is joined to the first document
-that holds it: repeats of a passage hang from its first appearance instead of
-from each other, and work grows with the number of repeats, not of their
-pairs. A phrase in common use may lead elsewhere, but a pair seldom does.
+seed, and every pair of neighbouring seeds, is joined to all earlier documents
+that hold it. One in common use is joined to its first document only, so that
+work grows with the number of repeats, not of their pairs. That document may
+hold a phrase but not the passage around it. So where all seeds of a passage
+are common, its runs of as many words as a passage needs are joined to the
+first document that holds the whole run. No passage shared word for word is
+missed; an edited one may be, if it shares no whole run and only common seeds.
 The matches between two documents are chained in an order that rises in both,
 at a cost for gaps, with a Fenwick tree that holds the best chain so far.
 Chains are then aligned word by word: their ends grow across edits for as
@@ -31,6 +34,9 @@ from cabspark.operators.lineage import cut_lineage
 #: Words in a seed, and how many runs in a row yield one seed at least.
 SEED_WORDS, WINDOW = 5, 16
 
+#: Places that a seed may have before it counts as common.
+COMMON = 4
+
 #: Words between two matches of a chain at most, and the share of common words that a stretch needs.
 GAP, SIMILARITY = 64, 0.8
 
@@ -49,28 +55,56 @@ def word_hashes(text: str) -> np.ndarray:
     return np.array(list(map(xxhash.xxh64_intdigest, WORD.findall(text))), np.uint64)
 
 
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """One hash per run of ``size`` hashed words."""
+    count = max(0, len(words) - size + 1)
+    runs = np.zeros(count, np.uint64)
+    for i in range(size):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + words[i:i + count]
+    runs ^= runs >> np.uint64(29)
+    runs *= np.uint64(0xBF58476D1CE4E5B9)
+    return runs ^ runs >> np.uint64(32)
+
+
+def least_places(runs: np.ndarray) -> np.ndarray:
+    """Place of the least hash of every ``WINDOW`` in a row, or of all if there are fewer."""
+    width = min(WINDOW, len(runs))
+    return np.lib.stride_tricks.sliding_window_view(runs, width).argmin(1) + np.arange(len(runs) - width + 1)
+
+
 def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and places of the seeds among a text's hashed words; fewer than five words have none.
 
     Of neighbouring seeds with the same hash, as in a word said over and over, the first stays.
     """
-    count = len(words) - SEED_WORDS + 1
-    if count < 1:
+    runs = run_hashes(words, SEED_WORDS)
+    if not len(runs):
         return np.zeros(0, np.int64), np.zeros(0, np.int32)
-    runs = np.zeros(count, np.uint64)
-    for i in range(SEED_WORDS):
-        runs = runs * np.uint64(0x9E3779B97F4A7C15) + words[i:i + count]
-    runs ^= runs >> np.uint64(29)
-    runs *= np.uint64(0xBF58476D1CE4E5B9)
-    runs ^= runs >> np.uint64(32)
-    width = min(WINDOW, count)
-    places = np.lib.stride_tricks.sliding_window_view(runs, width).argmin(1) + np.arange(count - width + 1)
+    places = least_places(runs)
     places = places[np.diff(places, prepend=-1) != 0]
     found = runs[places]
     fresh = np.append(True, found[1:] != found[:-1])
     return found[fresh].view(np.int64), places[fresh].astype(np.int32)
 
 
+def common_runs(words: np.ndarray, common: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of the runs of ``size`` words, twenty or more, whose seeds are all among the ``common`` ones.
+
+    Only seeds that the run's own words decide count, so the same words give the same answer in every text.
+    """
+    if len(words) < size:
+        return np.zeros(0, np.int64), np.zeros(0, np.int32)
+    runs = run_hashes(words, SEED_WORDS)
+    places = least_places(runs)
+    rare = np.zeros(len(runs) + 1, np.int64)
+    rare[places + 1] = ~np.isin(runs[places].view(np.int64), common)
+    rare = rare.cumsum()
+    last = places[size - SEED_WORDS - WINDOW + 1:]
+    chosen = np.flatnonzero(rare[last + 1] == rare[places[:len(last)]])
+    found = run_hashes(words, size)[chosen] if len(chosen) else np.zeros(0, np.uint64)
+    return found.view(np.int64), chosen.astype(np.int32)
+
+
 def chain_matches(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     """Chain matches (``x[i]``, ``y[i]``), given by rising x and falling y where x is equal, into runs that rise in both.
 
@@ -240,20 +274,53 @@ def place_seeds(hashed: DataFrame) -> DataFrame:
     return hashed.mapInArrow(place, schema_with(hashed.select("doc_id"), seed="bigint", at="int"))
 
 
-def chain_documents(hashed: DataFrame) -> DataFrame:
-    """Chains of seed matches between each document and the first ones that hold its seeds or pairs of them.
+def place_common_runs(repeated: DataFrame, hashed: DataFrame, size: int) -> DataFrame:
+    """``doc_id``, ``seed`` (a hash) and ``at`` of all runs of ``size`` words whose seeds are all in ``repeated``."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, len(batch), 256):
+                part = batch.slice(low, 256)
+                found = [
+                    common_runs(np.frombuffer(words.as_py(), np.uint16).astype(np.uint64), np.asarray(common.values), size)
+                    for words, common in zip(part.column("words"), part.column("common"))
+                ]
+                owners = np.repeat(np.arange(len(part)), [len(keys) for keys, _ in found])
+                keys, places = map(np.concatenate, zip(*found))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(owners)), pa.array(keys), pa.array(places)], ["doc_id", "seed", "at"])
+
+    common = repeated.groupBy("doc_id").agg(F.collect_set("seed").alias("common"))
+    return common.join(hashed, "doc_id").mapInArrow(place, schema_with(hashed.select("doc_id"), seed="bigint", at="int"))
+
+
+def first_places(found: DataFrame) -> DataFrame:
+    """``seed``, ``other_id`` and ``other_at``: where each seed that is found more than once comes first."""
+    firsts = found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("times"))
+    return firsts.where("times > 1").select("seed", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at"))
+
+
+def match_documents(hashed: DataFrame, least: int) -> DataFrame:
+    """``doc_id``, ``at``, ``other_id`` and ``other_at`` of words that an earlier document holds too.
+
+    Any ``least`` words that a document shares with earlier ones hold a match with one that has them all.
+    """
+    found = place_seeds(hashed)
+    times = found.groupBy("seed").agg(F.count("*").alias("times")).where("times > 1")
+    repeated = cut_lineage(found.join(times, "seed"), "repeated-seeds")
+    rare, common = repeated.where(F.col("times") <= COMMON), repeated.where(F.col("times") > COMMON)
+    holders = rare.select("seed", F.col("doc_id").alias("other_id"), F.col("at").alias("other_at")).unionByName(first_places(common))
+    runs = cut_lineage(place_common_runs(common, hashed, max(least, SEED_WORDS + WINDOW - 1)), "common-runs")
+    matches = repeated.drop("times").join(holders, "seed").unionByName(runs.join(first_places(runs), "seed"))
+    return matches.where("doc_id > other_id").drop("seed")
+
+
+def chain_documents(hashed: DataFrame, least: int) -> DataFrame:
+    """Chains of matches between each document and earlier ones that may hold ``least`` of its words in a row.
 
     A chain comes with the document's words around it and the stretch of the
     other document's words to compare.
     """
-    found = place_seeds(hashed)
-    firsts = (
-        found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("times"))
-        .where("times > 1").select("seed", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at"))
-    )
-    matches = found.join(firsts, "seed").where("doc_id > other_id").groupBy("doc_id").agg(
-        F.collect_set(F.struct("other_id", "at", "other_at")).alias("matches")
-    )
+    matches = match_documents(hashed, least).groupBy("doc_id").agg(F.collect_set(F.struct("other_id", "at", "other_at")).alias("matches"))
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -262,6 +329,10 @@ def chain_documents(hashed: DataFrame) -> DataFrame:
                 others, at, other_at = (np.asarray(found.values.field(i)) for i in range(3))
                 order = np.lexsort((-other_at, at, others))
                 others, at, other_at = others[order], at[order], other_at[order]
+                # Of matches one word apart, some and both ends are enough.
+                next_word = (np.diff(others) == 0) & (np.diff(at) == 1) & (np.diff(other_at) == 1)
+                kept = ~(np.append(False, next_word) & np.append(next_word, False)) | (at % WINDOW == 0)
+                others, at, other_at = others[kept], at[kept], other_at[kept]
                 data = words.as_py()
                 for part in np.split(np.arange(len(others)), np.flatnonzero(np.diff(others)) + 1):
                     for chained in chain_matches(at[part], other_at[part]):
@@ -353,7 +424,7 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     without ``doc_id`` are left out.
     """
     hashed = cut_lineage(hash_documents(docs), "hashed")
-    aligned = align_documents(chain_documents(hashed), hashed, least)
+    aligned = align_documents(chain_documents(hashed, least), hashed, least)
     by_place = Window.partitionBy("doc_id").orderBy("start", "end", "other_id", "other_start")
     reach = F.max("end").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce(F.col("start") > reach, F.lit(True)).cast("int")

@@ -114,6 +114,19 @@ def test_passages_need_one_document_that_holds_them(spark):
     assert passages.repeated_passages(docs.where("doc_id < 6")).count() == 0
 
 
+@pytest.mark.parametrize("times", [1, passages.COMMON + 1])
+def test_passages_are_found_though_each_part_of_them_came_first_elsewhere(spark, times):
+    rng = random.Random(15)
+    words = prose(rng, 120).split()
+    parts = [" ".join(words[i:i + 40]) for i in range(0, 100, 10)] * times
+    texts = [f"{prose(rng, 30)} {part} {prose(rng, 30)}" for part in parts]
+    texts += [f"{prose(rng, 30)} {' '.join(words[a:b])} {prose(rng, 30)}" for a, b in ((0, 120), (35, 85), (20, 110))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = len(parts)
+    found = [r for r in passages.repeated_passages(docs).collect() if r.doc_id >= whole]
+    assert sorted((r.doc_id, r.start, r.end, r.other_id) for r in found) == [(whole + 1, 30, 80, whole), (whole + 2, 30, 120, whole)]
+
+
 def test_passages_grow_over_edits_and_repeated_words(spark):
     rng = random.Random(13)
     words = prose(rng, 60).split()
