@@ -6,9 +6,6 @@ folder, so a repeated call goes on after the rows it has seen.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cabspark.operators.trips import normalize_yellow
@@ -83,43 +80,40 @@ def stream_route_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_store(spark, f"{run}/store/results")
 
 
-@contextmanager
-def _chicago_stream(spark: SparkSession, data_dir: str, name: str) -> Iterator[tuple[str, DataFrame]]:
+def _chicago_stream(spark: SparkSession, data_dir: str, name: str) -> tuple[str, DataFrame]:
     """A job's folder and its stream of Chicago CSV parts, after what is new in the feed has landed there.
 
     All parts that wait are one batch. New trips change most of a stored
     table, so reading a backlog in slices would rewrite the table for each.
     """
     run = work_path(spark, "streams", name, feed_key(data_dir))
-    # Each part has a folder; a task lists many of them instead of one.
-    with jobs.setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", 4 * spark.sparkContext.defaultParallelism):
-        landing = land_feed(spark, read_feed(spark, data_dir, "chicago_trips"), run)
-        yield run, jobs.chicago_parts(spark, landing)
+    landing = land_feed(spark, read_feed(spark, data_dir, "chicago_trips"), run)
+    return run, jobs.chicago_parts(spark, landing)
 
 
 def stream_chicago_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Chicago trip table, appended to as CSV parts land."""
-    with _chicago_stream(spark, data_dir, "chicago_ingest") as (run, raw):
-        jobs.ingest_chicago(spark, raw, f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    run, raw = _chicago_stream(spark, data_dir, "chicago_ingest")
+    jobs.ingest_chicago(spark, raw, f"{run}/table", f"{run}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/table").select(TRIP_COLUMNS)
 
 
 def stream_chicago_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Chicago trip table with one row per trip id, corrected by later parts."""
-    with _chicago_stream(spark, data_dir, "chicago_upsert") as (run, raw):
-        jobs.upsert_chicago(spark, raw, f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    run, raw = _chicago_stream(spark, data_dir, "chicago_upsert")
+    jobs.upsert_chicago(spark, raw, f"{run}/table", f"{run}/checkpoint").awaitTermination()
     return jobs.read_store(spark, f"{run}/table", TRIP_COLUMNS)
 
 
 def stream_daily_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mileage per Chicago taxi, kept current as parts land, late trips included."""
-    with _chicago_stream(spark, data_dir, "daily_mileage") as (run, raw):
-        jobs.daily_mileage_stream(spark, raw, f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    run, raw = _chicago_stream(spark, data_dir, "daily_mileage")
+    jobs.daily_mileage_stream(spark, raw, f"{run}/table", f"{run}/checkpoint").awaitTermination()
     return jobs.read_store(spark, f"{run}/table", DAILY_COLUMNS)
 
 
 def stream_daily_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chicago's daily trips, miles and fares after each part that changed them, late and corrected rows included."""
-    with _chicago_stream(spark, data_dir, "daily_revisions") as (run, raw):
-        revisions.daily_revisions_stream(spark, raw, f"{run}/store", f"{run}/checkpoint").awaitTermination()
+    run, raw = _chicago_stream(spark, data_dir, "daily_revisions")
+    revisions.daily_revisions_stream(spark, raw, f"{run}/store", f"{run}/checkpoint").awaitTermination()
     return revisions.read_revisions(spark, f"{run}/store")

@@ -45,8 +45,8 @@ def _state_partitions(spark: SparkSession, partitions: int | None):
 def chicago_parts(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream of raw Chicago rows from CSV parts landing under ``landing_dir``.
 
-    Parts land as ``<landing_dir>/source_file=<part name>/*.csv`` with a
-    header; every field is text and ``source_file`` comes from the folder.
+    CSV files have a header and every field is text. ``source_file`` is their
+    last column, or comes from folders ``<landing_dir>/source_file=<part name>``.
     """
     reader = (
         spark.readStream.schema(CHICAGO_RAW_SCHEMA)

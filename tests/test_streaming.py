@@ -18,6 +18,7 @@ from cabspark.plans.streams import (
 from cabspark.plans.trips import CHICAGO_TRIP_TABLE_SQL, CHICAGO_TRIP_UPSERT_SQL
 from cabspark.schema import CHICAGO_RAW_SCHEMA, TRIP_COLUMNS
 from cabspark.session import feed_key, work_path
+from cabspark.sources.landing import land_feed
 from cabspark.streaming import jobs, revisions
 from tests.helpers import assert_same_rows, check_against_sql, duck_rows, spark_rows
 
@@ -109,6 +110,15 @@ def test_daily_revisions_whatever_the_batches(spark, odd, scratch):
     assert_same_rows(spark_rows(got), duck_rows(STREAM_DAILY_REVISIONS_SQL, odd, got.columns))
 
 
+def test_many_small_parts_land_in_few_files(spark, scratch):
+    feed = spark.range(200).select(F.col("id").cast("string").alias("trip_id"), F.format_string("part %03d.csv", "id").alias("source_file"))
+    for rows, files in ((feed.where("id < 150"), 4), (feed, 8), (feed, 8)):
+        landing = land_feed(spark, rows, scratch)
+        landed = spark.read.option("header", True).csv(landing)
+        assert_same_rows(spark_rows(landed.select(rows.columns)), spark_rows(rows))
+        assert len(landed.inputFiles()) <= files
+
+
 @pytest.mark.parametrize("name", ["chicago_upsert", "daily_mileage", "daily_revisions", "chicago_ingest"])
 def test_a_backlog_of_many_parts_is_one_batch(spark, scratch, name):
     # Made-up trips: one per part, on the same day.
