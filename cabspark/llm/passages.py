@@ -46,6 +46,12 @@ MARGIN, WIDER = 64, 16
 #: Most words skipped at an edit while an end grows, and how far its score may fall before it stops.
 SKIP, FALL = 8, 24
 
+#: Where chains lie: the stretches of both texts to compare, the matches in them and how many each chain has.
+PLACES = ["doc_id", "other_id", "start", "other_start", "size", "other_size", "x", "y", "chained"]
+PLACES_SCHEMA = (
+    "doc_id long, other_id long, start int, other_start int, size int, other_size int, x array<int>, y array<int>, chained array<int>"
+)
+
 #: Ways to skip words in two texts, the shortest first.
 SKIPS = sorted(((i, j) for i in range(SKIP + 1) for j in range(SKIP + 1) if i + j), key=lambda s: (max(s), s[0] != s[1], sum(s)))
 
@@ -235,6 +241,38 @@ def align_chain(
     return found, before, (len(a) - end - read[0], len(b) - other_end - read[1])
 
 
+def align_chains(a: np.ndarray, b: np.ndarray, chains: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple]:
+    """What :func:`align_chain` returns for ``chains`` between ``a`` and ``b``, given by rising place in ``a``.
+
+    Where words repeat over and over in ``a``, each repeat has a chain to the
+    same place in ``b``. The later a repeat, the later its stretch starts and
+    ends. So if two of them end alike, all between lie within the first one's
+    stretch and are left out.
+    """
+    results = {}
+
+    def align(i: int) -> tuple:
+        if i not in results:
+            results[i] = align_chain(a, b, *chains[i])
+        return results[i]
+
+    first = 0
+    while first < len(chains):
+        last = first
+        while last + 1 < len(chains) and np.array_equal(chains[last + 1][1], chains[first][1]):
+            last += 1
+        spans = [(first, last)]
+        while spans:
+            low, high = spans.pop()
+            one, other = align(low)[0], align(high)[0]
+            alike = len(one) == len(other) == 1 and one[0][1] == other[0][1] and one[0][0] <= other[0][0]
+            if high - low > 1 and not alike:
+                middle = (low + high) // 2
+                spans += [(low, middle), (middle, high)]
+        first = last + 1
+    return list(results.values())
+
+
 def hash_documents(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``words`` (16 bits of each word's hash) of every text."""
 
@@ -314,54 +352,80 @@ def match_documents(hashed: DataFrame, least: int) -> DataFrame:
     return matches.where("doc_id > other_id").drop("seed")
 
 
+def order_chains(pairs: np.ndarray, at: np.ndarray, other_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of matches in which every chain is in one piece, and where each chain starts in it.
+
+    ``pairs`` is true at the first match of every two documents; their matches
+    come as :func:`chain_matches` takes them. Chains come by rising ``at``.
+    """
+    order = np.arange(len(at))
+    apart, other_apart = np.diff(at, prepend=0), np.diff(other_at, prepend=0)
+    first = pairs | (np.maximum(apart, other_apart) > GAP + SEED_WORDS)
+    bounds = np.append(np.flatnonzero(pairs), len(at))
+    mixed = np.unique(np.searchsorted(bounds, np.flatnonzero(~pairs & (other_apart <= 0)), "right")) - 1
+    for low, high in zip(bounds[mixed].tolist(), bounds[mixed + 1].tolist()):
+        chains = sorted(chain_matches(at[low:high], other_at[low:high]), key=lambda chain: chain[0])
+        order[low:high] = low + np.concatenate(chains)
+        first[low:high] = False
+        first[low + np.cumsum([0, *map(len, chains[:-1])])] = True
+    return order, np.flatnonzero(first)
+
+
 def chain_documents(hashed: DataFrame, least: int) -> DataFrame:
     """Chains of matches between each document and earlier ones that may hold ``least`` of its words in a row.
 
-    A chain comes with the document's words around it and the stretch of the
-    other document's words to compare.
+    Chains that are near each other in both documents are one row, ``chained``
+    tells how many matches each has. They come with the document's words around
+    them and the stretch of the other document's words to compare.
     """
     matches = match_documents(hashed, least).groupBy("doc_id").agg(F.collect_set(F.struct("other_id", "at", "other_at")).alias("matches"))
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc_id, words, found in zip(*(batch.column(c) for c in ("doc_id", "words", "matches"))):
-                others, at, other_at = (np.asarray(found.values.field(i)) for i in range(3))
-                order = np.lexsort((-other_at, at, others))
-                others, at, other_at = others[order], at[order], other_at[order]
-                # Of matches one word apart, some and both ends are enough.
-                next_word = (np.diff(others) == 0) & (np.diff(at) == 1) & (np.diff(other_at) == 1)
-                kept = ~(np.append(False, next_word) & np.append(next_word, False)) | (at % WINDOW == 0)
-                others, at, other_at = others[kept], at[kept], other_at[kept]
-                data = words.as_py()
-                for part in np.split(np.arange(len(others)), np.flatnonzero(np.diff(others)) + 1):
-                    for chained in chain_matches(at[part], other_at[part]):
-                        x, y = at[part][chained], other_at[part][chained]
-                        start, other_start = max(0, int(x[0]) - MARGIN), max(0, int(y[0]) - MARGIN)
-                        end = int(x[-1]) + SEED_WORDS + MARGIN
-                        other_end = int(y[-1]) + SEED_WORDS + MARGIN
-                        rows.append((
-                            doc_id.as_py(), int(others[part[0]]), start, other_start, end - start, other_end - other_start,
-                            (x - start).astype(np.int32), (y - other_start).astype(np.int32), data[2 * start:2 * end],
-                        ))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
-
-    names = ["doc_id", "other_id", "start", "other_start", "size", "other_size", "x", "y", "words"]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary()]
-    return matches.join(hashed.select("doc_id", "words"), "doc_id").mapInArrow(
-        chain, "doc_id long, other_id long, start int, other_start int, size int, other_size int, x array<int>, y array<int>, words binary"
-    )
+        for part in (batch.slice(low, 1024) for batch in batches for low in range(0, len(batch), 1024)):
+            found = part.column("matches")
+            others, at, other_at = (np.asarray(c) for c in found.flatten().flatten())
+            owners = np.repeat(np.arange(len(part)), np.asarray(found.value_lengths()))
+            order = np.lexsort((-other_at, at, others, owners))
+            owners, others, at, other_at = owners[order], others[order], at[order], other_at[order]
+            # Of matches one word apart, some and both ends are enough.
+            same = (np.diff(owners) == 0) & (np.diff(others) == 0)
+            next_word = same & (np.diff(at) == 1) & (np.diff(other_at) == 1)
+            kept = ~(np.append(False, next_word) & np.append(next_word, False)) | (at % WINDOW == 0)
+            owners, others, at, other_at = owners[kept], others[kept], at[kept], other_at[kept]
+            pairs = np.append(True, (np.diff(owners) != 0) | (np.diff(others) != 0))
+            order, first = order_chains(pairs, at, other_at)
+            at, other_at = at[order], other_at[order]
+            last = np.append(first[1:], len(at)) - 1
+            near = (at[first[1:]] - at[last[:-1]] <= 2 * MARGIN) & (other_at[first[1:]] - other_at[last[:-1]] <= 2 * MARGIN)
+            near &= (other_at[first[:-1]] - other_at[last[1:]] <= 2 * MARGIN) & ~pairs[first[1:]]
+            rows = np.flatnonzero(np.append(True, ~near))
+            start, other_start = (np.maximum(np.minimum.reduceat(c[first], rows) - MARGIN, 0) for c in (at, other_at))
+            end, other_end = (np.maximum.reduceat(c[last], rows) + SEED_WORDS + MARGIN for c in (at, other_at))
+            row_first = first[rows]
+            matched = np.diff(np.append(row_first, len(at)))
+            owner, words = owners[row_first], part.column("words").to_pylist()
+            offsets = pa.array(np.append(row_first, len(at)), pa.int32())
+            yield pa.RecordBatch.from_arrays([
+                part.column("doc_id").take(pa.array(owner)), pa.array(others[row_first]),
+                *(pa.array(c, pa.int32()) for c in (start, other_start, end - start, other_end - other_start)),
+                pa.ListArray.from_arrays(offsets, pa.array(at - np.repeat(start, matched), pa.int32())),
+                pa.ListArray.from_arrays(offsets, pa.array(other_at - np.repeat(other_start, matched), pa.int32())),
+                pa.ListArray.from_arrays(pa.array(np.append(rows, len(first)), pa.int32()), pa.array(last - first + 1, pa.int32())),
+                pa.array([words[o][2 * s:2 * e] for o, s, e in zip(owner.tolist(), start.tolist(), end.tolist())], pa.binary()),
+            ], [*PLACES, "words"])
+
+    return matches.join(hashed.select("doc_id", "words"), "doc_id").mapInArrow(chain, f"{PLACES_SCHEMA}, words binary")
 
 
 def widen_chains(chains: DataFrame, hashed: DataFrame, margin: int) -> DataFrame:
     """The same chains with ``margin`` more words on both sides."""
     own = hashed.select("doc_id", F.col("words").alias("all_words"))
-    back, other_back = (F.least(F.col(c), F.lit(margin)) for c in ("start", "other_start"))
-    return chains.join(own, "doc_id").select(
+    moved = {f"{c}_moved": F.least(F.col(c), F.lit(margin)) for c in ("start", "other_start")}
+    back, other_back = map(F.col, moved)  # columns of their own, as names in a lambda may mean the new start
+    return chains.join(own, "doc_id").withColumns(moved).select(
         "doc_id", "other_id", (F.col("start") - back).alias("start"), (F.col("other_start") - other_back).alias("other_start"),
         (F.col("size") + back + margin).alias("size"), (F.col("other_size") + other_back + margin).alias("other_size"),
-        F.transform("x", lambda v: v + back).alias("x"), F.transform("y", lambda v: v + other_back).alias("y"),
+        F.transform("x", lambda v: v + back).alias("x"), F.transform("y", lambda v: v + other_back).alias("y"), "chained",
         F.substring("all_words", 2 * (F.col("start") - back) + 1, 2 * (F.col("size") + back + margin)).alias("words"),
     )
 
@@ -372,40 +436,47 @@ def align_documents(chains: DataFrame, hashed: DataFrame, least: int) -> DataFra
     Chains whose passage goes on where their words end are aligned again with more words.
     """
     others = hashed.select(F.col("doc_id").alias("other_id"), F.col("words").alias("all_words"))
-    places = ["doc_id", "other_id", "start", "other_start", "size", "other_size", "x", "y"]
-    names = [*places, "end", "other_end", "similarity"]
-    kinds = [pa.int64()] * 2 + [pa.int32()] * 4 + [pa.list_(pa.int32())] * 2 + [pa.int32()] * 2 + [pa.float64()]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                a, b = (np.frombuffer(row[c], np.uint16) for c in ("words", "other_words"))
-                found, before, after = align_chain(a, b, np.array(row["x"]), np.array(row["y"]))
-                low, other_low = row["start"], row["other_start"]
+        for part in (batch.slice(low, 1024) for batch in batches for low in range(0, len(batch), 1024)):
+            rows, rest = [], []
+            columns = (part.column(c).to_pylist() for c in ("start", "other_start", "size", "other_size", "words", "other_words"))
+            lists = (np.split(np.asarray(c.flatten()), np.cumsum(np.asarray(c.value_lengths()))[:-1]) for c in map(part.column, ("x", "y", "chained")))
+            for i, (low, other_low, size, other_size, words, other_words, x, y, chained) in enumerate(zip(*columns, *lists)):
+                a, b = np.frombuffer(words, np.uint16), np.frombuffer(other_words, np.uint16)
+                if len(chained) == 1:
+                    aligned = [align_chain(a, b, x, y)]
+                else:
+                    cuts = np.cumsum(chained)[:-1]
+                    aligned = align_chains(a, b, list(zip(np.split(x, cuts), np.split(y, cuts))))
                 # A text shorter than asked for ends there.
-                more = (low, before[0]), (other_low, before[1]), (len(a) == row["size"], after[0]), (len(b) == row["other_size"], after[1])
-                if any(text and left <= SKIP + 1 for text, left in more):
-                    rows.append((*(row[c] for c in places), None, None, None))
+                open_ends = low, other_low, len(a) == size, len(b) == other_size
+                if any(text and left <= SKIP + 1 for _, before, after in aligned for text, left in zip(open_ends, (*before, *after))):
+                    rest.append(i)
                     continue
-                for start, end, other, other_end, share in found:
+                for start, end, other, other_end, share in (stretch for found, *_ in aligned for stretch in found):
                     if end - start >= least:
-                        rows.append((row["doc_id"], row["other_id"], low + start, other_low + other, None, None, None, None, low + end, other_low + other_end, share))
+                        rows.append((i, low + start, other_low + other, low + end, other_low + other_end, share))
+            if rest:
+                kept = part.select(PLACES).take(pa.array(rest))
+                yield pa.RecordBatch.from_arrays([*kept.columns, *(pa.nulls(len(rest), t) for t in kinds)], names)
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
-
-    schema = (
-        "doc_id long, other_id long, start int, other_start int, size int, other_size int, x array<int>, y array<int>, "
-        "end int, other_end int, similarity double"
-    )
+                of, start, other, *ends = map(pa.array, zip(*rows))
+                empty = [pa.nulls(len(rows), part.schema.field(c).type) for c in PLACES[4:]]
+                owners = [part.column(c).take(of) for c in PLACES[:2]]
+                yield pa.RecordBatch.from_arrays([*owners, start.cast("int32"), other.cast("int32"), *empty, *(e.cast(t) for e, t in zip(ends, kinds))], names)
+
+    names = [*PLACES, "end", "other_end", "similarity"]
+    kinds = [pa.int32(), pa.int32(), pa.float64()]
+    schema = f"{PLACES_SCHEMA}, end int, other_end int, similarity double"
     margin, done = MARGIN, []
     while True:
         both = chains.join(others, "other_id").select(
-            *places, "words", F.expr("substring(all_words, 2 * other_start + 1, 2 * other_size)").alias("other_words")
+            *PLACES, "words", F.expr("substring(all_words, 2 * other_start + 1, 2 * other_size)").alias("other_words")
         )
         aligned = cut_lineage(both.mapInArrow(align, schema), "aligned")
         done.append(aligned.where("end is not null").select("doc_id", "start", "end", "other_id", "other_start", "other_end", "similarity"))
-        rest = aligned.where("end is null").select(places)
+        rest = aligned.where("end is null").select(PLACES)
         if rest.isEmpty():
             return reduce(DataFrame.unionByName, done)
         margin *= WIDER

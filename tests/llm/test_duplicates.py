@@ -138,6 +138,40 @@ def test_passages_grow_over_edits_and_repeated_words(spark):
     assert found == {1: (30, 90, 0), 3: (0, 1000, 2)}
 
 
+def test_lines_said_over_and_over_are_compared_once(spark):
+    rng = random.Random(16)
+    lines = " ".join([prose(rng, 12)] * 60)
+    texts = [f"{prose(rng, 200)} {lines} {prose(rng, 30)}" for _ in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = passages.repeated_passages(docs).collect()
+    assert sorted((r.doc_id, r.start, r.end, r.other_id) for r in found) == [(i, 200, 920, 0) for i in range(1, 6)]
+    assert passages.chain_documents(passages.hash_documents(docs), 50).count() <= 3 * 5  # not one for each of 60 lines
+
+
+def test_passages_grow_far_on_both_sides_of_a_match(spark):
+    words = prose(random.Random(17), 900)
+    hashed = passages.hash_documents(spark.createDataFrame([(1, words), (2, words)], "doc_id long, text string"))
+    row = (2, 1, 300, 300, 133, 133, [64], [64], [1])
+    chains = spark.createDataFrame([row], passages.PLACES_SCHEMA)
+    wide = passages.widen_chains(chains, hashed, 200).first()
+    assert (wide.start, wide.size, wide.x, wide.y, len(wide.words)) == (100, 533, [264], [264], 2 * 533)
+
+
+@pytest.mark.parametrize("own, other", [(30, 30), (30, 7), (7, 30)])
+def test_repeats_left_out_of_a_comparison_add_nothing(own, other):
+    line = np.arange(12)
+    a = np.concatenate([np.arange(100, 140), *[line] * own, np.arange(200, 240)]).astype(np.uint16)
+    b = np.concatenate([np.arange(300, 340), *[line] * other, np.arange(400, 440)]).astype(np.uint16)
+    chains = [(np.array([40 + 12 * i]), np.array([40])) for i in range(own)]
+
+    def covered(results):
+        return {i for found, *_ in results for start, end, *_ in found if end - start >= 50 for i in range(start, end)}
+
+    aligned = passages.align_chains(a, b, chains)
+    assert covered(aligned) == covered(passages.align_chain(a, b, *c) for c in chains) == set(range(40, 40 + 12 * own))
+    assert own > other or len(aligned) == 2
+
+
 def test_chains_keep_order_in_both_documents():
     x, y = np.array([0, 10, 20, 30, 40]), np.array([100, 110, 5, 120, 130])
     assert sorted(c.tolist() for c in passages.chain_matches(x, y)) == [[0, 1, 3, 4], [2]]
