@@ -181,6 +181,8 @@ def grow(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int, int, int]:
             best, taken = score, (i, j, same)
         x, y = a[i:i + SKIP + 2].tolist(), b[j:j + SKIP + 2].tolist()
         # Two words in a row must agree after an edit.
+        if set(zip(x, x[1:])).isdisjoint(zip(y, y[1:])):
+            return *taken, i, j
         skip = next((s for s in SKIPS if len(w := x[s[0]:s[0] + 2]) == 2 and w == y[s[1]:s[1] + 2]), None)
         if not skip or score - cost * sum(skip) < best - FALL:
             return *taken, i, j
