@@ -334,9 +334,9 @@ def place_common_runs(repeated: DataFrame, hashed: DataFrame, size: int) -> Data
 
 
 def first_places(found: DataFrame) -> DataFrame:
-    """``seed``, ``other_id`` and ``other_at``: where each seed that is found more than once comes first."""
+    """``seed``, ``times``, ``other_id`` and ``other_at``: how often each repeated seed is found and where it comes first."""
     firsts = found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("times"))
-    return firsts.where("times > 1").select("seed", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at"))
+    return firsts.where("times > 1").select("seed", "times", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at"))
 
 
 def match_documents(hashed: DataFrame, least: int) -> DataFrame:
@@ -344,14 +344,14 @@ def match_documents(hashed: DataFrame, least: int) -> DataFrame:
 
     Any ``least`` words that a document shares with earlier ones hold a match with one that has them all.
     """
-    found = place_seeds(hashed)
-    times = found.groupBy("seed").agg(F.count("*").alias("times")).where("times > 1")
-    repeated = cut_lineage(found.join(times, "seed"), "repeated-seeds")
+    found = place_seeds(hashed).repartition("seed")  # dealt out once, for the first places and for the join with them
+    repeated = cut_lineage(found.join(first_places(found), "seed"), "repeated-seeds")
     rare, common = repeated.where(F.col("times") <= COMMON), repeated.where(F.col("times") > COMMON)
-    holders = rare.select("seed", F.col("doc_id").alias("other_id"), F.col("at").alias("other_at")).unionByName(first_places(common))
+    places = ["doc_id", "at", "other_id", "other_at"]
+    holders = rare.select("seed", F.col("doc_id").alias("other_id"), F.col("at").alias("other_at"))
     runs = cut_lineage(place_common_runs(common, hashed, max(least, SEED_WORDS + WINDOW - 1)), "common-runs")
-    matches = repeated.drop("times").join(holders, "seed").unionByName(runs.join(first_places(runs), "seed"))
-    return matches.where("doc_id > other_id").drop("seed")
+    matches = [rare.select("seed", "doc_id", "at").join(holders, "seed"), common, runs.join(first_places(runs), "seed")]
+    return reduce(DataFrame.unionByName, (m.select(places) for m in matches)).where("doc_id > other_id")
 
 
 def order_chains(pairs: np.ndarray, at: np.ndarray, other_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -436,8 +436,8 @@ def align_documents(chains: DataFrame, hashed: DataFrame, least: int) -> DataFra
     """Aligned stretches of ``least`` words or more: ``doc_id``, ``start``, ``end`` (words), the same of the other document, ``similarity``.
 
     Chains whose passage goes on where their words end are aligned again with more words.
+    From then on only their documents' words are read.
     """
-    others = hashed.select(F.col("doc_id").alias("other_id"), F.col("words").alias("all_words"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch.slice(low, 1024) for batch in batches for low in range(0, len(batch), 1024)):
@@ -473,6 +473,7 @@ def align_documents(chains: DataFrame, hashed: DataFrame, least: int) -> DataFra
     schema = f"{PLACES_SCHEMA}, end int, other_end int, similarity double"
     margin, done = MARGIN, []
     while True:
+        others = hashed.select(F.col("doc_id").alias("other_id"), F.col("words").alias("all_words"))
         both = chains.join(others, "other_id").select(
             *PLACES, "words", F.expr("substring(all_words, 2 * other_start + 1, 2 * other_size)").alias("other_words")
         )
@@ -482,6 +483,8 @@ def align_documents(chains: DataFrame, hashed: DataFrame, least: int) -> DataFra
         if rest.isEmpty():
             return reduce(DataFrame.unionByName, done)
         margin *= WIDER
+        going_on = cut_lineage(rest.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct(), "going-on")
+        hashed = cut_lineage(hashed.join(going_on, "doc_id", "left_semi"), "hashed")
         chains = widen_chains(rest, hashed, margin)
 
 

@@ -221,7 +221,9 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     or have none, all stay unless they are near copies.
     """
     row = unused_name(docs, "row")
-    keyed = docs.withColumn(row, F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text")))
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    # Of the very type that stored rows have, so that one shuffle of the texts serves the join and the removal of repeats.
+    keyed = docs.withColumn(row, key.cast(f"struct<unnamed:boolean,id:{docs.schema['doc_id'].dataType.simpleString()},text:bigint>"))
     groups = near_duplicates(keyed.select(F.col(row).alias("doc_id"), "text"))
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(row)).distinct()
     return keyed.join(kept, row, "left_semi").dropDuplicates([row]).drop(row)

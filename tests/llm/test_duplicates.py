@@ -67,6 +67,20 @@ def test_rows_with_missing_or_shared_ids_stay_unless_near_copies(spark):
     assert sorted(kept, key=str) == sorted([(None, a), (None, b), (7, c), (7, d), (9, e)], key=str)
 
 
+def test_texts_are_shuffled_once_when_near_copies_go(spark):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as with too many groups to broadcast
+    try:
+        rows = [(i, prose(random.Random(i), 20)) for i in range(9)]
+        kept = simhash.keep_one_per_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    after_join, found, _ = plan.partition("LeftSemi")
+    assert found and "Exchange" not in after_join
+
+
 def test_ring_keys_cover_all_small_distances():
     rng = random.Random(4)
     masks = simhash.ring_keys(4)
