@@ -4,7 +4,7 @@ import datetime as dt
 import itertools
 import random
 
-from cabspark.operators.charging import charging_simulation
+from cabspark.operators.charging import charging_simulation, starting_levels, taxi_hours
 from cabspark.plans import mileage as jobs
 from cabspark.operators.mileage import miles_between_fares
 from tests.helpers import assert_same_rows, spark_rows
@@ -65,3 +65,22 @@ def test_chicago_taxis(spark, odd):
     gaps = miles_between_fares(jobs._current_trips(spark, odd))
     columns = ["trip_id", "taxi_id", "pickup_datetime", "dropoff_datetime", "gap_miles", "trip_distance"]
     assert_same_rows(spark_rows(jobs.charging_simulation(spark, odd)), drive_one_by_one([tuple(r) for r in gaps.select(columns).collect()]))
+
+
+def test_trips_of_no_taxi_or_time_are_not_reported(spark):
+    at = dt.datetime(2015, 3, 1, 8)
+    rows = [(f"t{i}", "a", at + dt.timedelta(hours=i), at + dt.timedelta(hours=i, minutes=10), None, 30.0) for i in range(4)]
+    rows += rows[:1]  # a trip that comes twice is driven twice
+    odd = [("n1", None, at, at, 1.0, 500.0), ("n2", None, None, None, None, None), ("n3", "b", None, None, 1.0, 500.0)]
+    assert_same_rows(spark_rows(charging_simulation(spark.createDataFrame(rows + odd, GAPS))), drive_one_by_one(rows))
+
+
+def test_trips_stay_where_their_taxi_hour_lies(spark, odd):
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    gaps = miles_between_fares(jobs._current_trips(spark, odd))
+    hours = taxi_hours(gaps, 20.0)
+    # From single hours to whole taxis they move once, and no more to follow the battery.
+    assert shuffles(hours) == shuffles(gaps) + 1
+    assert shuffles(starting_levels(hours, RANGES)) == shuffles(hours)
