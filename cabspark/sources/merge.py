@@ -58,30 +58,33 @@ def merge_latest(
     from cabspark.operators.lineage import staged
     from cabspark.operators.trips import latest_versions
 
-    bucket = bucket_of(bucket_by or key, buckets)
+    slots = slots or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // buckets)
+
+    def routed(rows: DataFrame) -> DataFrame:
+        # Send each (bucket, slot) to one task: the (at most two) versions of a
+        # key meet in one task, and a bucket is written as `slots` files.
+        slot = F.pmod(F.xxhash64(F.lit(17), *[F.col(k) for k in key]), F.lit(slots)).cast("int")
+        return rows.withColumn("_slot", slot).repartition(buckets * slots, BUCKET_COLUMN, "_slot")
+
     # Resolve the batch's own copies first: this aggregation combines copies
     # map-side, so a key repeated across a large share of the batch never
     # reaches one task as raw rows. The batch is evaluated once.
-    with staged(latest_versions(incoming, key, version).withColumn(BUCKET_COLUMN, bucket), "batch") as batch:
-        existing = _read_existing(spark, path)
-        if existing is None:
-            changed, both = touched_buckets(batch), batch
-        else:
-            stored = existing.select(BUCKET_COLUMN, *key, F.col(version).alias("_stored"), F.lit(True).alias("_known"))
-            fresh = batch.join(stored, [BUCKET_COLUMN, *dict.fromkeys(key)], "left").where(
-                F.col("_known").isNull() | (F.col(version) > F.col("_stored"))
-            )
-            changed = touched_buckets(fresh)
-            both = existing.select(batch.columns).unionByName(batch)
-        if not changed and existing is not None:
+    latest = latest_versions(incoming, key, version).withColumn(BUCKET_COLUMN, bucket_of(bucket_by or key, buckets))
+    existing = _read_existing(spark, path)
+    if existing is None:
+        # With nothing stored yet, these rows are the table.
+        overwrite_buckets(routed(latest).drop("_slot"), path)
+        return spark.read.parquet(path).drop(BUCKET_COLUMN)
+    with staged(latest, "batch") as batch:
+        stored = existing.select(BUCKET_COLUMN, *key, F.col(version).alias("_stored"), F.lit(True).alias("_known"))
+        fresh = batch.join(stored, [BUCKET_COLUMN, *dict.fromkeys(key)], "left").where(
+            F.col("_known").isNull() | (F.col(version) > F.col("_stored"))
+        )
+        changed = touched_buckets(fresh)
+        if not changed:
             return existing.drop(BUCKET_COLUMN)
-        both = both.where(F.col(BUCKET_COLUMN).isin(changed))
-        # Send each (bucket, slot) to one task: the (at most two) versions of a
-        # key meet in one task, and a bucket is written as `slots` files.
-        slots = slots or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // buckets)
-        slot = F.pmod(F.xxhash64(F.lit(17), *[F.col(k) for k in key]), F.lit(slots)).cast("int")
-        routed = both.withColumn("_slot", slot).repartition(buckets * slots, BUCKET_COLUMN, "_slot")
-        merged = latest_versions(routed, [BUCKET_COLUMN, "_slot", *key], version).drop("_slot")
+        both = existing.select(batch.columns).unionByName(batch).where(F.col(BUCKET_COLUMN).isin(changed))
+        merged = latest_versions(routed(both), [BUCKET_COLUMN, "_slot", *key], version).drop("_slot")
         # Cut the lineage to the files about to be replaced before overwriting them.
         with staged(merged, "merged") as rows:
             overwrite_buckets(rows, path)

@@ -158,3 +158,20 @@ def test_merge_without_news_rewrites_nothing(spark, scratch):
     before = sorted(spark.read.parquet(f"{scratch}/m").inputFiles())
     merge_latest(spark, f"{scratch}/m", rows, key=["k"], version="v", buckets=4)
     assert sorted(spark.read.parquet(f"{scratch}/m").inputFiles()) == before
+
+
+def test_first_merge_stores_rows_without_copying_them(spark, scratch, monkeypatch):
+    from cabspark.operators import lineage
+    from cabspark.sources.merge import merge_latest
+
+    copies, staged = [], lineage.staged
+    monkeypatch.setattr(lineage, "staged", lambda df, label: copies.append(label) or staged(df, label))
+    # Keys and values that are missing, a row that comes twice, and a key whose only version is missing.
+    rows = [("a", "1", "old"), ("a", "2", None), ("a", "2", None), (None, "1", "x"), ("b", None, "y"), ("", "1", "")]
+    first = spark.createDataFrame(rows, "k string, v string, payload string")
+    wanted = [("a", "2", None), (None, "1", "x"), ("b", None, None), ("", "1", "")]
+    assert_same_rows(spark_rows(merge_latest(spark, f"{scratch}/m", first, ["k"], "v", buckets=4).select("k", "v", "payload")), wanted)
+    assert copies == []
+    second = spark.createDataFrame([("a", "1", "late"), ("", "3", "new")], first.schema)
+    out = merge_latest(spark, f"{scratch}/m", second, ["k"], "v", buckets=4).select("k", "v", "payload")
+    assert_same_rows(spark_rows(out), [*wanted[:3], ("", "3", "new")])
