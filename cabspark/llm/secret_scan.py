op10_secret_scan: texts are cleared of marks without looking up every letter

Symptom: The secret scan used much CPU on texts that hold no secret.
Evidence: Over 0.10 GB it took 878 CPU seconds a GB, 848 of them in the JVM. Before each of the four patterns, translate() looked up every letter of a text to swap one control character.
Fix: replace() does the same swap by searching the text's bytes.
Effect: at 0.6 GB of input CPU 855 -> 549 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 36 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6913 -> 4524 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 89 -> 60 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 366 -> 310 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -64,7 +64,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 def matches(text: Column, kind: str) -> Column:
     """Spans of all matches of a kind from left to right, in code points with the end excluded."""
-    marked = F.regexp_replace(F.translate(text, MARK, MARK_IN_TEXT), KINDS[kind], f"{MARK}$0{MARK}")
+    # replace() searches the text's bytes, translate() would look up every letter.
+    marked = F.regexp_replace(F.replace(text, F.lit(MARK), F.lit(MARK_IN_TEXT)), KINDS[kind], f"{MARK}$0{MARK}")
     number = F.lit(list(KINDS).index(kind)).alias("kind")
 
     def spans(parts: Column) -> Column:

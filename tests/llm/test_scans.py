@@ -187,3 +187,13 @@ def test_vector_search_recall_ties_and_unusable_rows(spark):
         if query == 100:
             assert [v for _, v, _ in own] == list(range(101, 111))
     assert hits >= 0.9 * 150
+
+
+def test_marks_in_texts_are_no_matches_and_cost_no_lookup_per_letter(spark):
+    # Made-up keys between control characters, and texts that are missing, empty or come twice.
+    key = "AKIA" + "A1B2" * 4
+    rows = [(1, f"\x01{key}\x01é\x02{key}\x01"), (2, "\x01\x01"), (3, None), (4, ""), (5, key), (5, key)]
+    found = secret_scan.add_known_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    spans = sorted((r.doc_id, [(s.start, s.end, s.value) for s in r.known]) for r in found.collect())
+    assert spans == [(1, [(1, 21, key), (24, 44, key)]), (2, []), (3, []), (4, []), (5, [(0, 20, key)]), (5, [(0, 20, key)])]
+    assert "translate(" not in found._jdf.queryExecution().optimizedPlan().toString()
